@@ -23,3 +23,8 @@ def lottery_number(identity: Iterable[str], seed: int | str) -> Column:
     Unlike ``rand`` it is the same for any row order, partitioning or task retry.
     """
     return F.xxhash64(F.lit(str(seed)), *identity)
+
+
+def if_present(value: Column) -> Column:
+    """The value, or no row if it is null. Unlike a filter, this evaluates a costly value once."""
+    return F.explode(F.array_compact(F.array(value)))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -59,10 +60,19 @@ def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) ->
     return spark.createDataFrame(table, struct)
 
 
+@contextmanager
+def action_pool(spark: SparkSession, at_once: int) -> Iterator[Callable[..., Future]]:
+    """Yield a function that starts an action in a thread, under the caller's job properties."""
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        yield lambda action, *args: pool.submit(inheritable_thread_target(spark)(action), *args)
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 4
 ) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+    with action_pool(spark, at_once) as submit:
+        return [running.result() for running in list(map(submit, actions))]

@@ -38,13 +38,13 @@ class Storage:
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
     def sizes(self, pattern: str) -> dict[str, int]:
-        """The bytes of each file or folder that matches a glob pattern, by name."""
+        """The bytes of each file or folder that matches a glob pattern, by path."""
         system, location = self._locate(pattern)
         sizes = {}
         for entry in system.globStatus(location) or []:
             path = entry.getPath()
             size = entry.getLen() if entry.isFile() else system.getContentSummary(path).getLength()
-            sizes[path.getName()] = size
+            sizes[path.toString()] = size
         return sizes
 
     def read_text(self, path: str) -> str:
