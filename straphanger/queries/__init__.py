@@ -4,3 +4,26 @@ Each query is a function of ``(spark, data_dir)``. One that runs a writing job s
 a new folder under ``spark.checkpoint.dir``. Where plain SQL can state a result, a ``*_SQL``
 constant beside the query does so in DuckDB's dialect, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package: the public functions that return a DataFrame."""
+    modules = [
+        importlib.import_module(module.name)
+        for module in pkgutil.iter_modules(__path__, f"{__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.signature(function, eval_str=True).return_annotation is DataFrame
+    }

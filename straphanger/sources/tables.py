@@ -29,9 +29,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_merged(spark: SparkSession, path: str, needed: Iterable[str] = ()) -> DataFrame:
-    """A merged roster, in the narrow types of the merge job or in the supplier's own."""
+    """A roster to train on: merged from daily files, as delivered, or built from card records."""
     Storage(spark).require(path, "the merged roster")
     merged = spark.read.parquet(path).drop("batch")
+    if "row_id" not in merged.columns:
+        merged = merged.withColumnsRenamed({"tap_id": "row_id", "board_date": "file_date"})
     missing = [name for name in needed if name not in merged.columns]
     if missing:
         raise SchemaError(f"{path} lacks the columns {', '.join(missing)}")

@@ -5,6 +5,7 @@ import pytest
 from straphanger.operators.joins import BROADCAST_BYTES_SETTING
 from straphanger.operators.ordered_groups import MIN_SLICE_ROWS_SETTING
 from straphanger.session import build_session
+from tests import builders
 from tests.support import session_settings
 
 
@@ -52,3 +53,14 @@ def either_size(request):
     """Run a test once on each of the two paths."""
     if request.param == "as_large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory):
+    return builders.write_tables(tmp_path_factory.mktemp("odd"), builders.odd_tables())
+
+
+@pytest.fixture(scope="session")
+def learnable_tables(spark, tmp_path_factory):
+    tables = builders.odd_tables() | {"roster": builders.learnable_roster()}
+    return builders.write_tables(tmp_path_factory.mktemp("learnable"), tables)
