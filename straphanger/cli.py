@@ -237,8 +237,8 @@ def _build_roster(spark: SparkSession, args: Namespace):
 
 def _update_labels(spark: SparkSession, args: Namespace):
     """Add card records, late ones too, to a stored table of standing labels."""
-    rides = taps.bus_rides(*read_tables(spark, args.data, "card_taps", "bus_types"))
-    return {"version": LabelTable(spark, args.output).add(rides)}
+    records = taps.ride_records(*read_tables(spark, args.data, "card_taps", "bus_types"))
+    return {"version": LabelTable(spark, args.output).add(records)}
 
 
 def _check_roster(spark: SparkSession, args: Namespace):

@@ -61,7 +61,7 @@ def cardinality(
 def fit_codes(rows: DataFrame, features: Sequence[str] = CATEGORIES) -> DataFrame:
     """A code table that numbers each model's categories from 0 in code point order."""
     seen = materialize(category_counts(rows, features).dropna().select(*CODE_KEY))
-    lists = OrderedGroups.of(seen, ["model_name", "feature"], identity=CODE_KEY)
+    lists = OrderedGroups.of(seen, ["model_name", "feature"])
     return lists.running_total(seen, ["category"], F.lit(1), "place").select(
         *CODE_KEY, (F.col("place") - 1).cast("int").alias("category_code")
     )

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from straphanger.functions.rows import lottery_number
 from straphanger.operators.joins import estimated_bytes, join_lookup
 from straphanger.session import materialize, small_table
 
@@ -40,12 +39,12 @@ class OrderedGroups:
     slices: int = 1
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> OrderedGroups:
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> OrderedGroups:
         """Find the groups that hold more than a task's fair share of ``rows``.
 
-        Sizes are estimated from a sample drawn on the ``identity`` columns, a filter that Spark
-        moves below any grouping by them. The estimate decides only how work is divided; results
-        are exact either way. At most as many groups as there are slices can be large.
+        Sizes are estimated in one scan, so ``rows`` is best a table from before any shuffle. The
+        estimate decides only how work is divided; results are exact either way. At most as many
+        groups as there are slices can be large.
         """
         spark, keys = rows.sparkSession, tuple(keys)
         min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
@@ -54,9 +53,8 @@ class OrderedGroups:
 
         most_slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
         rate = min(1.0, SAMPLED_ROWS_PER_SLICE / min_rows)
-        drawn = lottery_number(identity, "sizes") <= int(rate * 2**64) - 2**63 - 1
         sizes = (
-            rows.where(drawn)
+            rows.sample(rate, seed=0)
             .groupingSets([list(keys), []], *keys)
             .agg(F.count("*").alias("_size"), F.grouping_id().alias("_is_total"))
             .orderBy(F.desc("_is_total"), F.desc("_size"))
@@ -72,6 +70,10 @@ class OrderedGroups:
         slices = math.ceil(sum(group["_size"] for group in large) / slice_size)
         return cls(keys, small_table(spark, large, rows.select(*keys).schema.toDDL()), slices)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop copies; without a large group, in a shuffle that all later work by group reuses."""
+        return (rows.repartition(*self.keys) if self.large is None else rows).distinct()
+
     def cut(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
         """All rows with their slice number, and separately those of the large groups, if any.
 
@@ -99,10 +101,14 @@ class OrderedGroups:
     def running_total(
         self, rows: DataFrame, order: Sequence[str], value: Column, name: str
     ) -> DataFrame:
-        """Add the sum of ``value`` over the group's rows up to and including each row."""
+        """Add the sum of ``value`` over the group's rows up to and including each row.
+
+        A null value counts as 0.
+        """
+        value = F.zeroifnull(value)
         rows = self._with_carry(rows, order, F.sum, value)
         so_far = self.within_slice(order).rowsBetween(Window.unboundedPreceding, 0)
-        total = F.sum(value).over(so_far) + F.coalesce("_carry", F.lit(0))
+        total = F.sum(value).over(so_far) + F.zeroifnull("_carry")
         return rows.withColumn(name, total).drop(SLICE, "_carry")
 
     def previous(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -95,7 +95,7 @@ def _validated(records: DataFrame) -> DataFrame:
 def leaderboard(records: DataFrame) -> DataFrame:
     """Each validated run's rank among its peers by either metric; equal runs share a rank."""
     runs = materialize(_validated(records).select("run_ts", *PEERS, "n_estimators", "auc", "mae"))
-    peers = OrderedGroups.of(runs, PEERS, identity=["run_ts"])
+    peers = OrderedGroups.of(runs, PEERS)
     board = runs
     for metric, badness in (("auc", -F.col("auc")), ("mae", F.col("mae"))):
         ties = runs.groupBy(*PEERS, metric).count().withColumn("badness", badness)

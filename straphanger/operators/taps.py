@@ -23,6 +23,9 @@ TEXT_FIELDS = (
 )
 KEPT = "kept"
 
+# A bus type code means something only together with the agency that settled the record.
+_BUS_TYPE = ("agency_id", "bus_type_code")
+
 
 def clean_text(taps: DataFrame) -> DataFrame:
     """Trim every text field and make null the only marker of a missing value."""
@@ -34,9 +37,12 @@ def missing_fields() -> Column:
     return sum(F.col(name).isNull().cast("int") for name in TEXT_FIELDS)
 
 
-def once_per_tap(taps: DataFrame) -> DataFrame:
-    """Drop resent records. Each task drops its own before the shuffle, however many there are."""
-    return taps.dropDuplicates(["tap_id"])
+def once_per_tap(records: DataFrame, *columns: str) -> DataFrame:
+    """``tap_id`` and the given columns without resent records, which are exact copies.
+
+    Each task drops its own copies before the shuffle, however many there are.
+    """
+    return records.select(*dict.fromkeys(["tap_id", *columns])).distinct()
 
 
 def is_late() -> Column:
@@ -61,7 +67,7 @@ def classify(taps: DataFrame, bus_types: DataFrame) -> DataFrame:
         .when(F.col("board_stop_id").isNull(), "no_stop")
         .otherwise(KEPT)
     )
-    typed = join_lookup(clean_text(taps), bus_types, ["agency_id", "bus_type_code"])
+    typed = join_lookup(clean_text(taps), bus_types, _BUS_TYPE)
     return typed.withColumns({"outcome": outcome, "board_date": F.to_date("board_datetime")})
 
 
@@ -76,16 +82,10 @@ def ride_records(taps: DataFrame, bus_types: DataFrame) -> DataFrame:
     )
 
 
-def bus_rides(taps: DataFrame, bus_types: DataFrame) -> DataFrame:
-    """Each ride on a village, trunk or branch bus once, with trip key and seat count."""
-    return once_per_tap(ride_records(taps, bus_types))
-
-
-def rejected_taps(taps: DataFrame, bus_types: DataFrame) -> DataFrame:
-    """Each record that is no usable bus ride once, with the ``reason``."""
+def rejected_records(taps: DataFrame, bus_types: DataFrame) -> DataFrame:
+    """The records that are no usable bus ride with the ``reason``, copies included."""
     rejected = classify(taps, bus_types).where(F.col("outcome") != KEPT)
-    reason = F.col("outcome").alias("reason")
-    return once_per_tap(rejected.select(*taps.columns, reason, "board_date"))
+    return rejected.select(*taps.columns, F.col("outcome").alias("reason"), "board_date")
 
 
 def intake_report(taps: DataFrame, bus_types: DataFrame) -> DataFrame:
@@ -115,7 +115,8 @@ def decode_types(
     vulnerable: Sequence[str] = VULNERABLE_RIDERS,
 ) -> DataFrame:
     """Every tap once, with the names of its rider type and bus type and a vulnerability flag."""
-    return with_rider_type(classify(once_per_tap(taps), bus_types), user_types).select(
+    codes = once_per_tap(clean_text(taps), *_BUS_TYPE, "usertype_code")
+    return with_rider_type(join_lookup(codes, bus_types, _BUS_TYPE), user_types).select(
         "tap_id",
         "usertype_code",
         "usertype_name",
@@ -128,7 +129,7 @@ def decode_types(
 def match_routes(taps: DataFrame, bus_routes: DataFrame) -> DataFrame:
     """Taps per settling agency and route, and whether the route register knows that pair."""
     pair = ["agency_id", "route_id"]
-    counts = once_per_tap(clean_text(taps)).groupBy(*pair).agg(F.count("*").alias("taps"))
+    counts = once_per_tap(clean_text(taps), *pair).groupBy(*pair).agg(F.count("*").alias("taps"))
     routes = bus_routes.select("route_id").distinct().withColumn("route_listed", F.lit(True))
     counts = join_lookup(counts, bus_routes.withColumn("pair_listed", F.lit(True)), pair)
     status = (

@@ -1,15 +1,22 @@
-"""What the rides reveal about the service: trips, headways and the data behind each segment."""
+"""What the rides reveal about the service: trips, headways and the data behind each segment.
+
+``records`` are ride records in which a ride may occur any number of times; ``rides`` has each once.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from straphanger.functions.clock import seconds_between
 from straphanger.operators.ordered_groups import OrderedGroups
+from straphanger.operators.taps import once_per_tap
 from straphanger.settings import MIN_SAMPLE_COUNT, SEGMENT
 
 TRIP = "trip_round_id"
 STOP = ("route_id", "board_stop_id")
 CALL = (*STOP, TRIP)
+RIDE_TIMES = ("board_datetime", "alight_datetime")
 
 
 def is_open() -> Column:
@@ -22,9 +29,19 @@ def last_tap_time() -> Column:
     return F.greatest("board_datetime", "alight_datetime")
 
 
-def summarize_trips(rides: DataFrame) -> DataFrame:
+def rides_by_trip(
+    records: DataFrame, columns: Sequence[str] = (), trip: Sequence[str] = (TRIP,)
+) -> tuple[DataFrame, OrderedGroups]:
+    """Each ride once with its trip, its times and ``columns``; and the trips as a grouping."""
+    records = records.select(*dict.fromkeys(["tap_id", *trip, *RIDE_TIMES, *columns]))
+    trips = OrderedGroups.of(records, trip)
+    return trips.distinct(records), trips
+
+
+def summarize_trips(records: DataFrame) -> DataFrame:
     """One row per trip: its place in the vehicle's day, its usual route, riders and time span."""
     trip = [TRIP, "vehicle_id", "depart_datetime"]
+    rides, _ = rides_by_trip(records, [*trip, "route_id"])
     by_route = rides.groupBy(*trip, "route_id").agg(
         F.count("*").alias("rides"),
         F.count_if(is_open()).alias("open_rides"),
@@ -45,16 +62,13 @@ def summarize_trips(rides: DataFrame) -> DataFrame:
     )
 
 
-def stop_arrivals(rides: DataFrame) -> DataFrame:
+def stop_arrivals(records: DataFrame, *of_trip: str) -> DataFrame:
     """When each trip first reached each stop of a route, judged by its earliest boarding there."""
-    return rides.groupBy(*CALL).agg(
-        F.min("board_datetime").alias("arrived_at"), F.min("trip_date").alias("trip_date")
-    )
+    return records.groupBy(*CALL, *of_trip).agg(F.min("board_datetime").alias("arrived_at"))
 
 
-def with_headway(arrivals: DataFrame) -> DataFrame:
+def with_headway(arrivals: DataFrame, stops: OrderedGroups) -> DataFrame:
     """Add ``headway_sec``, the seconds since the route's previous bus at the stop."""
-    stops = OrderedGroups.of(arrivals, STOP, identity=CALL)
     return (
         stops.previous(arrivals, ["arrived_at", TRIP], "_previous")
         .withColumn("headway_sec", seconds_between("_previous", "arrived_at"))
@@ -62,9 +76,9 @@ def with_headway(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def headways(rides: DataFrame) -> DataFrame:
-    """The gap before each bus at each stop. Copies of a ride change nothing and may stay in."""
-    return with_headway(stop_arrivals(rides).drop("trip_date"))
+def headways(records: DataFrame) -> DataFrame:
+    """The arrival of each bus at each stop, and the gap before it."""
+    return with_headway(stop_arrivals(records), OrderedGroups.of(records, STOP))
 
 
 def segment_counts(rides: DataFrame) -> DataFrame:
@@ -79,3 +93,9 @@ def segment_counts(rides: DataFrame) -> DataFrame:
 
 def with_sufficiency(counts: DataFrame, min_sample_count: int = MIN_SAMPLE_COUNT) -> DataFrame:
     return counts.withColumn("is_sufficient", F.col("sample_count") >= min_sample_count)
+
+
+def segment_support(records: DataFrame, min_sample_count: int = MIN_SAMPLE_COUNT) -> DataFrame:
+    """The rides behind each segment-hour, and whether they are enough to predict from."""
+    rides = once_per_tap(records, *STOP, "alight_stop_id", "board_datetime")
+    return with_sufficiency(segment_counts(rides), min_sample_count)

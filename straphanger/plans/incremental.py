@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from straphanger.operators import trips
 from straphanger.operators.joins import join_lookup
+from straphanger.operators.ordered_groups import OrderedGroups
 from straphanger.operators.seating import label_standing
 from straphanger.operators.trips import CALL, STOP, TRIP
 from straphanger.session import materialize
@@ -38,13 +39,13 @@ class LabelTable:
         self.rides = Ledger(spark, f"{folder}/rides", self.RIDES, ["tap_id"], "trip_date")
         self.labels = KeyedTable(spark, f"{folder}/labels", self.LABELS, ["tap_id"], "trip_date")
 
-    def add(self, rides: DataFrame) -> int:
-        """Take in rides and return the version of the labels that covers them.
+    def add(self, records: DataFrame) -> int:
+        """Take in ride records and return the version of the labels that covers them.
 
         Labels carry the version of the last rides they cover, so rides stored just before a stop
         are picked up by the next call.
         """
-        self.rides.add(rides)
+        self.rides.add(records)
         touched = self.rides.added_after(self.labels.version)
         if not self.labels.version:
             changed = label_standing(touched, keep=["trip_date"])
@@ -98,9 +99,9 @@ class SupportTable:
         self.rides = Ledger(spark, f"{folder}/rides", self.RIDES, ["tap_id"], "board_date")
         self.counts = KeyedTable(spark, f"{folder}/counts", self.COUNTS, SEGMENT)
 
-    def add(self, rides: DataFrame) -> None:
-        """Take in rides. Counts carry the version of the last rides that they include."""
-        self.rides.add(rides)
+    def add(self, records: DataFrame) -> None:
+        """Take in ride records. Counts carry the version of the last rides that they include."""
+        self.rides.add(records)
         added = trips.segment_counts(self.rides.added_after(self.counts.version))
         before = self.counts.read().withColumnRenamed("sample_count", "before")
         total = F.col("sample_count") + F.coalesce("before", F.lit(0))
@@ -133,9 +134,9 @@ class HeadwayTable:
         self.headways = KeyedTable(spark, f"{folder}/headways", self.HEADWAYS, CALL, "trip_date")
         self.spans = KeyedTable(spark, f"{folder}/spans", self.SPANS, [*STOP, "trip_date"])
 
-    def add(self, rides: DataFrame) -> None:
-        """Take in rides. Copies need not be dropped first: only the earliest boarding counts."""
-        reported = materialize(trips.stop_arrivals(rides))
+    def add(self, records: DataFrame) -> None:
+        """Take in ride records. Only earliest boardings count, so no ride has to be remembered."""
+        reported = materialize(trips.stop_arrivals(records, "trip_date"))
         spans = materialize(self._spans_in_reach(reported))
         self.spans.upsert(spans.where("is_reported"))
 
@@ -149,8 +150,9 @@ class HeadwayTable:
         )
         in_reach = F.col("arrived_at").between(F.col("read_from"), F.col("read_until"))
         nearby = join_lookup(arrivals, spans, [*STOP, "trip_date"], "inner", where=in_reach)
+        nearby = materialize(nearby.select(*arrivals.columns, "changed_from"))
         self.headways.upsert(
-            trips.with_headway(materialize(nearby.select(*arrivals.columns, "changed_from")))
+            trips.with_headway(nearby, OrderedGroups.of(nearby, STOP))
             .where(F.col("arrived_at") >= F.col("changed_from"))
             .where(~F.struct("arrived_at", "headway_sec").eqNullSafe(F.col("stored")))
         )

@@ -10,8 +10,8 @@ from straphanger.session import scratch_folder
 from straphanger.sources.tables import read_table, read_tables
 
 
-def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return taps.bus_rides(*read_tables(spark, data_dir, "card_taps", "bus_types"))
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return taps.ride_records(*read_tables(spark, data_dir, "card_taps", "bus_types"))
 
 
 _CLEAN_FIELDS = ", ".join(
@@ -138,7 +138,8 @@ GROUP BY ALL
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date, weekday, hour and holiday flag of each boarding."""
     card_taps, holidays = read_tables(spark, data_dir, "card_taps", "holidays")
-    return conditions.with_calendar(taps.once_per_tap(card_taps), holidays, "board_datetime").select(
+    boardings = taps.once_per_tap(card_taps, "board_datetime")
+    return conditions.with_calendar(boardings, holidays, "board_datetime").select(
         "tap_id", F.to_date("board_datetime").alias("board_date"), "weekday", "hour", "is_holiday"
     )
 
@@ -153,7 +154,8 @@ FROM card_taps
 
 def weather_at_boarding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather report in force at the place and time of each boarding."""
-    boardings = taps.once_per_tap(taps.clean_text(read_table(spark, data_dir, "card_taps")))
+    cleaned = taps.clean_text(read_table(spark, data_dir, "card_taps"))
+    boardings = taps.once_per_tap(cleaned, "board_stop_id", "board_datetime")
     stops, reports = read_tables(spark, data_dir, "bus_stops", "weather_reports")
     return conditions.with_weather(boardings, stops, reports, "board_datetime").select(
         "tap_id", "station_id", "observed_at", "weather"
@@ -172,8 +174,7 @@ ASOF LEFT JOIN (
 
 def vehicle_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds between consecutive buses of a route at each stop."""
-    records = taps.ride_records(*read_tables(spark, data_dir, "card_taps", "bus_types"))
-    return trips.headways(records)
+    return trips.headways(_records(spark, data_dir))
 
 
 VEHICLE_HEADWAYS_SQL = f"""{_WITH_RIDES}
@@ -188,7 +189,7 @@ FROM (
 
 def segment_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides behind each route, stop pair and hour, and whether they suffice to predict."""
-    return trips.with_sufficiency(trips.segment_counts(_rides(spark, data_dir)))
+    return trips.segment_support(_records(spark, data_dir))
 
 
 SEGMENT_SUPPORT_SQL = f"""{_WITH_RIDES}
@@ -200,7 +201,7 @@ FROM rides WHERE alight_stop_id IS NOT NULL GROUP BY ALL
 
 def trip_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that each vehicle ran, numbered within its day."""
-    return trips.summarize_trips(_rides(spark, data_dir))
+    return trips.summarize_trips(_records(spark, data_dir))
 
 
 TRIP_ROUNDS_SQL = f"""{_WITH_RIDES}
@@ -218,7 +219,7 @@ GROUP BY trip_round_id, vehicle_id, depart_datetime
 
 def onboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of riders on each bus after every boarding and alighting."""
-    return seating.onboard_counts(_rides(spark, data_dir))
+    return seating.onboard_counts(_records(spark, data_dir))
 
 
 ONBOARD_COUNTS_SQL = f"""{_WITH_RIDES}, ended AS {_ended_sql()}
@@ -236,7 +237,7 @@ GROUP BY ALL
 
 def standing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each rider had to stand and for how long, seats going to the first on board."""
-    return seating.label_standing(_rides(spark, data_dir))
+    return seating.label_standing(_records(spark, data_dir))
 
 
 STANDING_LABELS_SQL = f"{_WITH_RIDES} SELECT * FROM {_labels_sql()}"
@@ -246,8 +247,8 @@ def relabel_late_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored label table after its late records came in, and what they changed in it."""
     card_taps, bus_types = read_tables(spark, data_dir, "card_taps", "bus_types")
     table = LabelTable(spark, scratch_folder(spark, "labels"))
-    on_time = table.add(taps.bus_rides(card_taps.where(~taps.is_late()), bus_types))
-    table.add(taps.bus_rides(card_taps.where(taps.is_late()), bus_types))
+    on_time = table.add(taps.ride_records(card_taps.where(~taps.is_late()), bus_types))
+    table.add(taps.ride_records(card_taps.where(taps.is_late()), bus_types))
     return table.changes_since(on_time)
 
 
@@ -263,7 +264,7 @@ FROM {_labels_sql()} a LEFT JOIN {_labels_sql("NOT is_late")} b ON a.tap_id = b.
 
 def open_ride_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each route's standing is owed to riders who never tapped off."""
-    return seating.open_ride_effect(_rides(spark, data_dir))
+    return seating.open_ride_effect(_records(spark, data_dir))
 
 
 OPEN_RIDE_SENSITIVITY_SQL = f"""{_WITH_RIDES}
@@ -281,7 +282,7 @@ GROUP BY ALL
 
 def stop_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full buses leave each stop, by route and hour."""
-    return seating.stop_loads(_rides(spark, data_dir))
+    return seating.stop_loads(_records(spark, data_dir))
 
 
 STOP_LOAD_PROFILE_SQL = f"""{_WITH_RIDES}
@@ -301,7 +302,7 @@ GROUP BY ALL
 def vulnerable_standing_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how long children, seniors and disabled riders stand, by route and hour."""
     user_types = read_table(spark, data_dir, "user_types")
-    return seating.vulnerable_exposure(_rides(spark, data_dir), user_types)
+    return seating.vulnerable_exposure(_records(spark, data_dir), user_types)
 
 
 VULNERABLE_STANDING_EXPOSURE_SQL = f"""{_WITH_RIDES}

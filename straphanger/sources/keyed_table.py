@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from straphanger.session import small_table
+from straphanger.session import materialize, small_table
 from straphanger.sources.storage import Storage
 
+# These rows compress so well that a file of the usual size would be too much for one reader.
+ROWS_PER_FILE = 500_000
+
 
 def days_of(rows: DataFrame, column: str) -> list[date]:
     """The distinct dates in a column: a list that the calendar bounds, not the row count."""
@@ -100,6 +103,7 @@ class KeyedTable:
                     .withColumn("month", F.trunc(self.day, "month"))
                     .sortWithinPartitions("month", self.day)
                     .write.partitionBy("month")
+                    .option("maxRecordsPerFile", ROWS_PER_FILE)
                     .parquet(draft)
                 )
 
@@ -108,12 +112,14 @@ class Ledger(KeyedTable):
     """A keyed table whose rows never change, which any Parquet reader can read as it is."""
 
     def add(self, rows: DataFrame) -> None:
-        """Store those of ``rows``, one per key, that are not stored yet.
+        """Store each of ``rows`` that is not stored yet. Rows with one key must be copies.
 
         Only the days that ``rows`` touch are searched, so copies are recognised however late they
         come without holding every key ever seen in memory.
         """
+        rows = rows.select(*self.columns).distinct()
         if self.version:
+            rows = materialize(rows)
             stored = self.read(days_of(rows, self.day) if self.day else None)
             rows = rows.join(stored.select(*self.key), self.key, "anti")
         self.upsert(rows)

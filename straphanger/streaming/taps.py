@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from straphanger.operators.taps import bus_rides, rejected_taps, ride_records
+from straphanger.operators.taps import rejected_records, ride_records
 from straphanger.plans.incremental import HeadwayTable, LabelTable, SupportTable
 from straphanger.session import concurrently
 from straphanger.sources import schemas
@@ -39,8 +39,8 @@ def collect_rides(
         concurrently(
             spark,
             [
-                lambda: rides.add(bus_rides(taps, bus_types)),
-                lambda: rejects.add(rejected_taps(taps, bus_types)),
+                lambda: rides.add(ride_records(taps, bus_types)),
+                lambda: rejects.add(rejected_records(taps, bus_types)),
             ],
         )
 
@@ -51,24 +51,26 @@ def count_segments(
     tap_folder: str, bus_types: DataFrame, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep the ``SupportTable`` in ``output`` current."""
-    table = SupportTable(bus_types.sparkSession, output)
-    stream = pace.watch(bus_types.sparkSession, tap_folder, schemas.CARD_TAPS)
-    return pace.each_batch(stream, output, lambda taps: table.add(bus_rides(taps, bus_types)))
+    return _feed(SupportTable, tap_folder, bus_types, output, pace)
 
 
 def track_headways(
     tap_folder: str, bus_types: DataFrame, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep the ``HeadwayTable`` in ``output`` current."""
-    table = HeadwayTable(bus_types.sparkSession, output)
-    stream = pace.watch(bus_types.sparkSession, tap_folder, schemas.CARD_TAPS)
-    return pace.each_batch(stream, output, lambda taps: table.add(ride_records(taps, bus_types)))
+    return _feed(HeadwayTable, tap_folder, bus_types, output, pace)
 
 
 def label_rides(
     tap_folder: str, bus_types: DataFrame, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep the ``LabelTable`` in ``output`` current."""
-    table = LabelTable(bus_types.sparkSession, output)
+    return _feed(LabelTable, tap_folder, bus_types, output, pace)
+
+
+def _feed(
+    kind: type, tap_folder: str, bus_types: DataFrame, output: str, pace: Pace
+) -> StreamingQuery:
+    table = kind(bus_types.sparkSession, output)
     stream = pace.watch(bus_types.sparkSession, tap_folder, schemas.CARD_TAPS)
-    return pace.each_batch(stream, output, lambda taps: table.add(bus_rides(taps, bus_types)))
+    return pace.each_batch(stream, output, lambda taps: table.add(ride_records(taps, bus_types)))

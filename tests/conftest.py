@@ -43,6 +43,7 @@ def as_if_large(spark):
         MIN_SLICE_ROWS_SETTING: "8",
         BROADCAST_BYTES_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with session_settings(spark, large):
         yield

@@ -72,3 +72,8 @@ def assert_matches_sql(frame, sql, data_dir):
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert frame.schema.simpleString() == schema, f"{frame.schema.simpleString()} is not {schema}"
     assert_same_rows(records(frame), expected.to_pylist())
+
+
+def file_states(folder):
+    """Every file under a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
