@@ -10,8 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
-HOUR = 3600
-DAY = 24 * HOUR
+DAY = 24 * 3600
 
 
 def local_time(moment: datetime) -> Column:

@@ -67,8 +67,7 @@ class BoostedModel(ABC):
     @classmethod
     def grow(cls, examples: Examples, settings: TreeSettings) -> Self:
         """Fit exactly ``settings.rounds`` trees. Without train rows the model is a constant."""
-        encoder, train = examples.encoder, examples.train
-        spark = train.table.sparkSession
+        spark, encoder, train = examples.spark, examples.encoder, examples.train
         shared_folder(spark)
         table = train.table if train.rides else _one_blank_cell(spark, len(encoder.inputs))
         share = float(settings.feature_share)

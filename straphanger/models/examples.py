@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straphanger.models.encoding import FeatureEncoder, fit_encoders
+from straphanger.models.encoding import VECTOR, FeatureEncoder, fit_encoders
 from straphanger.operators.splits import TRAIN, VALID, is_train, is_valid
 from straphanger.session import concurrently, materialize
 from straphanger.settings import FEATURES, MODEL_A, MODEL_B, MODEL_NAMES
@@ -50,6 +50,10 @@ class Examples:
     train: Cells
     valid: Cells
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.train.table.sparkSession
+
 
 def prepare(
     rows: DataFrame, features: Sequence[str] = FEATURES, models: Sequence[str] = MODEL_NAMES
@@ -75,25 +79,30 @@ def _examples(rows: DataFrame, model_name: str, encoder: FeatureEncoder) -> Exam
             F.var_pop(label).alias("variance"),
         )
     )
-    cells = materialize(encoder.assemble(merged.drop("_exact_label")))
+    cells = materialize(
+        encoder.assemble(merged.drop("_exact_label")).withColumn("part", F.spark_partition_id())
+    )
     totals = cells.groupBy("split_name").agg(
-        F.count("*"),
-        F.sum(weight),
-        F.sum(weight * F.col("label")) / F.sum(weight),
-        F.sum(weight * F.col("variance")) / F.sum(weight),
+        F.count("*").alias("cells"),
+        (F.max("part") + 1).alias("partitions"),
+        F.sum(weight).alias("rides"),
+        (F.sum(weight * F.col("label")) / F.sum(weight)).alias("label_mean"),
+        (F.sum(weight * F.col("variance")) / F.sum(weight)).alias("variance"),
     )
-    figures = {split: rest for split, *rest in totals.collect()}
+    by_split = {row.split_name: row for row in totals.collect()}
 
-    def part(split: str) -> Cells:
-        count, *about_rides = figures.get(split, [0])
-        table = cells.where(F.col("split_name") == split).drop("split_name", "variance")
-        return Cells(_sized_for_boosting(table, count), *about_rides)
+    def side(split: str) -> Cells:
+        table = cells.where(F.col("split_name") == split).select(VECTOR, "label", "weight")
+        if not (found := by_split.get(split)):
+            return Cells(table)
+        if split == TRAIN:
+            table = _sized_for_boosting(table, found.cells, found.partitions)
+        return Cells(table, found.rides, found.label_mean, found.variance)
 
-    return Examples(model_name, encoder, part(TRAIN), part(VALID))
+    return Examples(model_name, encoder, side(TRAIN), side(VALID))
 
 
-def _sized_for_boosting(cells: DataFrame, count: int) -> DataFrame:
+def _sized_for_boosting(cells: DataFrame, count: int, partitions: int) -> DataFrame:
     cores = cells.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, count // MIN_CELLS_PER_TASK), math.ceil(count / MAX_CELLS_PER_TASK))
-    too_few = cells.rdd.getNumPartitions() < tasks
-    return cells.repartition(tasks) if too_few else cells.coalesce(tasks)
+    return cells.repartition(tasks) if partitions < tasks else cells.coalesce(tasks)

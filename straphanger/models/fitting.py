@@ -83,4 +83,4 @@ def fit(examples: Examples, settings: TreeSettings) -> Fit:
 def fit_both(examples: Mapping[str, Examples], settings: TrainingSettings) -> dict[str, Fit]:
     """Fit the models side by side, so that one fills the gaps between the other's jobs."""
     jobs = [partial(fit, data, settings.trees(name)) for name, data in examples.items()]
-    return dict(zip(examples, concurrently(examples[MODEL_A].train.table.sparkSession, jobs)))
+    return dict(zip(examples, concurrently(examples[MODEL_A].spark, jobs)))

@@ -24,6 +24,7 @@ def join_lookup(
     *,
     where: Column | None = None,
     null_safe: bool = False,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a table with few rows per key.
 
@@ -32,7 +33,8 @@ def join_lookup(
     the lookup side: adaptive execution only splits a skewed partition when both sides of the join
     come straight from a shuffle.
 
-    ``where`` narrows the match; with ``null_safe``, null keys match each other.
+    ``where`` narrows the match; with ``null_safe``, null keys match each other. ``lookup_bytes``
+    replaces the estimate where the caller knows a bound that the optimizer cannot see.
     """
     own, their = dict(rows.dtypes), dict(lookup.dtypes)
     if unlike := [key for key in on if own[key] != their[key]]:
@@ -46,7 +48,7 @@ def join_lookup(
         conditions.append(where)
 
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    if estimated_bytes(lookup) <= limit:
+    if (estimated_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= limit:
         lookup = F.broadcast(lookup)
     else:
         conditions.insert(0, F.xxhash64(*aliases) == F.xxhash64(*aliases.values()))

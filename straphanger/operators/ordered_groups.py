@@ -23,11 +23,15 @@ from straphanger.session import materialize, small_table
 
 SLICE = "_slice"
 
+# A slice has at least this many rows; beyond that, the shuffle partition count sets its size.
 MIN_SLICE_ROWS_SETTING = "spark.straphanger.minSliceRows"
 MIN_SLICE_ROWS = 32_768
 SLICES_PER_PARTITION = 4
 SAMPLED_ROWS_PER_SLICE = 32
+
+# Rough sizes: a compressed row at the least, and what is handed to one slice at the most.
 BYTES_PER_ROW = 8
+CARRY_BYTES_PER_SLICE = 256
 
 
 @dataclass(frozen=True)
@@ -130,8 +134,8 @@ class OrderedGroups:
             .agg(combine(value).alias("_carry"))
             .withColumn("_carry", combine("_carry").over(earlier))
         )
-        # Slices and large groups are each bounded by the partition count, and so are the carries.
-        return join_lookup(rows, F.broadcast(carries), [*self.keys, SLICE], null_safe=True)
+        size = self.slices * CARRY_BYTES_PER_SLICE
+        return join_lookup(rows, carries, [*self.keys, SLICE], null_safe=True, lookup_bytes=size)
 
     def kth_largest_before(
         self, rows: DataFrame, order: Sequence[str], value: str, k: str, name: str

@@ -8,7 +8,7 @@ from straphanger.functions.rows import if_present, stacked
 from straphanger.operators.joins import join_lookup
 from straphanger.operators.ordered_groups import OrderedGroups
 from straphanger.session import materialize
-from straphanger.settings import MODEL_A, MODEL_B, TreeSettings
+from straphanger.settings import MODEL_A, MODEL_B, MODEL_NAMES, TreeSettings
 from straphanger.sources.run_folders import RUN_RECORD, files_named
 
 # Every key that a record has had. Any of them may be absent.
@@ -32,6 +32,8 @@ PEERS = ("dataset_label", "split_type")
 
 GAIN_KEYS = {MODEL_A: "feature_importance_a_gain", MODEL_B: "feature_importance_b_gain"}
 
+_FIT_FIGURES = ("train_rows", "trees", "fit_seconds")
+
 
 def _record() -> Column:
     return json_document(F.col("file_text"), RECORD)
@@ -136,32 +138,54 @@ def setting_gains(records: DataFrame) -> DataFrame:
     return best
 
 
-def rank_by_gain(models: DataFrame, features: str) -> DataFrame:
-    """One row per entry of an array of structs with ``feature`` and ``gain``, with share and rank."""
-    others = [name for name in models.columns if name != features]
-    total = F.aggregate(features, F.lit(0.0), lambda so_far, entry: so_far + entry["gain"])
+def importance_ranking(records: DataFrame) -> DataFrame:
+    """The features of every recorded model by descending gain. Each is ranked within its row."""
+    per_model = stacked({m: F.col(key) for m, key in GAIN_KEYS.items()}, "model_name", "gains")
+    known = F.filter(F.map_entries("gains"), lambda entry: entry["value"].isNotNull())
+    total = F.aggregate(known, F.lit(0.0), lambda so_far, entry: so_far + entry["value"])
     best_first = F.sort_array(
-        F.transform(features, lambda e: F.struct(-e["gain"], e["feature"], e.alias("entry")))
+        F.transform(known, lambda entry: F.struct(-entry["value"], entry.alias("entry")))
     )
-    return models.select(
-        *others, total.alias("total"), F.posexplode(best_first).alias("place", "ranked")
-    ).select(
-        *others,
-        "ranked.entry.*",
-        F.try_divide("ranked.entry.gain", "total").alias("gain_share"),
-        (F.col("place") + 1).alias("gain_rank"),
+    model = ["run_ts", "model_name"]
+    return (
+        records.select("run_ts", per_model)
+        .select(*model, total.alias("total"), F.posexplode(best_first).alias("place", "ranked"))
+        .select(
+            *model,
+            F.col("ranked.entry.key").alias("feature"),
+            F.col("ranked.entry.value").alias("gain"),
+            F.try_divide("ranked.entry.value", "total").alias("gain_share"),
+            (F.col("place") + 1).alias("gain_rank"),
+        )
     )
 
 
-def importance_ranking(records: DataFrame) -> DataFrame:
-    """The features of every recorded model by descending gain."""
-
-    def known_gains(key: str) -> Column:
-        known = F.map_filter(key, lambda _, gain: gain.isNotNull())
-        return F.map_entries(known).cast("array<struct<feature: string, gain: double>>")
+def fit_speeds(records: DataFrame) -> DataFrame:
+    """Per model and tree size, the seconds that a tree took and the rows fitted per second.
 
-    gains = {model: known_gains(key) for model, key in GAIN_KEYS.items()}
-    return rank_by_gain(records.select("run_ts", stacked(gains, "model_name", "gains")), "gains")
+    Only fits whose record gives rows, trees and a positive time count.
+    """
+    fits = {
+        model: F.struct(
+            F.coalesce(f"num_leaves_{model[-1]}", F.lit(TreeSettings.leaves)).alias("leaves"),
+            *(F.col(f"{key}_{model[-1]}").alias(key) for key in _FIT_FIGURES),
+        )
+        for model in MODEL_NAMES
+    }
+    seconds, work = F.sum("fit_seconds"), F.col("train_rows").cast("double") * F.col("trees")
+    return (
+        flatten(records)
+        .select(stacked(fits, "model_name", "fit"))
+        .select("model_name", "fit.*")
+        .dropna()
+        .where(F.least(*_FIT_FIGURES) > 0)
+        .groupBy("model_name", "leaves")
+        .agg(
+            F.count("*").alias("fits"),
+            (seconds / F.sum("trees")).alias("seconds_per_tree"),
+            (F.sum(work) / seconds).alias("row_trees_per_second"),
+        )
+    )
 
 
 def idle_features(records: DataFrame) -> DataFrame:

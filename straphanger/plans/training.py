@@ -22,7 +22,7 @@ from straphanger.operators.run_records import GAIN_KEYS
 from straphanger.operators.run_texts import loss_line
 from straphanger.operators.splits import TRAIN, VALID, NoHoldout, Split, TemporalSplit, training_rows
 from straphanger.session import action_pool, concurrently
-from straphanger.settings import MODEL_A, TrainingSettings, TreeSettings
+from straphanger.settings import CANDIDATE_FEATURES, MODEL_A, TrainingSettings, TreeSettings
 from straphanger.sources.run_folders import RUN_RECORD, TRAINING_LOG
 from straphanger.sources.storage import Storage
 from straphanger.sources.tables import read_merged
@@ -88,6 +88,8 @@ def run_record(
         "split_type": split.name,
         "temporal_cutoff": str(split.cutoff) if isinstance(split, TemporalSplit) else None,
         "features": list(settings.features),
+        "features_trimmed": len(settings.features) < len(CANDIDATE_FEATURES),
+        "num_threads": outcomes[MODEL_A].fit.examples.spark.sparkContext.defaultParallelism,
         "n_estimators": settings.model_a.rounds,
         "feature_fraction": settings.model_a.feature_share,
         "bagging_fraction": settings.model_a.row_share,
@@ -124,7 +126,7 @@ def headline(record: Record) -> Record:
 
 
 def _train_one(examples: Examples, settings: TreeSettings, folder: str) -> Outcome:
-    spark, fitted = examples.train.table.sparkSession, fit(examples, settings)
+    spark, fitted = examples.spark, fit(examples, settings)
 
     def save_and_rank():
         fitted.model.save(spark, folder)

@@ -24,7 +24,7 @@ from straphanger.operators.splits import (
     in_model_b,
     training_rows,
 )
-from straphanger.plans import golden_samples, serving, training
+from straphanger.plans import golden_samples, intake, serving, training
 from straphanger.plans.experiments import Study
 from straphanger.session import concurrently, scratch_folder, small_table
 from straphanger.settings import DEPLOYMENT, MODEL_A, MODEL_B, VALIDATION, TrainingSettings
@@ -66,14 +66,14 @@ def _fit_one(spark: SparkSession, data_dir: str, name: str) -> BoostedModel:
     return model
 
 
-def _train(spark: SparkSession, data_dir: str, split: Split, settings: TrainingSettings) -> str:
+def _train(spark: SparkSession, roster: str, split: Split, settings: TrainingSettings) -> str:
     folder = training.new_run_folder(scratch_folder(spark, "runs"))
-    training.train(spark, table_path(data_dir, "roster"), folder, split, settings)
+    training.train(spark, roster, folder, split, settings)
     return folder
 
 
-def _validate(spark: SparkSession, data_dir: str, split: Split) -> DataFrame:
-    record = training.read_record(spark, _train(spark, data_dir, split, QUICK_VALIDATION))
+def _validate(spark: SparkSession, roster: str, split: Split) -> DataFrame:
+    record = training.read_record(spark, _train(spark, roster, split, QUICK_VALIDATION))
     schema = """
         split_type string, train_rows_a bigint, valid_rows_a bigint, train_rows_b bigint,
         valid_rows_b bigint, trees_a int, trees_b int, auc double, accuracy double, mae double,
@@ -86,27 +86,35 @@ def _study(spark: SparkSession, data_dir: str, settings: TrainingSettings = _BLI
     return Study(spark, table_path(data_dir, "roster"), scratch_folder(spark, "study"), settings)
 
 
-def deployment_run(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> str:
+def deployment_run(spark: SparkSession, data_dir: str) -> str:
     """Fit the deployment models on the whole roster and return the folder of that run."""
-    return _train(spark, data_dir, NoHoldout(), DEPLOYMENT.for_both(rounds=rounds))
+    return _train(spark, table_path(data_dir, "roster"), NoHoldout(), QUICK_DEPLOYMENT)
 
 
 def train_validate_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recorded run that trains on the past and validates on the last month."""
-    return _validate(spark, data_dir, TemporalSplit())
+    return _validate(spark, table_path(data_dir, "roster"), TemporalSplit())
 
 
 def train_validate_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recorded run on a stratified random 80/20 split."""
-    return _validate(spark, data_dir, RandomSplit())
+    return _validate(spark, table_path(data_dir, "roster"), RandomSplit())
+
+
+def train_validate_card_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A temporal run on the roster that is built from raw card records, with no supplier's help."""
+    output = scratch_folder(spark, "roster")
+    intake.build_roster(spark, data_dir, output)
+    return _validate(spark, f"{output}/roster", TemporalSplit())
 
 
 def train_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recorded run that fits both models on everything and saves them for serving."""
     record = training.read_record(spark, deployment_run(spark, data_dir))
+    figures = ("train_rows", "label_mean", "train_loss")
     models = [
         {**record, **record[name], "model_name": name}
-        | {key: record.get(f"{key}_{name[-1]}") for key in ("train_rows", "label_mean", "train_loss")}
+        | {figure: record.get(f"{figure}_{name[-1]}") for figure in figures}
         for name in (MODEL_A, MODEL_B)
     ]
     schema = """

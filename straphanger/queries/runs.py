@@ -118,6 +118,24 @@ WINDOW model AS (PARTITION BY run_ts, model_name)
 """
 
 
+def run_fit_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a tree of each size has cost in past runs, to plan the time of the next."""
+    return run_records.fit_speeds(_records(spark, data_dir))
+
+
+RUN_FIT_SPEED_SQL = f"""
+WITH runs AS ({LOAD_RUN_RECORDS_SQL})
+SELECT model_name, coalesce(size, 31) AS leaves, count(*) AS fits,
+    sum(spent) / sum(trees) AS seconds_per_tree,
+    sum(train_rows::DOUBLE * trees) / sum(spent) AS row_trees_per_second
+FROM (
+    SELECT 'model_a', num_leaves_a, train_rows_a, trees_a, fit_seconds_a FROM runs
+    UNION ALL SELECT 'model_b', num_leaves_b, train_rows_b, trees_b, fit_seconds_b FROM runs
+) AS fits (model_name, size, train_rows, trees, spent)
+WHERE train_rows > 0 AND trees > 0 AND spent > 0 GROUP BY ALL
+"""
+
+
 def zero_gain_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that each dataset's next run can drop, since no model ever gained from them."""
     return run_records.idle_features(_records(spark, data_dir))

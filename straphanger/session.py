@@ -20,9 +20,11 @@ T = TypeVar("T")
 
 def build_session(master: str | None = None, conf: Mapping[str, Any] | None = None) -> SparkSession:
     """A session for the command line. Sizing is left to ``spark-submit`` and ``conf``."""
-    builder = SparkSession.builder.appName("straphanger").config(
-        map={"spark.ui.enabled": "false", **(conf or {})}
-    )
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
+    builder = SparkSession.builder.appName("straphanger").config(map={**defaults, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

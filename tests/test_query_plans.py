@@ -30,8 +30,7 @@ def test_labelling_shuffles_the_rides_once(spark, small_tables):
 
 def test_boardings_are_not_shuffled_to_meet_their_weather(spark, small_tables):
     text = plan(taps.weather_at_boarding(spark, small_tables))
-    assert text.count("BroadcastHashJoin") == 3
-    assert "SortMergeJoin" not in text and "NestedLoop" not in text
+    assert set(re.findall(r"\w+Join|CartesianProduct", text)) == {"BroadcastHashJoin"}
 
 
 def test_a_random_split_shuffles_nothing(spark, small_tables):
