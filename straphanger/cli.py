@@ -207,7 +207,12 @@ def _training_settings(args: Namespace) -> settings.TrainingSettings:
         for side in "ab"
     )
     return settings.TrainingSettings(
-        model_a, model_b, tuple(args.features), args.report_every, args.dataset_label, args.run_label
+        model_a,
+        model_b,
+        features=tuple(args.features),
+        report_every=args.report_every,
+        dataset_label=args.dataset_label,
+        run_label=args.run_label,
     )
 
 

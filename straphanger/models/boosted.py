@@ -10,7 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from typing import ClassVar, Self
+from typing import ClassVar, NamedTuple, Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -35,8 +35,17 @@ CHECKPOINT_ROUNDS = 10
 _SAVED_PARTS = ("encoder.json", "trees/metadata", "trees/data", "trees/treesMetadata")
 
 
+class FeatureUse(NamedTuple):
+    """How many tree nodes split on a feature, and the total loss that they take away."""
+
+    splits: int = 0
+    gain: float = 0.0
+
+
 @dataclass(frozen=True)
 class BoostedModel(ABC):
+    """Fitted trees and the encoder that they expect. Subclasses supply what the loss decides."""
+
     encoder: FeatureEncoder
     trees: GBTClassificationModel | GBTRegressionModel
 
@@ -141,8 +150,8 @@ class BoostedModel(ABC):
             storage.require(f"{path}/{part}", f"a part of the saved {cls.name}")
         return FeatureEncoder(**storage.read_json(f"{path}/encoder.json"))
 
-    def importance(self, spark: SparkSession, folder: str) -> dict[str, tuple[int, float]]:
-        """Per feature, its number of splits and the total loss they take away, best first.
+    def importance(self, spark: SparkSession, folder: str) -> dict[str, FeatureUse]:
+        """The use of every feature, by descending gain and then by name.
 
         This reads the table of tree nodes that ``save`` wrote to ``folder``.
         """
@@ -156,9 +165,9 @@ class BoostedModel(ABC):
             .groupBy(F.lit(list(self.encoder.inputs.values()))[node["split"]["featureIndex"]])
             .agg(F.count("*"), F.sum(gain))
         )
-        found = dict.fromkeys(self.encoder.features, (0, 0.0))
-        found.update((feature, (splits, total)) for feature, splits, total in used.collect())
-        return dict(sorted(found.items(), key=lambda item: (-item[1][1], item[0])))
+        found = dict.fromkeys(self.encoder.features, FeatureUse())
+        found.update((feature, FeatureUse(*figures)) for feature, *figures in used.collect())
+        return dict(sorted(found.items(), key=lambda item: (-item[1].gain, item[0])))
 
 
 class StandingClassifier(BoostedModel):
@@ -207,8 +216,7 @@ class DurationRegressor(BoostedModel):
 MODEL_CLASSES = {MODEL_A: StandingClassifier, MODEL_B: DurationRegressor}
 
 
-@dataclass(frozen=True)
-class TwoStageModel:
+class TwoStageModel(NamedTuple):
     """Both models of one run."""
 
     standing: StandingClassifier
@@ -220,7 +228,7 @@ class TwoStageModel:
         return cls(*concurrently(spark, jobs))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        concurrently(spark, [partial(m.save, spark, folder) for m in (self.standing, self.duration)])
+        concurrently(spark, [partial(model.save, spark, folder) for model in self])
 
     @property
     def features(self) -> list[str]:
@@ -233,7 +241,7 @@ class TwoStageModel:
     def code_table(self, spark: SparkSession) -> DataFrame:
         entries = (
             {"model_name": model.name, "feature": feature, "category": value, "category_code": code}
-            for model in (self.standing, self.duration)
+            for model in self
             for feature, codes in model.encoder.codes.items()
             for value, code in codes.items()
         )

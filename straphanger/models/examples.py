@@ -79,12 +79,10 @@ def _examples(rows: DataFrame, model_name: str, encoder: FeatureEncoder) -> Exam
             F.var_pop(label).alias("variance"),
         )
     )
-    cells = materialize(
-        encoder.assemble(merged.drop("_exact_label")).withColumn("part", F.spark_partition_id())
-    )
+    identity = F.xxhash64(*encoder.inputs, "_exact_label")
+    cells = materialize(encoder.assemble(merged.withColumn("cell", identity).drop("_exact_label")))
     totals = cells.groupBy("split_name").agg(
         F.count("*").alias("cells"),
-        (F.max("part") + 1).alias("partitions"),
         F.sum(weight).alias("rides"),
         (F.sum(weight * F.col("label")) / F.sum(weight)).alias("label_mean"),
         (F.sum(weight * F.col("variance")) / F.sum(weight)).alias("variance"),
@@ -92,17 +90,21 @@ def _examples(rows: DataFrame, model_name: str, encoder: FeatureEncoder) -> Exam
     by_split = {row.split_name: row for row in totals.collect()}
 
     def side(split: str) -> Cells:
-        table = cells.where(F.col("split_name") == split).select(VECTOR, "label", "weight")
-        if not (found := by_split.get(split)):
-            return Cells(table)
-        if split == TRAIN:
-            table = _sized_for_boosting(table, found.cells, found.partitions)
-        return Cells(table, found.rides, found.label_mean, found.variance)
+        table, found = cells.where(F.col("split_name") == split), by_split.get(split)
+        if found and split == TRAIN:
+            table = _arranged_for_boosting(table, found.cells)
+        about_rides = (found.rides, found.label_mean, found.variance) if found else ()
+        return Cells(table.select(VECTOR, "label", "weight"), *about_rides)
 
     return Examples(model_name, encoder, side(TRAIN), side(VALID))
 
 
-def _sized_for_boosting(cells: DataFrame, count: int, partitions: int) -> DataFrame:
+def _arranged_for_boosting(cells: DataFrame, count: int) -> DataFrame:
+    """The cells in tasks of a useful size, and in an order that depends on nothing else.
+
+    Near ties between splits are decided by the order in which sums are taken. Fixing it keeps the
+    order of the input and the valid rides from having any effect on a model.
+    """
     cores = cells.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, count // MIN_CELLS_PER_TASK), math.ceil(count / MAX_CELLS_PER_TASK))
-    return cells.repartition(tasks) if partitions < tasks else cells.coalesce(tasks)
+    return cells.repartition(tasks, "cell").sortWithinPartitions("cell")

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from straphanger.models.boosted import MODEL_CLASSES, BoostedModel
 from straphanger.models.examples import Examples
+from straphanger.operators.splits import TRAIN, VALID
 from straphanger.session import concurrently
 from straphanger.settings import MODEL_A, TrainingSettings, TreeSettings
 
@@ -47,26 +48,39 @@ def round_budgets(limit: int, patience: int) -> list[int]:
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model. ``grown`` also has the rounds after the best, which ``model`` leaves out."""
+    """A fitted model. ``grown`` also has the rounds after the best, which ``model`` leaves out.
+
+    ``valid_losses`` are those that early stopping went by, and empty without it.
+    """
 
     examples: Examples
     model: BoostedModel
     grown: BoostedModel
     stop: Stop
-    valid_losses: list[float] | None
-    seconds: float
+    valid_losses: list[float]
+    seconds: float | None
+
+    def loss_curves(self) -> dict[str, list[float]]:
+        """For each split that has rides, the loss after each round up to the last."""
+        curves = {
+            TRAIN: self.grown.losses(self.examples.train)[: self.stop.last_round],
+            VALID: self.valid_losses or self.grown.losses(self.examples.valid),
+        }
+        return {split: curve for split, curve in curves.items() if curve}
 
-    def loss_curves(self) -> tuple[list[float], list[float]]:
-        """The train and the valid loss after each round up to the last."""
-        valid = self.valid_losses or self.grown.losses(self.examples.valid)
-        return self.grown.losses(self.examples.train)[: self.stop.last_round], valid
+    def cut_to(self, rounds: int) -> Fit:
+        """This fit as if it had been limited to fewer rounds, which took an unknown time."""
+        if rounds >= self.model.rounds:
+            return self
+        model = self.model.first_rounds(rounds)
+        return Fit(self.examples, model, model, Stop(rounds, rounds, False), [], None)
 
 
 def fit(examples: Examples, settings: TreeSettings) -> Fit:
     """Fit on the train rides. Valid rides only decide, given a patience, which round is kept."""
     grow, started = MODEL_CLASSES[examples.model_name].grow, time.monotonic()
     if settings.patience is None or not examples.valid.rides:
-        grown, losses = grow(examples, settings), None
+        grown, losses = grow(examples, settings), []
         stop = Stop(settings.rounds, settings.rounds, False)
     else:
         for rounds in round_budgets(settings.rounds, settings.patience):

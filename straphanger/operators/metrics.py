@@ -11,6 +11,9 @@ from straphanger.settings import STANDING_PROBA
 
 SMALLEST_LIKELIHOOD = 1e-15
 
+# A range of scores holds at most 2**16 distinct ones.
+RANGE_BITS = 16
+
 
 def is_warned() -> Column:
     return F.col("proba") >= STANDING_PROBA
@@ -63,7 +66,9 @@ def exact_auc(
             *(F.sum(value * weight).alias(name) for name, value in sums.items()),
         )
         .repartitionByRange(*keys, "proba")
-        .withColumns({"_wins": _pairs() / 2, "_range": F.spark_partition_id()})
+        .sortWithinPartitions(*keys, "proba")
+        .withColumn("_range", F.shiftright(F.monotonically_increasing_id(), RANGE_BITS))
+        .withColumn("_wins", _pairs() / 2)
     )
     return _with_auc(_combine(_combine(tallies, [*keys, "_range"], "proba"), keys, "_range"))
 

@@ -78,7 +78,7 @@ def patience_stops(losses: DataFrame, patience: int = PATIENCE) -> DataFrame:
 
 
 def _category_lists() -> Column:
-    """The five lists of known values on the last line of a text model; null if they are not there."""
+    """The five lists of known values on the last line of a text model, or null."""
     last_line = F.try_element_at(F.filter(lines("file_text"), lambda x: x.rlike(r"\S")), F.lit(-1))
     lists = json_document(F.regexp_extract(last_line, r"(?s):(.*)", 1), "array<array<string>>")
     complete = F.filter(

@@ -19,9 +19,6 @@ from straphanger.session import materialize
 from straphanger.settings import MIN_SAMPLE_COUNT, SEGMENT
 from straphanger.sources.keyed_table import KeyedTable, Ledger, days_of
 
-# Tables that are read in full on every update are compacted after this many versions.
-COMPACT_AFTER = 16
-
 
 class LabelTable:
     """Standing labels by ``tap_id``. A new ride relabels its whole trip and no other."""
@@ -46,7 +43,7 @@ class LabelTable:
         are picked up by the next call.
         """
         self.rides.add(records)
-        touched = self.rides.added_after(self.labels.version)
+        touched = self.rides.changed_after(self.labels.version)
         if not self.labels.version:
             changed = label_standing(touched, keep=["trip_date"])
         else:
@@ -102,12 +99,11 @@ class SupportTable:
     def add(self, records: DataFrame) -> None:
         """Take in ride records. Counts carry the version of the last rides that they include."""
         self.rides.add(records)
-        added = trips.segment_counts(self.rides.added_after(self.counts.version))
+        added = trips.segment_counts(self.rides.changed_after(self.counts.version))
         before = self.counts.read().withColumnRenamed("sample_count", "before")
-        total = F.col("sample_count") + F.coalesce("before", F.lit(0))
+        total = F.col("sample_count") + F.zeroifnull("before")
         changed = added.join(before, list(SEGMENT), "left").withColumn("sample_count", total)
         self.counts.upsert(changed, self.rides.version)
-        self.counts.compact(COMPACT_AFTER)
 
     def read(self, min_sample_count: int = MIN_SAMPLE_COUNT) -> DataFrame:
         return trips.with_sufficiency(self.counts.read(), min_sample_count)
@@ -156,7 +152,6 @@ class HeadwayTable:
             .where(F.col("arrived_at") >= F.col("changed_from"))
             .where(~F.struct("arrived_at", "headway_sec").eqNullSafe(F.col("stored")))
         )
-        self.spans.compact(COMPACT_AFTER)
 
     def read(self) -> DataFrame:
         return self.headways.read().drop("trip_date")

@@ -60,7 +60,7 @@ def load_golden_samples(run_files: DataFrame, output: str) -> DataFrame:
 
 
 def compare_backend(run_files: DataFrame, output: str) -> DataFrame:
-    """Check the backend's replies: each in ``output/samples``, each release in ``output/releases``."""
+    """Check the backend's replies. ``output`` gets verdicts on ``samples`` and on ``releases``."""
     comparison = write_table(golden.compare_with_backend(run_files), f"{output}/samples")
     write_table(golden.release_verdicts(comparison), f"{output}/releases")
     return comparison

@@ -15,12 +15,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from straphanger.models.boosted import FeatureUse
 from straphanger.models.examples import Examples, prepare
 from straphanger.models.fitting import Fit, fit
 from straphanger.operators.roster_quality import null_profile
 from straphanger.operators.run_records import GAIN_KEYS
 from straphanger.operators.run_texts import loss_line
-from straphanger.operators.splits import TRAIN, VALID, NoHoldout, Split, TemporalSplit, training_rows
+from straphanger.operators.splits import TRAIN, NoHoldout, Split, TemporalSplit, training_rows
 from straphanger.session import action_pool, concurrently
 from straphanger.settings import CANDIDATE_FEATURES, MODEL_A, TrainingSettings, TreeSettings
 from straphanger.sources.run_folders import RUN_RECORD, TRAINING_LOG
@@ -40,7 +41,7 @@ class Outcome:
 
     fit: Fit
     quality: Mapping[str, float | None]
-    importance: Mapping[str, tuple[int, float]] = field(default_factory=dict)
+    importance: Mapping[str, FeatureUse] = field(default_factory=dict)
     losses: Mapping[str, list[float]] = field(default_factory=dict)
 
 
@@ -135,7 +136,7 @@ def _train_one(examples: Examples, settings: TreeSettings, folder: str) -> Outco
     quality, importance, curves = concurrently(
         spark, [partial(fitted.model.quality, examples), save_and_rank, fitted.loss_curves]
     )
-    return Outcome(fitted, quality, importance, dict(zip((TRAIN, VALID), curves)))
+    return Outcome(fitted, quality, importance, curves)
 
 
 def _profile_lines(merged: DataFrame) -> list[str]:
@@ -154,13 +155,13 @@ def _class_line(examples: Examples) -> str:
 
 def _model_lines(outcome: Outcome, report_every: int) -> list[str]:
     examples, stop = outcome.fit.examples, outcome.fit.stop
-    name, curves = examples.model_name, {k: v for k, v in outcome.losses.items() if v}
+    name, curves = examples.model_name, outcome.losses
     lines = ["", f"{name}: {examples.train.rides} train rows, {examples.valid.rides} valid rows"]
     if curves:
         regular = range(report_every, stop.last_round, report_every)
         for round_no in sorted({*regular, stop.best_round, stop.last_round}):
             lines.append(loss_line(name, round_no, {k: v[round_no - 1] for k, v in curves.items()}))
     lines.append(f"kept {stop.best_round} of {stop.last_round} rounds, {outcome.fit.seconds:.1f} s")
-    lines += [f"{metric}: {value}" for metric, value in outcome.quality.items() if value is not None]
+    lines += [f"{key}: {value}" for key, value in outcome.quality.items() if value is not None]
     lines += [f"  {f}: {n} splits, gain {gain:.6g}" for f, (n, gain) in outcome.importance.items()]
     return lines

@@ -11,7 +11,8 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _WITH_SCORES = """
-WITH logged AS (SELECT DISTINCT *, coalesce(is_standing = 'Y', false)::INT AS y FROM holdout_scores),
+WITH logged AS (
+    SELECT DISTINCT *, coalesce(is_standing = 'Y', false)::INT AS y FROM holdout_scores),
 scored AS (SELECT *, proba >= 0.5 AS warned FROM logged WHERE proba IS NOT NULL),
 answered AS (
     SELECT * FROM scored WHERE predicted_seconds IS NOT NULL AND standing_seconds IS NOT NULL)"""

@@ -5,18 +5,14 @@ Production runs use the same jobs with the round counts of ``settings``.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from straphanger.models import reports
 from straphanger.models.boosted import BoostedModel, TwoStageModel
 from straphanger.models.examples import prepare
 from straphanger.models.fitting import Fit, fit, fit_both
 from straphanger.operators import metrics
 from straphanger.operators.splits import (
-    TRAIN,
-    VALID,
     NoHoldout,
     RandomSplit,
     Split,
@@ -26,7 +22,7 @@ from straphanger.operators.splits import (
 )
 from straphanger.plans import golden_samples, intake, serving, training
 from straphanger.plans.experiments import Study
-from straphanger.session import concurrently, scratch_folder, small_table
+from straphanger.session import scratch_folder, small_table
 from straphanger.settings import DEPLOYMENT, MODEL_A, MODEL_B, VALIDATION, TrainingSettings
 from straphanger.sources.tables import read_table, table_path
 
@@ -37,8 +33,6 @@ QUICK_DEPLOYMENT = DEPLOYMENT.for_both(rounds=ROUNDS)
 # Without early stopping, validation labels have no influence on a model.
 _BLIND = QUICK_VALIDATION.for_both(patience=None)
 
-RELOAD_TOLERANCE = 1e-9
-
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows(read_table(spark, data_dir, "roster"))
@@ -48,12 +42,14 @@ def _future_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return TemporalSplit().held_out(_rows(spark, data_dir))
 
 
-def _fit_past(spark: SparkSession, data_dir: str, settings: TrainingSettings) -> dict[str, Fit]:
+def _fit_past(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = _BLIND
+) -> dict[str, Fit]:
     return fit_both(prepare(TemporalSplit().assign(_rows(spark, data_dir))), settings)
 
 
-def _fit_and_save(spark: SparkSession, data_dir: str) -> tuple[TwoStageModel, str]:
-    models = TwoStageModel(*(one.model for one in _fit_past(spark, data_dir, _BLIND).values()))
+def _save(spark: SparkSession, fits: dict[str, Fit]) -> tuple[TwoStageModel, str]:
+    models = TwoStageModel(fits[MODEL_A].model, fits[MODEL_B].model)
     folder = scratch_folder(spark, "models")
     models.save(spark, folder)
     return models, folder
@@ -139,7 +135,7 @@ def fit_duration_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides of the validation month scored by both saved models, with their risk level."""
-    _, folder = _fit_and_save(spark, data_dir)
+    _, folder = _save(spark, _fit_past(spark, data_dir))
     rides = _future_rows(spark, data_dir)
     return serving.score_rides(rides, folder, scratch_folder(spark, "scores"), keep=["row_id", "y"])
 
@@ -147,84 +143,31 @@ def score_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def loss_history(spark: SparkSession, data_dir: str, rounds: int = 30, step: int = 5) -> DataFrame:
     """The train and validation loss of both models as trees are added."""
     fits = _fit_past(spark, data_dir, _BLIND.for_both(rounds=rounds))
-    curves = concurrently(spark, [fitted.loss_curves for fitted in fits.values()])
-    points = (
-        {
-            "model_name": name,
-            "split_name": split,
-            "round_no": round_no,
-            "row_count": cells.rides,
-            "loss": curve[round_no - 1] if curve else None,
-        }
-        for (name, fitted), (train_curve, valid_curve) in zip(fits.items(), curves)
-        for split, cells, curve in (
-            (TRAIN, fitted.examples.train, train_curve),
-            (VALID, fitted.examples.valid, valid_curve),
-        )
-        for round_no in range(step, rounds + 1, step)
-    )
-    schema = "model_name string, split_name string, round_no int, row_count bigint, loss double"
-    return small_table(spark, points, schema)
+    return reports.loss_table(spark, fits, step)
 
 
 def early_stopping(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """Where each model's validation loss stopped improving; the best round is saved."""
     fits = _fit_past(spark, data_dir, VALIDATION.for_both(rounds=limit))
-    models = TwoStageModel(*(fitted.model for fitted in fits.values()))
-    models.save(spark, scratch_folder(spark, "models"))
-    stops = (
-        {
-            "model_name": name,
-            "valid_rows": fitted.examples.valid.rides,
-            "valid_losses": fitted.valid_losses or [],
-            "last_round": fitted.stop.last_round,
-            "stopped_early": fitted.stop.is_early,
-            "best_round": fitted.stop.best_round,
-            "best_loss": min(fitted.valid_losses or [], default=None),
-            "kept_trees": fitted.model.rounds,
-        }
-        for name, fitted in fits.items()
-    )
-    schema = """
-        model_name string, valid_rows bigint, valid_losses array<double>, last_round int,
-        stopped_early boolean, best_round int, best_loss double, kept_trees int
-    """
-    return small_table(spark, stops, schema)
+    _save(spark, fits)
+    return reports.stop_table(spark, fits)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of both fitted models by total gain, with how often each is split on."""
-    models, folder = _fit_and_save(spark, data_dir)
-    both = (models.standing, models.duration)
-    rankings = concurrently(spark, [partial(model.importance, spark, folder) for model in both])
-    features = []
-    for model, ranking in zip(both, rankings):
-        total = sum(gain for _, gain in ranking.values())
-        features += [
-            {"model_name": model.name, "feature": feature, "splits": splits, "gain": gain}
-            | {"gain_share": gain / total if total else 0.0, "gain_rank": rank}
-            for rank, (feature, (splits, gain)) in enumerate(ranking.items(), start=1)
-        ]
-    schema = """
-        model_name string, feature string, splits bigint, gain double, gain_share double,
-        gain_rank int
-    """
-    return small_table(spark, features, schema)
+    return reports.importance_table(spark, *_save(spark, _fit_past(spark, data_dir)))
 
 
 def reload_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every validation ride, the outputs of the fitted models and of their saved copies."""
-    fitted, folder = _fit_and_save(spark, data_dir)
-    rides = fitted.predict(_future_rows(spark, data_dir), "proba_fitted", "seconds_fitted")
-    rides = TwoStageModel.load(spark, folder).predict(rides, "proba_loaded", "seconds_loaded")
-    gaps = [F.abs(F.col(f"{of}_fitted") - F.col(f"{of}_loaded")) for of in ("proba", "seconds")]
+    models, folder = _save(spark, _fit_past(spark, data_dir))
     outputs = ["proba_fitted", "proba_loaded", "seconds_fitted", "seconds_loaded"]
-    is_equal = F.greatest(*gaps) <= RELOAD_TOLERANCE
-    return rides.select("row_id", "y", *outputs, is_equal.alias("is_equal"))
+    rides = reports.with_reload_parity(_future_rows(spark, data_dir), models, folder)
+    return rides.select("row_id", "y", *outputs, "is_equal")
 
 
 def build_golden_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Common, rare and boundary rides with their encoded inputs and the deployed models' outputs."""
+    """Common, rare and boundary rides with encoded inputs and the deployed models' outputs."""
     run, roster = deployment_run(spark, data_dir), table_path(data_dir, "roster")
     return golden_samples.build_samples(spark, roster, run, scratch_folder(spark, "golden"))
 

@@ -213,7 +213,7 @@ GROUP BY ALL
 
 
 def category_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the trips, stops and segment-hours per month, to size code and support tables."""
+    """Estimated trips, stops and segment-hours per month, to size code and support tables."""
     return roster_summary.monthly_coverage(_rows(spark, data_dir))
 
 

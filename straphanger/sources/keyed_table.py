@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 from straphanger.session import materialize, small_table
 from straphanger.sources.storage import Storage
 
+# Every 16th version is also stored merged with the 15 before it, every 256th with the 255 before
+# it, and so on. A reader then needs few folders, and a row is copied only a few times in its life.
+VERSIONS_PER_MERGE = 16
+
 # These rows compress so well that a file of the usual size would be too much for one reader.
 ROWS_PER_FILE = 500_000
 
@@ -42,7 +46,7 @@ class KeyedTable:
         self.spark, self.path, self.key, self.day = spark, path, list(key), day
         self.columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, version int" + (", month date" if day else "")
-        self._snapshots = f"{path}/_compacted/snapshots"
+        self._merged_path = f"{path}/_merged"
         self._storage = Storage(spark)
 
     @property
@@ -52,41 +56,49 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows``, one per key, the current rows of their keys."""
-        self._write(rows, f"{self.path}/version={version or self.version + 1}")
+        version = version or self.version + 1
+        self._write(rows, f"{self.path}/version={version}")
+        if (span := _merged_span(version)) > 1:
+            merged = self._current(self._written(version - span, version))
+            self._write(merged, f"{self._merged_path}/version={version}")
 
     def read(self, days: Sequence[date] | None = None, as_of: int | None = None) -> DataFrame:
         """The current rows, or those current at version ``as_of``; of all or of some days."""
+        rows = self._written(0, self.version if as_of is None else as_of)
+        if days is not None:
+            months = sorted({day.replace(day=1) for day in days})
+            rows = rows.where(F.col("month").isin(months) & F.col(self.day).isin(list(days)))
+        return self._current(rows)
+
+    def changed_after(self, version: int) -> DataFrame:
+        """The current rows that were written after ``version``."""
+        return self._current(self._written(version, self.version))
+
+    def _current(self, written: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
         return (
-            self._history(days, as_of)
-            .withColumn("_age", F.row_number().over(newest_first))
+            written.withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") == 1)
             .select(*self.columns)
         )
 
-    def compact(self, min_versions: int = 2) -> None:
-        """Once that many versions have piled up, store the current rows for reads to start from."""
-        if self.version - max(self._versions(self._snapshots), default=0) >= min_versions:
-            self._write(self.read(), f"{self._snapshots}/version={self.version}")
-
-    def _history(self, days: Sequence[date] | None, as_of: int | None) -> DataFrame:
-        """The latest snapshot and the versions after it."""
-        last = self.version if as_of is None else as_of
-        base = max((v for v in self._versions(self._snapshots) if v <= last), default=0)
-        rows = self._scan(self.path, base, last)
-        if base:
-            rows = rows.unionByName(self._scan(self._snapshots, base - 1, base))
-        if days is None:
-            return rows
-        months = sorted({day.replace(day=1) for day in days})
-        return rows.where(F.col("month").isin(months) & F.col(self.day).isin(list(days)))
-
-    def _scan(self, folder: str, after: int, until: int) -> DataFrame:
-        paths = [f"{folder}/version={v}" for v in self._versions(folder) if after < v <= until]
-        if not paths:
+    def _written(self, after: int, until: int) -> DataFrame:
+        """The rows of a range of versions, from merged folders wherever they fit into it."""
+        single = {version for version in self._versions(self.path) if after < version <= until}
+        merged = set()
+        for version in sorted(self._versions(self._merged_path), reverse=True):
+            start = version - _merged_span(version)
+            if version in single and start >= after:
+                merged.add(version)
+                single -= set(range(start + 1, version + 1))
+        rows = self._scan(self.path, single)
+        return rows.unionByName(self._scan(self._merged_path, merged)) if merged else rows
+
+    def _scan(self, folder: str, versions: set[int]) -> DataFrame:
+        if not versions:
             return small_table(self.spark, [], self._stored_schema)
         reader = self.spark.read.schema(self._stored_schema).option("basePath", folder)
-        return reader.parquet(*paths)
+        return reader.parquet(*(f"{folder}/version={version}" for version in sorted(versions)))
 
     def _versions(self, folder: str) -> list[int]:
         names = self._storage.names(folder)
@@ -124,8 +136,13 @@ class Ledger(KeyedTable):
             rows = rows.join(stored.select(*self.key), self.key, "anti")
         self.upsert(rows)
 
-    def read(self, days: Sequence[date] | None = None, as_of: int | None = None) -> DataFrame:
-        return self._history(days, as_of).select(*self.columns)
+    def _current(self, written: DataFrame) -> DataFrame:
+        return written.select(*self.columns)
+
 
-    def added_after(self, version: int) -> DataFrame:
-        return self._scan(self.path, version, self.version).select(*self.columns)
+def _merged_span(version: int) -> int:
+    """How many versions the merged folder of this version covers."""
+    span = 1
+    while version % (span * VERSIONS_PER_MERGE) == 0:
+        span *= VERSIONS_PER_MERGE
+    return span

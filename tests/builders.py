@@ -213,7 +213,8 @@ def _odd_scores(rng):
         "predicted_seconds": [None, -4.0, 300.0],
     }
     rows = [
-        (n, version, f"R{n % 3}", n % 4, f"0{n % 6}", 40, "NNY"[n % 3], n * 7.0, rng.random(), n * 9.0)
+        (n, version, f"R{n % 5}", n % 4, f"0{n % 6}", 40, "NNY"[n % 3])
+        + (n * 7.0, rng.random(), n * 9.0)
         for n in range(90)
         for version in ("v1", "v10", "v2")
         if rng.random() < 0.9
@@ -261,7 +262,7 @@ def _odd_run_files():
         record(0.7, 120, dataset_label="x", **gains({"hour": 0.0, "Hour": 1.5}, {})),
         record(0.7, None, dataset_label="x", n_estimators=1, **gains({"hour": 5}, {"hour": 1})),
         record(0.6, 130, dataset_label="x", n_estimators=None, **gains({"hour": 5}, None)),
-        {"run_label": "deploy_final", "model_a": {"trees": 30, "fit_seconds": 1}, "model_b": None},
+        {"train_rows_a": 90, "model_a": {"trees": 30, "fit_seconds": 2}, "model_b": None},
         {},
         "",
         "null",
@@ -296,7 +297,7 @@ def _odd_run_files():
         run_file("r0", "train_log.txt", "\n".join(log)),
         run_file("no record", "train_log.txt", "\r\n".join(log) + "\r\n"),
         run_file("r6", "model_a.txt", f"tree\nname: x\n\ntag:{lists}\n"),
-        run_file("r6", "model_b.txt", f"﻿tag:{lists}\r\n \r\n"),
+        run_file("r6", "model_b.txt", f"\ufefftag:{lists}\r\n \r\n"),
         run_file("r7", "model_a.txt", f"tree\ntag:{lists[:-1]}"),
         run_file("r7", "model_b.txt", 'tree\ntag:[["R1"], ["S1"]]\n'),
         run_file("r8", "model_a.txt", f"tag:{lists}\nend of file\n"),
@@ -322,7 +323,11 @@ def lookup_tables():
         "user_types": named("user_types", ("01", "general"), ("02", "child"), ("04", "senior")),
         "holidays": named("holidays", *[(DEPARTURE.date(), None)] * 2, (date(2024, 11, 1), "x")),
         "bus_routes": named(
-            "bus_routes", ("R1", "08", "one"), ("R1", "11", "I"), ("R2", "08", None), ("R3", "11", "")
+            "bus_routes",
+            ("R1", "08", "one"),
+            ("R1", "11", "county one"),
+            ("R2", "08", None),
+            ("R3", "11", "county three"),
         ),
         "bus_stops": named(
             "bus_stops", ("S1", "a", "W1"), ("S2", "a", "W2"), ("S3", None, None), ("S4", "", "W9")

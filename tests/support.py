@@ -5,6 +5,8 @@ import os
 from contextlib import contextmanager
 
 import duckdb
+import numpy as np
+import pandas as pd
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from straphanger.sources.schemas import INPUT_TABLES
@@ -38,6 +40,17 @@ def by_key(frame, *key):
     return keyed
 
 
+def read_pandas(data_dir, name):
+    return pd.read_parquet(table_path(data_dir, name))
+
+
+def auc_by_pairs(labels, scores):
+    """The share of pairs of a stander and a seated rider that the scores put in the right order."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    gaps = scores[labels == 1][:, None] - scores[labels == 0]
+    return (np.sign(gaps).mean() + 1) / 2 if gaps.size else None
+
+
 def run_sql(sql, data_dir):
     """Run SQL in DuckDB with the input tables of a folder as views."""
     with duckdb.connect() as database:

@@ -13,9 +13,10 @@ from straphanger.operators.quantiles import exact_quantiles
 from straphanger.operators.splits import RandomSplit, training_rows
 from straphanger.queries import holdout, roster
 from straphanger.session import small_table
+from straphanger.settings import SEGMENT
 from straphanger.sources.tables import read_table
 from tests.builders import frame, ride
-from tests.support import by_key, records, run_sql
+from tests.support import auc_by_pairs, by_key, read_pandas, records, run_sql
 
 
 @pytest.mark.parametrize("count", [1, 2, 101, 1000])
@@ -35,9 +36,8 @@ def test_quantiles_of_nothing_are_undefined(spark):
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
 def test_estimated_headways_are_real_values_of_nearly_the_right_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    sql = """SELECT route_id, list(headway_sec) AS headways FROM roster
-        WHERE alight_stop_id IS NOT NULL AND headway_sec IS NOT NULL GROUP BY ALL"""
-    routes = {r["route_id"]: np.array(r["headways"]) for r in run_sql(sql, data_dir).to_pylist()}
+    complete = read_pandas(data_dir, "roster").dropna(subset=["alight_stop_id", "headway_sec"])
+    routes = {route: rides.headway_sec.to_numpy() for route, rides in complete.groupby("route_id")}
     found = by_key(roster.headway_quantiles_approx(spark, data_dir), "route_id", "pct")
     assert set(found) == {(route, pct) for route in routes for pct in (1, 50, 99)}
     for (route, pct), row in found.items():
@@ -50,18 +50,15 @@ def test_estimated_headways_are_real_values_of_nearly_the_right_rank(spark, requ
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
 def test_sketched_counts_are_close(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    sql = """SELECT date_trunc('month', board_datetime)::DATE AS month_start, count(*) AS row_count,
-        count(DISTINCT trip_round_id) AS trips, count(DISTINCT board_stop_id) AS board_stops,
-        count(DISTINCT (route_id, board_stop_id, alight_stop_id, hour)) AS segment_hours
-        FROM roster WHERE alight_stop_id IS NOT NULL GROUP BY ALL"""
+    rides = read_pandas(data_dir, "roster").dropna(subset="alight_stop_id")
+    months = rides.groupby(rides.board_datetime.dt.to_period("M").dt.start_time.dt.date)
     found = by_key(roster.category_cardinality_approx(spark, data_dir), "month_start")
-    months = run_sql(sql, data_dir).to_pylist()
-    assert len(found) == len(months)
-    for exact in months:
-        estimate = found[exact["month_start"]]
-        assert estimate["row_count"] == exact["row_count"]
-        for name in ("trips", "board_stops", "segment_hours"):
-            assert estimate[name] == pytest.approx(exact[name], rel=0.05, abs=2)
+    assert {month: row["row_count"] for month, row in found.items()} == months.size().to_dict()
+    keys = {"trips": "trip_round_id", "board_stops": "board_stop_id", "segment_hours": SEGMENT}
+    for month, of_month in months:
+        for name, key in keys.items():
+            exact = len(of_month.drop_duplicates(key))
+            assert found[month][name] == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_areas_under_the_curve_against_counting_all_pairs(spark, either_size):
@@ -85,11 +82,10 @@ def test_areas_under_the_curve_against_counting_all_pairs(spark, either_size):
     exact = by_key(metrics.exact_auc(scored, ["case"]), "case")
     rough = by_key(metrics.approximate_auc(scored, ["case"]), "case")
     for name, (labels, scores) in cases.items():
-        gaps = scores[labels == 1][:, None] - scores[labels == 0]
-        area = (np.sign(gaps).mean() + 1) / 2 if gaps.size else None
+        area, classes = auc_by_pairs(labels, scores), (sum(labels), sum(1 - labels))
         assert exact[name]["auc"] == pytest.approx(area, abs=1e-12)
         assert rough[name]["auc"] == pytest.approx(area, abs=0.002)
-        assert (rough[name]["positives"], rough[name]["negatives"]) == gaps.shape
+        assert (rough[name]["positives"], rough[name]["negatives"]) == classes
 
 
 def test_estimated_area_of_logged_scores(spark, medium_tables):

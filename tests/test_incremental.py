@@ -6,6 +6,7 @@ import pytest
 from straphanger.operators import seating, trips
 from straphanger.plans.incremental import HeadwayTable, LabelTable, SupportTable
 from straphanger.session import small_table
+from straphanger.sources import keyed_table
 from straphanger.sources.keyed_table import KeyedTable, Ledger
 from straphanger.sources.storage import Storage
 from tests.builders import DEPARTURE, crowded_taps, records_of, tap
@@ -30,26 +31,32 @@ def values(frame):
     return {key: row["value"] for key, row in by_key(frame, "key").items()}
 
 
-def test_the_newest_row_of_a_key_counts_before_and_after_compaction(spark, tmp_path):
+@pytest.fixture
+def merging_often(monkeypatch):
+    monkeypatch.setattr(keyed_table, "VERSIONS_PER_MERGE", 2)
+
+
+def test_the_newest_row_of_a_key_counts_however_versions_are_merged(spark, tmp_path, merging_often):
     table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], "day")
     assert values(table.read()) == {}
     table.upsert(rows(spark, (1, MAY, "a"), (2, JUNE, "b")))
     table.upsert(rows(spark, (1, MAY, None)))
-    table.compact()
     table.upsert(rows(spark))
     table.upsert(rows(spark, (2, JUNE, "c"), (3, JUNE, "d")))
-    assert values(table.read()) == {1: None, 2: "c", 3: "d"}
-    assert values(table.read([JUNE])) == {2: "c", 3: "d"}
+    table.upsert(rows(spark, (3, JUNE, "e")), version=7)
+    assert values(table.read()) == {1: None, 2: "c", 3: "e"}
+    assert values(table.read([JUNE])) == values(table.changed_after(3)) == {2: "c", 3: "e"}
     assert values(table.read(as_of=1)) == {1: "a", 2: "b"}
-    assert not any("version=1" in path for path in table.read().inputFiles())
+    assert values(table.read(as_of=3)) == {1: None, 2: "b"}
+    folders = {path.split("/table/")[1].split("/month")[0] for path in table.read().inputFiles()}
+    assert folders == {"_merged/version=4", "version=7"}
 
 
-def test_a_ledger_keeps_each_key_once_for_any_reader(spark, tmp_path):
+def test_a_ledger_keeps_each_key_once_for_any_reader(spark, tmp_path, merging_often):
     ledger = Ledger(spark, str(tmp_path / "ledger"), SCHEMA, ["key"], "day")
     ledger.add(rows(spark, (1, MAY, "a"), (1, MAY, "a")))
     ledger.add(rows(spark, (1, MAY, "a"), (2, JUNE, "b")))
-    ledger.compact()
-    assert values(ledger.added_after(1)) == {2: "b"}
+    assert values(ledger.changed_after(1)) == {2: "b"}
     assert values(spark.read.parquet(ledger.path)) == values(ledger.read()) == {1: "a", 2: "b"}
 
 

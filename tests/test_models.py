@@ -14,7 +14,7 @@ from straphanger.operators.splits import TemporalSplit, in_model_b, is_train, tr
 from straphanger.settings import MODEL_A, MODEL_B, VALIDATION, TreeSettings
 from straphanger.sources.tables import read_table
 from tests.builders import frame, ride
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, auc_by_pairs, records
 
 SETTINGS = VALIDATION.for_both(rounds=4, leaves=7, patience=None)
 DECEMBER = datetime(2024, 12, 5, 8)
@@ -56,7 +56,7 @@ def errors(scored):
 
 def test_losses_from_cells_are_those_of_scoring_every_ride(rows, examples, models):
     for rounds in (2, 4):
-        cut = TwoStageModel(*(m.first_rounds(rounds) for m in (models.standing, models.duration)))
+        cut = TwoStageModel(*(model.first_rounds(rounds) for model in models))
         for name, scored in cut.predict(rows).toPandas().groupby("split_name"):
             loss_a = models.standing.losses(getattr(examples[MODEL_A], name))[rounds - 1]
             loss_b = models.duration.losses(getattr(examples[MODEL_B], name))[rounds - 1]
@@ -66,8 +66,7 @@ def test_losses_from_cells_are_those_of_scoring_every_ride(rows, examples, model
 
 def test_quality_is_that_of_the_held_out_rides_and_good(rows, examples, models):
     scored = models.predict(rows.where(~is_train())).toPandas()
-    gaps = scored.proba[scored.y == 1].to_numpy()[:, None] - scored.proba[scored.y == 0].to_numpy()
-    auc, accuracy = (np.sign(gaps).mean() + 1) / 2, ((scored.proba >= 0.5) == scored.y).mean()
+    auc, accuracy = auc_by_pairs(scored.y, scored.proba), ((scored.proba >= 0.5) == scored.y).mean()
     mae, rmse = errors(scored).abs().mean(), (errors(scored) ** 2).mean() ** 0.5
     found = models.standing.quality(examples[MODEL_A]) | models.duration.quality(examples[MODEL_B])
     assert found == pytest.approx({"auc": auc, "accuracy": accuracy, "mae": mae, "rmse": rmse})

@@ -5,17 +5,36 @@ import sys
 import pytest
 
 from straphanger import queries
+from straphanger.session import action_pool
 from tests.support import assert_matches_sql
 
-STATED_IN_SQL = [
-    pytest.param(query, sql, id=name)
-    for name, query in queries.by_name().items()
+QUERIES = queries.by_name()
+SQL = {
+    name: sql
+    for name, query in QUERIES.items()
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
-]
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run side by side: on tables this small one leaves cores idle."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    with action_pool(spark, 4) as submit:
+        yield {
+            (case["name"], case["tables"]): submit(
+                compare, case["name"], request.getfixturevalue(case["tables"])
+            )
+            for case in cases
+        }
 
 
 @pytest.mark.parametrize("tables", ["odd_tables", "small_tables"])
-@pytest.mark.parametrize("query, sql", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, request, query, sql, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -68,7 +68,8 @@ def test_its_runs_can_be_read_by_the_run_archive(spark, output):
     assert run_records.importance_ranking(parsed).count() == 2 * 2 * len(FEATURES)
     assert golden.stored_samples(files).count() == 20
 
-    curves = by_key(run_texts.logged_losses(files), "run_ts", "model_name", "split_name", "round_no")
+    losses = run_texts.logged_losses(files)
+    curves = by_key(losses, "run_ts", "model_name", "split_name", "round_no")
     assert {("validate", "model_a", "valid", 2), ("deploy", "model_b", "train", 3)} <= set(curves)
     log = (output / "validate" / "train_log.txt").read_text()
     assert "loaded: 1500 rows x 16 columns" in log and "nulls in alight_stop_id: 30" in log
@@ -144,7 +145,7 @@ def answers(spark, output, learnable_tables, tmp_path_factory):
     return serving.answer_requests(spark, learnable_tables, str(output / "deploy"), table)
 
 
-def test_exactly_the_valid_and_supported_requests_get_a_prediction(spark, answers, learnable_tables):
+def test_just_the_valid_and_supported_requests_get_predictions(spark, answers, learnable_tables):
     inputs = run_sql(request_queries.REQUEST_FEATURES_SQL, learnable_tables).to_pylist()
     support = {row["request_id"]: row["sample_count"] for row in inputs}
     answered = by_key(answers, "request_id")

@@ -24,8 +24,8 @@ def play_through(rides):
     for riders in trips.values():
         times = {r[k] for r in riders for k in ("board_datetime", "alight_datetime") if r[k]}
         for rider in riders:
-            alights = rider["alight_datetime"]
-            rider["ends"] = alights if alights and alights >= rider["board_datetime"] else max(times)
+            boards, alights = rider["board_datetime"], rider["alight_datetime"]
+            rider["ends"] = alights if alights and alights >= boards else max(times)
         seated, queue = [], deque()
         for now in sorted(times):
             waiting = list(queue)

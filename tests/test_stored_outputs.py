@@ -42,7 +42,7 @@ def test_rule_breakers_are_quarantined_and_counted(spark, odd_tables, tmp_path,
     roster = frame(spark, "roster", [ride(1), ride(2, hour=24, weather=" "), ride(3, hour=9)])
     lookups = read_tables(spark, odd_tables, "holidays", "user_types")
     datasets.check_roster(roster, *lookups, str(tmp_path))
-    rules = {key: row["broken_rules"] for key, row in by_key(stored("quarantine"), "row_id").items()}
+    rules = {row["row_id"]: row["broken_rules"] for row in records(stored("quarantine"))}
     assert rules == {2: ["hour", "blank"], 3: ["hour"]}
     counts = {row["rule_name"]: row["row_count"] for row in records(stored("counts"))}
     assert counts == {"hour": 2, "blank": 1}
@@ -104,7 +104,8 @@ def test_codes_of_stored_models_are_written_and_broken_files_named(run_files, tm
         "weekday": {"Mon": 0},
         "weather": {"비": 0, "맑음": 1},
     }
-    assert sorted(row["run_ts"] for row in records(stored("unreadable"))) == ["r7", "r7", "r8", "r8"]
+    broken = sorted(row["run_ts"] for row in records(stored("unreadable")))
+    assert broken == ["r7", "r7", "r8", "r8"]
     assert sum(row["categories"] for row in records(stored("counts"))) == 14
 
 
