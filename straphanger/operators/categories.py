@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from straphanger.functions.rows import each_of, stacked
 from straphanger.operators.joins import join_lookup
-from straphanger.operators.ordered_groups import OrderedGroups
+from straphanger.operators.ordered_groups import per_group
 from straphanger.operators.splits import is_train, once_per_model
 from straphanger.session import materialize, small_table
 from straphanger.settings import CANDIDATE_CATEGORIES, CATEGORIES, MIN_LEAF_ROWS, MODEL_NAMES
@@ -60,11 +60,12 @@ def cardinality(
 
 def fit_codes(rows: DataFrame, features: Sequence[str] = CATEGORIES) -> DataFrame:
     """A code table that numbers each model's categories from 0 in code point order."""
-    seen = materialize(category_counts(rows, features).dropna().select(*CODE_KEY))
-    lists = OrderedGroups.of(seen, ["model_name", "feature"])
-    return lists.running_total(seen, ["category"], F.lit(1), "place").select(
-        *CODE_KEY, (F.col("place") - 1).cast("int").alias("category_code")
+    numbered = per_group(
+        materialize(category_counts(rows, features).dropna().select(*CODE_KEY)),
+        ["model_name", "feature"],
+        lambda part, lists: lists.running_total(part, ["category"], F.lit(1), "place"),
     )
+    return numbered.select(*CODE_KEY, (F.col("place") - 1).cast("int").alias("category_code"))
 
 
 def codes_as_mappings(

@@ -1,9 +1,9 @@
 """Running totals and other ordered passes over groups of any size.
 
 A window puts each group into one task, which fails when one trip or stop holds a large share of a
-table. Here such groups are found first and cut into slices of consecutive rows. The window then
-runs per slice, and what a slice needs from its predecessors is handed to it as a short summary.
-Groups of ordinary size are a single slice, so without a large group the plan is one plain window.
+table. ``per_group`` finds such groups first and has them cut into slices of consecutive rows. Their
+windows run per slice, and what a slice needs from its predecessors is handed to it as a short
+summary. All other groups get a plain window.
 """
 
 from __future__ import annotations
@@ -34,65 +34,74 @@ BYTES_PER_ROW = 8
 CARRY_BYTES_PER_SLICE = 256
 
 
+def per_group(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, OrderedGroups], DataFrame]
+) -> DataFrame:
+    """Apply ``work``, which treats each group on its own, to the ordinary and the large groups.
+
+    Finding the large groups takes a scan, so ``rows`` is best a table from before any shuffle.
+    """
+    keys = tuple(keys)
+    large, slices = _large_groups(rows, keys)
+    if not large:
+        return work(rows, OrderedGroups(keys))
+    names = small_table(rows.sparkSession, large, rows.select(*keys).schema.toDDL())
+    ordinary_rows = join_lookup(rows, names, keys, "anti", null_safe=True)
+    large_rows = join_lookup(rows, names, keys, "semi", null_safe=True)
+    return work(ordinary_rows, OrderedGroups(keys)).unionByName(
+        work(large_rows, OrderedGroups(keys, slices))
+    )
+
+
+def _large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[list[dict], int]:
+    """The groups that exceed a slice, and how many slices they fill together.
+
+    Sizes are estimates. They decide only how work is divided; results are exact either way. There
+    cannot be more large groups than slices, so the partition count bounds the list.
+    """
+    conf = rows.sparkSession.conf
+    min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    if estimated_bytes(rows) <= min_rows * BYTES_PER_ROW:
+        return [], 0
+
+    most_slices = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    rate = min(1.0, SAMPLED_ROWS_PER_SLICE / min_rows)
+    sizes = (
+        rows.sample(rate, seed=0)
+        .groupingSets([list(keys), []], *keys)
+        .agg(F.count("*").alias("_size"), F.grouping_id().alias("_is_total"))
+        .orderBy(F.desc("_is_total"), F.desc("_size"))
+        .take(1 + most_slices)
+    )
+    if not sizes:
+        return [], 0
+    total, *largest = sizes
+    slice_size = max(total["_size"] / most_slices, min_rows * rate)
+    large = [group.asDict() for group in largest if group["_size"] > slice_size]
+    return large, math.ceil(sum(group["_size"] for group in large) / slice_size)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
-    """A grouping, together with those of its groups that are too large for one task."""
+    """Ordered passes over the groups of ``keys``: whole, or cut into ``slices`` slices in all."""
 
     keys: tuple[str, ...]
-    large: DataFrame | None = None
-    slices: int = 1
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> OrderedGroups:
-        """Find the groups that hold more than a task's fair share of ``rows``.
-
-        Sizes are estimated in one scan, so ``rows`` is best a table from before any shuffle. The
-        estimate decides only how work is divided; results are exact either way. At most as many
-        groups as there are slices can be large.
-        """
-        spark, keys = rows.sparkSession, tuple(keys)
-        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-        if estimated_bytes(rows) <= min_rows * BYTES_PER_ROW:
-            return cls(keys)
-
-        most_slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        rate = min(1.0, SAMPLED_ROWS_PER_SLICE / min_rows)
-        sizes = (
-            rows.sample(rate, seed=0)
-            .groupingSets([list(keys), []], *keys)
-            .agg(F.count("*").alias("_size"), F.grouping_id().alias("_is_total"))
-            .orderBy(F.desc("_is_total"), F.desc("_size"))
-            .take(1 + most_slices)
-        )
-        if not sizes:
-            return cls(keys)
-        total, *largest = sizes
-        slice_size = max(total["_size"] / most_slices, min_rows * rate)
-        large = [group.asDict() for group in largest if group["_size"] > slice_size]
-        if not large:
-            return cls(keys)
-        slices = math.ceil(sum(group["_size"] for group in large) / slice_size)
-        return cls(keys, small_table(spark, large, rows.select(*keys).schema.toDDL()), slices)
+    slices: int | None = None
 
     def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop copies; without a large group, in a shuffle that all later work by group reuses."""
-        return (rows.repartition(*self.keys) if self.large is None else rows).distinct()
+        """Drop copies; for whole groups, in a shuffle that all later work by group reuses."""
+        return (rows if self.slices else rows.repartition(*self.keys)).distinct()
 
-    def cut(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-        """All rows with their slice number, and separately those of the large groups, if any.
+    def cut(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Add a slice number that rises with ``order``.
 
-        Slice numbers rise with ``order``. They come from sampled range bounds, so the sliced rows
-        are stored: every later reader, and every retried task, sees the same numbers.
+        The numbers come from sampled range bounds, so cut rows are stored: every later reader, and
+        every retried task, sees the same ones.
         """
-        if self.large is None:
-            return rows.withColumn(SLICE, F.lit(0)), None
-        whole = join_lookup(rows, self.large, self.keys, "anti", null_safe=True)
-        sliced = materialize(
-            join_lookup(rows, self.large, self.keys, "semi", null_safe=True)
-            .repartitionByRange(self.slices, *self.keys, *order)
-            .withColumn(SLICE, F.spark_partition_id())
-        )
-        return whole.withColumn(SLICE, F.lit(0)).unionByName(sliced), sliced
+        if not self.slices:
+            return rows.withColumn(SLICE, F.lit(0))
+        ranges = rows.repartitionByRange(self.slices, *self.keys, *order)
+        return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 
     def within_slice(self, order: Sequence[str | Column]) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*order)
@@ -125,12 +134,12 @@ class OrderedGroups:
         self, rows: DataFrame, order: Sequence[str], combine: Callable, value: Column
     ) -> DataFrame:
         """Slice the rows and add ``value`` combined over the group's earlier slices."""
-        rows, sliced = self.cut(rows, order)
-        if sliced is None:
+        rows = self.cut(rows, order)
+        if not self.slices:
             return rows.withColumn("_carry", F.lit(None))
         earlier = self.across_slices.rowsBetween(Window.unboundedPreceding, -1)
         carries = (
-            sliced.groupBy(*self.keys, SLICE)
+            rows.groupBy(*self.keys, SLICE)
             .agg(combine(value).alias("_carry"))
             .withColumn("_carry", combine("_carry").over(earlier))
         )

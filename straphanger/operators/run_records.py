@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from straphanger.functions.documents import json_document
 from straphanger.functions.rows import if_present, stacked
 from straphanger.operators.joins import join_lookup
-from straphanger.operators.ordered_groups import OrderedGroups
+from straphanger.operators.ordered_groups import OrderedGroups, per_group
 from straphanger.session import materialize
 from straphanger.settings import MODEL_A, MODEL_B, MODEL_NAMES, TreeSettings
 from straphanger.sources.run_folders import RUN_RECORD, files_named
@@ -97,7 +97,10 @@ def _validated(records: DataFrame) -> DataFrame:
 def leaderboard(records: DataFrame) -> DataFrame:
     """Each validated run's rank among its peers by either metric; equal runs share a rank."""
     runs = materialize(_validated(records).select("run_ts", *PEERS, "n_estimators", "auc", "mae"))
-    peers = OrderedGroups.of(runs, PEERS)
+    return per_group(runs, PEERS, _rank_peers)
+
+
+def _rank_peers(runs: DataFrame, peers: OrderedGroups) -> DataFrame:
     board = runs
     for metric, badness in (("auc", -F.col("auc")), ("mae", F.col("mae"))):
         ties = runs.groupBy(*PEERS, metric).count().withColumn("badness", badness)

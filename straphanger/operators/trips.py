@@ -3,13 +3,13 @@
 ``records`` are ride records in which a ride may occur any number of times; ``rides`` has each once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from straphanger.functions.clock import seconds_between
-from straphanger.operators.ordered_groups import OrderedGroups
+from straphanger.operators.ordered_groups import OrderedGroups, per_group
 from straphanger.operators.taps import once_per_tap
 from straphanger.settings import MIN_SAMPLE_COUNT, SEGMENT
 
@@ -29,32 +29,37 @@ def last_tap_time() -> Column:
     return F.greatest("board_datetime", "alight_datetime")
 
 
-def rides_by_trip(
-    records: DataFrame, columns: Sequence[str] = (), trip: Sequence[str] = (TRIP,)
-) -> tuple[DataFrame, OrderedGroups]:
-    """Each ride once with its trip, its times and ``columns``; and the trips as a grouping."""
+def per_trip(
+    records: DataFrame,
+    work: Callable[[DataFrame, OrderedGroups], DataFrame],
+    columns: Sequence[str] = (),
+    trip: Sequence[str] = (TRIP,),
+) -> DataFrame:
+    """Apply ``work`` to the rides, each once with its trip, its times and ``columns``."""
     records = records.select(*dict.fromkeys(["tap_id", *trip, *RIDE_TIMES, *columns]))
-    trips = OrderedGroups.of(records, trip)
-    return trips.distinct(records), trips
+    return per_group(records, trip, lambda part, trips: work(trips.distinct(part), trips))
 
 
 def summarize_trips(records: DataFrame) -> DataFrame:
     """One row per trip: its place in the vehicle's day, its usual route, riders and time span."""
     trip = [TRIP, "vehicle_id", "depart_datetime"]
-    rides, _ = rides_by_trip(records, [*trip, "route_id"])
-    by_route = rides.groupBy(*trip, "route_id").agg(
-        F.count("*").alias("rides"),
-        F.count_if(is_open()).alias("open_rides"),
-        F.min("board_datetime").alias("first_boarding"),
-        F.max(last_tap_time()).alias("trip_end"),
-    )
-    trips = by_route.groupBy(*trip).agg(
-        F.min(F.struct(-F.col("rides"), "route_id"))["route_id"].alias("route_id"),
-        F.sum("rides").alias("rides"),
-        F.sum("open_rides").alias("open_rides"),
-        F.min("first_boarding").alias("first_boarding"),
-        F.max("trip_end").alias("trip_end"),
-    )
+
+    def summarize(rides: DataFrame, _: OrderedGroups) -> DataFrame:
+        by_route = rides.groupBy(*trip, "route_id").agg(
+            F.count("*").alias("rides"),
+            F.count_if(is_open()).alias("open_rides"),
+            F.min("board_datetime").alias("first_boarding"),
+            F.max(last_tap_time()).alias("trip_end"),
+        )
+        return by_route.groupBy(*trip).agg(
+            F.min(F.struct(-F.col("rides"), "route_id"))["route_id"].alias("route_id"),
+            F.sum("rides").alias("rides"),
+            F.sum("open_rides").alias("open_rides"),
+            F.min("first_boarding").alias("first_boarding"),
+            F.max("trip_end").alias("trip_end"),
+        )
+
+    trips = per_trip(records, summarize, [*trip, "route_id"])
     # A vehicle's day holds at most one trip per second, so this window is bounded.
     day = Window.partitionBy("vehicle_id", F.to_date("depart_datetime")).orderBy("depart_datetime")
     return trips.select(
@@ -78,7 +83,7 @@ def with_headway(arrivals: DataFrame, stops: OrderedGroups) -> DataFrame:
 
 def headways(records: DataFrame) -> DataFrame:
     """The arrival of each bus at each stop, and the gap before it."""
-    return with_headway(stop_arrivals(records), OrderedGroups.of(records, STOP))
+    return per_group(records, STOP, lambda part, stops: with_headway(stop_arrivals(part), stops))
 
 
 def segment_counts(rides: DataFrame) -> DataFrame:

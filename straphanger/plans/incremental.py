@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from straphanger.operators import trips
 from straphanger.operators.joins import join_lookup
-from straphanger.operators.ordered_groups import OrderedGroups
+from straphanger.operators.ordered_groups import per_group
 from straphanger.operators.seating import label_standing
 from straphanger.operators.trips import CALL, STOP, TRIP
 from straphanger.session import materialize
@@ -148,7 +148,7 @@ class HeadwayTable:
         nearby = join_lookup(arrivals, spans, [*STOP, "trip_date"], "inner", where=in_reach)
         nearby = materialize(nearby.select(*arrivals.columns, "changed_from"))
         self.headways.upsert(
-            trips.with_headway(nearby, OrderedGroups.of(nearby, STOP))
+            per_group(nearby, STOP, trips.with_headway)
             .where(F.col("arrived_at") >= F.col("changed_from"))
             .where(~F.struct("arrived_at", "headway_sec").eqNullSafe(F.col("stored")))
         )

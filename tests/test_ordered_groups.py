@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from straphanger.operators.ordered_groups import SLICE, OrderedGroups
+from straphanger.operators.ordered_groups import SLICE, OrderedGroups, per_group
 from straphanger.session import small_table
 from tests.support import by_key, records, session_settings
 
@@ -37,16 +37,19 @@ def with_predecessors(rows):
 
 
 def test_only_large_groups_are_cut_and_into_even_slices(table, as_if_large):
-    groups = OrderedGroups.of(table, ["key"])
-    assert {row["key"] for row in records(groups.large)} == {"hot", None}
-    cut, _ = groups.cut(table, ["at"])
+    cut = per_group(table, ["key"], lambda part, groups: groups.cut(part, ["at"]))
     sizes = Counter((row["key"], row[SLICE]) for row in records(cut))
+    assert {key for key, slice_no in sizes if slice_no} == {"hot", None}
     assert sum(sizes.values()) == 900
     assert max(sizes.values()) < 60
 
 
 def test_running_total(table, rows, either_size):
-    totals = OrderedGroups.of(table, ["key"]).running_total(table, ["at"], F.col("value"), "total")
+    totals = per_group(
+        table,
+        ["key"],
+        lambda part, groups: groups.running_total(part, ["at"], F.col("value"), "total"),
+    )
     assert {at: row["total"] for at, row in by_key(totals, "at").items()} == {
         row["at"]: sum(other["value"] for other in [*before, row])
         for row, before in with_predecessors(rows)
@@ -54,7 +57,7 @@ def test_running_total(table, rows, either_size):
 
 
 def test_previous(table, rows, either_size):
-    found = OrderedGroups.of(table, ["key"]).previous(table, ["at"], "before")
+    found = per_group(table, ["key"], lambda part, groups: groups.previous(part, ["at"], "before"))
     assert {at: row["before"] for at, row in by_key(found, "at").items()} == {
         row["at"]: before[-1]["at"] if before else None for row, before in with_predecessors(rows)
     }
@@ -63,7 +66,7 @@ def test_previous(table, rows, either_size):
 @pytest.mark.parametrize("batch_rows", ["1", "5", "10000"])
 def test_kth_largest_does_not_depend_on_where_batches_end(spark, table, rows, batch_rows):
     groups = OrderedGroups(("key",))
-    cut, _ = groups.cut(table, ["at"])
+    cut = groups.cut(table, ["at"])
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
         found = by_key(groups.kth_largest_before(cut, ["at"], "value", "k", "kth"), "at")
     for row, before in with_predecessors(rows):
