@@ -18,6 +18,7 @@ def json_document(text: Column, schema: str) -> Column:
         f"values array<{schema}>, closed boolean",
         _STRICT,
     )
+    # Going through a one-element array names the parsed value, so the text is parsed only once.
     return F.transform(
         F.array(envelope),
         lambda read: F.when(read["closed"] & (F.size(read["values"]) == 1), read["values"][0]),

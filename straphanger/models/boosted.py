@@ -30,7 +30,7 @@ from straphanger.sources.storage import Storage
 NUMERIC_BINS = 256
 
 # Boosting writes its running predictions to the shared folder after this many rounds.
-CHECKPOINT_ROUNDS = 10
+CHECKPOINT_ROUNDS = 5
 
 _SAVED_PARTS = ("encoder.json", "trees/metadata", "trees/data", "trees/treesMetadata")
 
@@ -183,8 +183,8 @@ class StandingClassifier(BoostedModel):
         return [loss / 2 for loss in self.trees.evaluateEachIteration(cells.table)]
 
     def _quality(self, scored: DataFrame) -> DataFrame:
-        scored = scored.withColumns({"y": F.col("label").cast("int"), "model": F.lit(self.name)})
-        return metrics.class_quality(scored, ["model"], F.col("weight"))
+        scored = scored.withColumn("y", F.col("label").cast("int"))
+        return metrics.class_quality(scored, ["split_name"], F.col("weight"))
 
     @staticmethod
     def _loss_per_gain(tree: Column, weight: Column) -> Column:

@@ -30,7 +30,7 @@ MAX_CELLS_PER_TASK = 2_000_000
 
 @dataclass(frozen=True)
 class Cells:
-    """A table of ``features``, ``label`` and ``weight``, and figures on the rides behind it.
+    """One split's ``features``, ``label`` and ``weight``, and figures on the rides behind them.
 
     ``variance_within`` is the part of the mean squared error that lies inside the cells.
     """
@@ -92,9 +92,9 @@ def _examples(rows: DataFrame, model_name: str, encoder: FeatureEncoder) -> Exam
     def side(split: str) -> Cells:
         table, found = cells.where(F.col("split_name") == split), by_split.get(split)
         if found and split == TRAIN:
-            table = _arranged_for_boosting(table, found.cells)
+            table = _arranged_for_boosting(table.drop("variance"), found.cells)
         about_rides = (found.rides, found.label_mean, found.variance) if found else ()
-        return Cells(table.select(VECTOR, "label", "weight"), *about_rides)
+        return Cells(table.select("split_name", VECTOR, "label", "weight"), *about_rides)
 
     return Examples(model_name, encoder, side(TRAIN), side(VALID))
 
@@ -107,4 +107,4 @@ def _arranged_for_boosting(cells: DataFrame, count: int) -> DataFrame:
     """
     cores = cells.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, count // MIN_CELLS_PER_TASK), math.ceil(count / MAX_CELLS_PER_TASK))
-    return cells.repartition(tasks, "cell").sortWithinPartitions("cell")
+    return materialize(cells.repartition(tasks, "cell").sortWithinPartitions("cell").drop("cell"))

@@ -18,6 +18,8 @@ BUDGET_GROWTH = 4
 
 
 class Stop(NamedTuple):
+    """The round that a fit keeps, the last that it looked at, and whether patience ran out."""
+
     best_round: int
     last_round: int
     is_early: bool

@@ -185,7 +185,7 @@ def code_coverage(
         .select(
             *CODE_KEY,
             F.when(unused, "unused").otherwise("uncoded").alias("code_status"),
-            F.coalesce("rides", F.lit(0)).alias("rides"),
+            F.zeroifnull("rides").alias("rides"),
             "category_code",
         )
     )

@@ -90,6 +90,6 @@ class RequestContext:
         return join_lookup(rows, self.support, SEGMENT).withColumns(
             {
                 "is_holiday": F.col("is_holiday").cast("int"),
-                "sample_count": F.coalesce("sample_count", F.lit(0)),
+                "sample_count": F.zeroifnull("sample_count"),
             }
         )

@@ -86,6 +86,7 @@ def run_record(
         "run_ts": run_folder.rstrip("/").rpartition("/")[2],
         "run_label": settings.run_label,
         "dataset_label": settings.dataset_label,
+        "sample_every_n_days": settings.day_step,
         "split_type": split.name,
         "temporal_cutoff": str(split.cutoff) if isinstance(split, TemporalSplit) else None,
         "features": list(settings.features),

@@ -73,13 +73,17 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Everything that defines a training run apart from its data and its split."""
+    """Everything that defines a training run apart from its data and its split.
+
+    The last three fields only describe the run in its record.
+    """
 
     model_a: TreeSettings = TreeSettings()
     model_b: TreeSettings = TreeSettings()
     features: tuple[str, ...] = FEATURES
     report_every: int = 50
     dataset_label: str = "roster"
+    day_step: int | None = None
     run_label: str | None = None
 
     def __post_init__(self) -> None:

@@ -70,6 +70,15 @@ class Storage:
     def write_json(self, path: str, value: Any) -> None:
         self.write_text(path, json.dumps(value, ensure_ascii=False, indent=2) + "\n")
 
+    def pin(self, folder: str, settings: str) -> None:
+        """Note what a resumable job was started with, or fail if that was something else."""
+        path = f"{folder}/_settings"
+        if not self.exists(path):
+            with self.publishing(path) as draft:
+                self.write_text(draft, settings)
+        elif (pinned := self.read_text(path)) != settings:
+            raise ValueError(f"{folder} was begun with other settings: {pinned}")
+
     def rename(self, source: str, target: str) -> None:
         system, location = self._locate(target)
         if system.exists(location):

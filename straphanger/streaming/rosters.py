@@ -10,7 +10,11 @@ from straphanger.streaming.files import Pace
 def merge_rosters(
     spark: SparkSession, daily_folder: str, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Append each daily file once to the merged table ``output``. The stream holds no state."""
+    """Append each daily file once to the merged table ``output``.
+
+    The stream holds no state. Unlike the batch merge it does not inspect files first, so a column
+    that a file lacks arrives as null.
+    """
     files = f"{daily_folder}/{daily_rosters.FILE_PATTERN}"
     delivered = pace.watch(spark, files, daily_rosters.needed_schema())
     return pace.writer(daily_rosters.to_merged(delivered), output).format("parquet").start(output)

@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from dataclasses import replace
 
 import pytest
 
@@ -12,7 +13,7 @@ from straphanger.plans.merge import merged_name
 from straphanger.plans.release import ReleaseSettings, release
 from straphanger.queries import requests as request_queries
 from straphanger.queries import roster as roster_queries
-from straphanger.settings import CATEGORIES, FEATURES, MODEL_NAMES
+from straphanger.settings import CATEGORIES, DEPLOYMENT, FEATURES, MODEL_NAMES, VALIDATION
 from straphanger.sources import schemas
 from straphanger.sources.run_folders import read_run_folders
 from straphanger.sources.tables import read_table, table_path
@@ -20,7 +21,16 @@ from straphanger.streaming.requests import answer_ledger
 from tests.builders import learnable_roster, write_daily_files, write_rows
 from tests.support import assert_same_rows, by_key, file_states, records, run_sql
 
+# The same settings as options and as the object that they must amount to.
 QUICK = "--rounds 3 --deploy-rounds 3 --leaves-a 7 --leaves-b 7 --deploy-leaves 7 --report-every 2"
+SMALL_TREES = {"rounds": 3, "leaves": 7}
+AS_QUICK = {"report_every": 2, "dataset_label": "town"}
+SETTINGS = ReleaseSettings(
+    "town",
+    day_step=1,
+    validation=replace(VALIDATION, **AS_QUICK).for_both(**SMALL_TREES),
+    deployment=replace(DEPLOYMENT, **AS_QUICK).for_both(**SMALL_TREES),
+)
 
 
 def run(command):
@@ -53,11 +63,16 @@ def test_a_finished_release_is_only_reported(spark, output):
     rides = [row for row in learnable_roster() if row["alight_stop_id"]]
     december = sum(row["board_datetime"].month == 12 for row in rides)
     codes = sum(len({row[name] for row in rides}) for name in CATEGORIES)
-    report = records(release(spark, "no such folder", str(output), ReleaseSettings("town")))
+    report = records(release(spark, "no such folder", str(output), SETTINGS))
     assert [row["item_count"] for row in report] == [1500, december, len(rides), codes, 20]
     assert all(row["reused"] for row in report)
 
 
+def test_a_release_cannot_be_continued_with_other_settings(spark, output):
+    with pytest.raises(ValueError, match="begun with other settings"):
+        release(spark, "no such folder", str(output), replace(SETTINGS, day_step=2))
+
+
 def test_its_runs_can_be_read_by_the_run_archive(spark, output):
     files = read_run_folders(spark, str(output))
     parsed = run_records.parse_records(files)
@@ -121,7 +136,7 @@ def test_verification_passes_and_then_names_altered_samples(spark, output, sampl
 def test_an_unfinished_stage_is_done_again(spark, output, tmp_path):
     shutil.copytree(output, tmp_path / "copy", ignore=shutil.ignore_patterns("codes"))
     (tmp_path / "copy" / "_draft-of-a-stopped-stage").mkdir()
-    report = release(spark, "no such folder", str(tmp_path / "copy"), ReleaseSettings("town"))
+    report = release(spark, "no such folder", str(tmp_path / "copy"), SETTINGS)
     assert [row["stage"] for row in records(report) if not row["reused"]] == ["codes"]
 
 
