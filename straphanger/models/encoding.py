@@ -71,6 +71,8 @@ class FeatureEncoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the ``inputs``: whole numbers that are never null."""
+        if missing := [name for name in self.features if name not in rows.columns]:
+            raise ValueError(f"the model needs the features {', '.join(missing)}")
         inputs = {}
         for name in self.features:
             if name in self.slots:

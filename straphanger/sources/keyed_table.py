@@ -19,6 +19,9 @@ VERSIONS_PER_MERGE = 16
 # These rows compress so well that a file of the usual size would be too much for one reader.
 ROWS_PER_FILE = 500_000
 
+# A day is written in eight parts, so that a busy one is shared between tasks at any size.
+SALT_BITS = 3
+
 
 def days_of(rows: DataFrame, column: str) -> list[date]:
     """The distinct dates in a column: a list that the calendar bounds, not the row count."""
@@ -110,8 +113,11 @@ class KeyedTable:
             if self.day is None:
                 rows.write.parquet(draft)
             else:
+                salt = F.shiftright(F.xxhash64(*self.key), 64 - SALT_BITS)
                 (
-                    rows.hint("rebalance", self.day)
+                    rows.withColumn("_salt", salt)
+                    .hint("rebalance", self.day, "_salt")
+                    .drop("_salt")
                     .withColumn("month", F.trunc(self.day, "month"))
                     .sortWithinPartitions("month", self.day)
                     .write.partitionBy("month")

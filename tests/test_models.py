@@ -117,6 +117,20 @@ def test_saved_models_score_any_row_as_the_fitted_ones_do(spark, odd_tables, mod
     assert all(0 < row["proba"] < 1 and row["predicted_seconds"] is not None for row in fitted)
 
 
+def test_rows_without_a_feature_column_are_refused(rows, models):
+    with pytest.raises(ValueError, match="needs the features weather"):
+        models.predict(rows.drop("weather"))
+
+
+@pytest.mark.parametrize("share", ["row_share", "feature_share"])
+def test_sampling_follows_the_seed(examples, share):
+    def losses(seed):
+        settings = TreeSettings(rounds=2, leaves=4, seed=seed, **{share: 0.4})
+        return StandingClassifier.grow(examples[MODEL_A], settings).losses(examples[MODEL_A].valid)
+
+    assert losses(1) == losses(1) != losses(2)
+
+
 def test_a_missing_or_incomplete_model_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="the saved model_a is missing"):
         StandingClassifier.load(spark, str(tmp_path))
