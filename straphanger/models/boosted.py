@@ -101,17 +101,19 @@ class BoostedModel(ABC):
         return self.trees.getNumTrees
 
     def first_rounds(self, count: int) -> Self:
-        """The model as it was after ``count`` rounds.
+        """The model as it was after ``count`` rounds."""
+        return self if count >= self.rounds else replace(self, trees=self.some_trees(0, count))
+
+    def some_trees(self, start: int, stop: int) -> GBTClassificationModel | GBTRegressionModel:
+        """A Spark ML model of the trees from ``start`` up to but excluding ``stop``.
 
         PySpark has no call for this, but the JVM class can be constructed from trees and weights.
         """
-        if count >= self.rounds:
-            return self
         jvm, whole = SparkSession.active()._jvm, self.trees._java_obj
-        shorter = getattr(jvm, whole.getClass().getName())(
-            whole.uid(), whole.trees()[:count], whole.treeWeights()[:count]
+        part = getattr(jvm, whole.getClass().getName())(
+            whole.uid(), whole.trees()[start:stop], whole.treeWeights()[start:stop]
         )
-        return replace(self, trees=self.trees._copyValues(self._fitted(shorter)))
+        return self.trees._copyValues(self._fitted(part))
 
     def predict(self, rows: DataFrame, column: str | None = None) -> DataFrame:
         """Add the model's output, which is never null, to rows with its raw features."""

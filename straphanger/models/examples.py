@@ -43,7 +43,7 @@ class Cells:
 
 @dataclass(frozen=True)
 class Examples:
-    """What one model is fitted and judged on."""
+    """What one model is fitted and evaluated on."""
 
     model_name: str
     encoder: FeatureEncoder

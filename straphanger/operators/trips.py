@@ -68,7 +68,7 @@ def summarize_trips(records: DataFrame) -> DataFrame:
 
 
 def stop_arrivals(records: DataFrame, *of_trip: str) -> DataFrame:
-    """When each trip first reached each stop of a route, judged by its earliest boarding there."""
+    """When each trip first reached each stop of a route, going by its earliest boarding there."""
     return records.groupBy(*CALL, *of_trip).agg(F.min("board_datetime").alias("arrived_at"))
 
 

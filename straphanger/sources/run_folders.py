@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from straphanger.settings import MODEL_NAMES
 
+# The names of the files that a run folder may hold.
 RUN_RECORD = "metrics.json"
 TRAINING_LOG = "train_log.txt"
 GOLDEN_SAMPLES = "golden_test_samples.json"

@@ -1,4 +1,4 @@
-"""The ready-made queries that fit models, judged by held-out accuracy and by round trips."""
+"""The ready-made queries that fit models, checked by held-out accuracy and by round trips."""
 
 import math
 

@@ -193,8 +193,8 @@ def test_too_little_to_learn_from_gives_a_constant_model(spark, train_rides):
     assert models.duration.quality(examples[MODEL_B]) == {"mae": None, "rmse": None}
 
 
-def test_penalised_leaf_values_equal_newton_steps_on_single_rides(rows, examples, models):
-    model = models.standing
+def test_penalised_leaf_values_equal_newton_steps_on_single_rides(rows, examples):
+    model = StandingClassifier.grow(examples[MODEL_A], TreeSettings(rounds=7, leaves=7))
     encoded = model.encoder.assemble(model.encoder.encode(rows))
     rides = model.trees.transform(encoded, {model.trees.leafCol: "leaves"}).collect()
     leaves = np.array([row.leaves.toArray() for row in rides]).astype(int)

@@ -109,7 +109,7 @@ def test_codes_of_stored_models_are_written_and_broken_files_named(run_files, tm
     assert sum(row["categories"] for row in records(stored("counts"))) == 14
 
 
-def test_golden_files_are_judged_per_release(run_files, tmp_path, stored):
+def test_golden_files_are_checked_per_release(run_files, tmp_path, stored):
     run_archive.load_golden_samples(run_files, str(tmp_path))
     run_archive.compare_backend(run_files, str(tmp_path))
     assert set(by_key(stored("unreadable"), "run_ts")) == {"r7", "r8"}
