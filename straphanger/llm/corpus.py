@@ -10,9 +10,13 @@ column unless they say so, and further columns may have any name.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from straphanger.operators.joins import join_lookup
 from straphanger.sources.tables import table_path
 
 CORPUS_TABLES = {
@@ -63,5 +67,25 @@ def attach(rows: DataFrame, notes: DataFrame, how: str = "left", key: str = "doc
     return rows.join(notes.hint("shuffle_hash"), key, how)
 
 
+def join_skewed(rows: DataFrame, lookup: DataFrame, *on: str, how: str = "inner") -> DataFrame:
+    """Join rows with hot keys to a lookup of any size, so that Spark can split the hot keys."""
+    return join_lookup(rows, lookup, on, how, lookup_bytes=sys.maxsize)
+
+
+def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in ``unwanted``, with their columns as they were."""
+    kept = attach(documents, unwanted.select("doc_id"), "left_anti")
+    return kept.select(*map(quoted, documents.columns))
+
+
+def total(rows: DataFrame, amount: Column | str) -> int:
+    return rows.agg(F.sum(amount)).first()[0] or 0
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once even if ``use`` needs it for every element."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)

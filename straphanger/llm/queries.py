@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straphanger.llm import quality
+from straphanger.llm import block_anchors, lines, minhash, quality, repeated_bytes
 from straphanger.llm.corpus import read_corpus_table
 
 
@@ -25,3 +25,36 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     scores = quality.score_quality(documents, quality_model(spark, data_dir))
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at 85% of shared five-word shingles."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return minhash.near_duplicate_groups(documents, minhash.MinHashSettings(min_percent=85))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the lines that share 80% of their words with an earlier line."""
+    cleaned = lines.repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+    n_removed = F.size("removed").cast("bigint").alias("n_removed")
+    return cleaned.select("doc_id", "n_lines", n_removed, "removed", "text")
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every text loses when all repeated strings of 400 bytes go, and a digest of the rest."""
+    cleaned = repeated_bytes.remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every text loses when 13-word passages of earlier ones go, and a digest of the rest."""
+    cleaned = block_anchors.remove_earlier_passages(read_corpus_table(spark, data_dir, "documents"))
+    joined = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(joined, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
