@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straphanger.llm import block_anchors, lines, minhash, quality, repeated_bytes
+from straphanger.llm import (
+    block_anchors,
+    decontamination,
+    lines,
+    minhash,
+    mixing,
+    personal_data,
+    quality,
+    repeated_bytes,
+    warc,
+)
+from straphanger.llm.capture_index import CaptureIndex
 from straphanger.llm.corpus import read_corpus_table
+from straphanger.session import scratch_folder
 
 
 def is_held_out() -> Column:
@@ -14,16 +26,16 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+def quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """The compression classifier, fitted on the labels that are not held out."""
-    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
-    return quality.fit_quality_model(read_corpus_table(spark, data_dir, "documents"), labels)
+    return quality.fit_quality_model(documents, labels.where(~is_held_out()))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good, and whether its label was held out."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    scores = quality.score_quality(documents, quality_model(spark, data_dir))
+    model = quality_model(documents, read_corpus_table(spark, data_dir, "labels"))
+    scores = quality.score_quality(documents, model)
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
@@ -58,3 +70,61 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     digest = F.sha2(joined, 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document whether it holds a benchmark item, as it is or with other values."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(documents, benchmark)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data, with counts and a digest of what the fixed rules match."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    kinds = personal_data.RULE_KINDS
+    found = personal_data.find_personal_data(read_corpus_table(spark, data_dir, "documents"))
+    return found.spans.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and index all pages, then look up every URL and describe the records read back."""
+    pages, folder = read_corpus_table(spark, data_dir, "pages"), scratch_folder(spark, "archive")
+    index = CaptureIndex.build(warc.write_archive(pages, folder), folder)
+    captures = index.find_urls(pages.select(warc.target_uri().alias("url")))
+    records = warc.read_records(captures, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def balanced_mixture(documents: DataFrame, labels: DataFrame) -> mixing.Mixture:
+    """A mix that weights sources and languages by the square roots of their sizes.
+
+    Languages are predicted, as ``lang`` is trusted only for the documents reviewed in ``labels``.
+    """
+    reviewed = documents.join(labels, "doc_id", "left_semi")
+    labelled = reviewed.select("doc_id", F.col("lang").alias("domain"))
+    return mixing.fit_mixture(documents, mixing.fit_domain_model(documents, labelled))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeliest language, and its rate and copies in the balanced mixture."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    rates = balanced_mixture(documents, read_corpus_table(spark, data_dir, "labels")).rates
+    entries = F.map_entries("posteriors")
+    best = F.array_max(F.transform(entries, lambda e: F.struct(e["value"], e["key"])))
+    best = best.cast("struct<posterior: double, domain: string>")
+    return rates.withColumn("best", best).select(
+        "doc_id", "source", "n_tokens", "best.domain", "best.posterior", "rate", "copies"
+    )
