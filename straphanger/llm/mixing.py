@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straphanger.llm.corpus import attach, one_per_id, quoted, texts_of, unused_name, words
@@ -27,7 +27,8 @@ MOST_SOURCES = 10_000
 UNLABELLED = "unlabelled"
 
 _WORD_SLOTS = 1 << 16
-_STEPS_BETWEEN_STORES = 16
+_STEPS_BETWEEN_STORES = 8
+_SAFE_STRIDE, _LONGEST_STRIDE = 0.5, 16.0
 
 Weights = Mapping[str | None, float] | Callable[[Mapping[str | None, float]], Mapping]
 """Relative weights by name, or a function that derives them from the tokens at hand by name.
@@ -59,7 +60,7 @@ class MixSettings:
     source_weights: Weights = tempered(0.5)
     size: float = 1.0
     max_rate: float = 4.0
-    tolerance: float = 2e-4
+    tolerance: float = 4e-4
     max_steps: int = 200
     seed: int = 0
 
@@ -192,6 +193,15 @@ def _targets(weights: Weights, names: list, supply: np.ndarray, size: float) ->
     return shares / (shares.sum() or 1) * size * supply.sum()
 
 
+def _moved(moves: np.ndarray, n_domains: int, settings: MixSettings) -> Column:
+    """``rate`` less the moves of the document's domains and source, held within its bounds."""
+    move = F.lit(moves)
+    by_domain = sum(F.col("posteriors")[k] * move[k] for k in range(n_domains))
+    rate = F.col("rate") - by_domain - move[F.col("source_no") + n_domains]
+    highest = F.when(F.col("n_tokens") > 0, settings.max_rate).otherwise(0.0)
+    return F.least(F.greatest(rate, F.lit(0.0)), highest)
+
+
 def _descend(
     members: DataFrame, domains: list, sources: list, settings: MixSettings, workspace: Workspace
 ) -> tuple[DataFrame, list[dict]]:
@@ -199,7 +209,8 @@ def _descend(
 
     Each squared miss is divided by the supply of its domain or source, and a document's move is
     weighed by its tokens. The curvature is then at most 1 for each of the two facets, so a step of
-    1/2 is always safe.
+    1/2 is always safe. Once rates lie on their bounds that is slow, so a step that gains sizes the
+    next by the curvature it met (Barzilai and Borwein).
     """
 
     def totals(rows: DataFrame) -> np.ndarray:
@@ -216,21 +227,25 @@ def _descend(
         _targets(settings.domain_weights, domains, supply[: len(domains)], settings.size),
         _targets(settings.source_weights, sources, supply[len(domains) :], settings.size),
     )
-    expected, last_loss = supply * min(settings.size, settings.max_rate), np.inf
+    scale = np.where(supply > 0, supply, 1)
+    expected, stride = supply * min(settings.size, settings.max_rate), _SAFE_STRIDE
     for step in range(1, settings.max_steps + 1):
         misses = expected - targets
-        slopes = misses / np.where(supply > 0, supply, 1)
-        loss = misses @ slopes
-        if abs(misses).max() <= settings.tolerance * targets.sum() or loss > 0.999 * last_loss:
+        if abs(misses).max() <= settings.tolerance * targets[: len(domains)].sum():
             break
-        last_loss, slope = loss, F.lit(slopes)
-        by_domain = sum(F.col("posteriors")[k] * slope[k] for k in range(len(domains)))
-        moved = F.col("rate") - (by_domain + slope[F.col("source_no") + len(domains)]) / 2
-        highest = F.when(F.col("n_tokens") > 0, settings.max_rate).otherwise(0.0)
-        members = members.withColumn("rate", F.least(F.greatest(moved, F.lit(0.0)), highest))
+        slopes = misses / scale
+        members = members.withColumn("rate", _moved(stride * slopes, len(domains), settings))
         if step % _STEPS_BETWEEN_STORES == 0:
             members = workspace.store(members)
-        expected = totals(members)
+        before, expected = expected, totals(members)
+
+        if (expected - targets) ** 2 @ (1 / scale) < 0.999 * (misses @ slopes):
+            curvature = (before - expected) @ slopes / (stride * misses @ slopes)
+            stride = float(np.clip(1 / curvature, _SAFE_STRIDE, _LONGEST_STRIDE))
+        elif stride > _SAFE_STRIDE:
+            stride = _SAFE_STRIDE
+        else:
+            break
 
     names = [("domain", name) for name in domains] + [("source", name) for name in sources]
     figures = zip(supply.tolist(), targets.tolist(), expected.tolist())
