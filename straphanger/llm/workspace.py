@@ -7,7 +7,6 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 
 from straphanger.session import scratch_folder
-from straphanger.sources.tables import write_table
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -19,12 +18,14 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     once. A job of several steps then takes the disk of its largest step, not that of all.
     """
     spark = rows.sparkSession
+    path = path or scratch_folder(spark, "table")
     before = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return write_table(rows, path or scratch_folder(spark, "table"))
+        rows.write.parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 class Workspace:
