@@ -106,7 +106,7 @@ class Words:
     """The words of some texts: the runs of anything but ASCII white space.
 
     ``data`` holds the texts, each followed by a line feed, from ``text_starts``. Word ``k`` is
-    ``data[starts[k]:ends[k]]``, and text ``i`` has the words from ``offsets[i]`` to the next offset.
+    ``data[starts[k]:ends[k]]``, and text ``i`` has ``counts[i]`` words from ``offsets[i]`` on.
     """
 
     def __init__(self, texts: pa.Array, *, lower: bool = False):

@@ -28,11 +28,14 @@ _DETAILS = "url string, digest string, filename string, offset bigint, length bi
 _LINES_PER_BATCH = 4096
 
 # Scheme, user and "www." are skipped; the groups are host, port, path and query.
-_URL_PARTS = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
+_URL_PARTS = (
+    r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?"
+    r"([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
+)
 
 
 def url_key(url: Column | str) -> Column:
-    """The sort key of a URL: ``http://www.Example.org:80/a?y=1&x=2#top`` is ``org,example)/a?x=2&y=1``."""
+    """The sort key: ``org,example)/a?x=2&y=1`` for ``http://www.Example.org:80/a?y=1&x=2#top``."""
     host, port, path, query = (F.regexp_extract(F.lower(url), _URL_PARTS, n) for n in (1, 2, 3, 4))
     parameters = F.array_join(F.sort_array(F.split(query, "&")), "&")
     return F.concat(
@@ -79,7 +82,7 @@ class CaptureIndex:
     def find_sites(self, hosts: DataFrame) -> DataFrame:
         """The captures of each ``host`` and of its subdomains, on the standard ports."""
         site = F.substring_index(url_key("host"), ")", 1)
-        # In a key the host is followed by ")" and a subdomain by ",", and "-" is the next character.
+        # A site's name is followed by ")" or, before a subdomain, by ",". Both sort before "-".
         low, high = F.concat(site, F.lit(")")), F.concat(site, F.lit("-"))
         return self._find(hosts.select(low.alias("low"), high.alias("high")))
 
@@ -89,9 +92,9 @@ class CaptureIndex:
 
         @F.arrow_udf("array<int>")
         def shards_of(lows: pa.Array, highs: pa.Array) -> pa.Array:
-            asked = zip(lows.to_pylist(), highs.to_pylist())
-            found = (range(bisect_left(last_keys, a), bisect_right(first_keys, b)) for a, b in asked)
-            return pa.array(map(list, found), pa.list_(pa.int32()))
+            starts = (bisect_left(last_keys, low) for low in lows.to_pylist())
+            stops = (bisect_right(first_keys, high) for high in highs.to_pylist())
+            return pa.array(map(list, map(range, starts, stops)), pa.list_(pa.int32()))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             asked = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
@@ -152,7 +155,8 @@ def _search_shard(folder: str, blocks: str, directory: str, asked: Iterable[dict
         for row in asked:
             low, high = row["low"], row["high"]
             # The block before the first one that starts with the key may end with it.
-            for number in range(max(bisect_left(first_keys, low) - 1, 0), bisect_right(first_keys, high)):
+            first_block = max(bisect_left(first_keys, low) - 1, 0)
+            for number in range(first_block, bisect_right(first_keys, high)):
                 lines = read_block(number)
                 start = bisect_left(lines, low, key=_key_of)
                 yield from lines[start : bisect_right(lines, high, key=_key_of)]

@@ -131,7 +131,8 @@ def _item_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
         .where(F.col("item_tokens") >= settings.shortest_item)
         .withColumn("width", F.least("item_tokens", F.lit(settings.window)))
         .withColumn("item_start", _starts(F.col("width")))
-        .withColumns({view: F.slice(view, "item_start", "width") for view in ("tokens", "template")})
+        .withColumn("tokens", F.slice("tokens", "item_start", "width"))
+        .withColumn("template", F.slice("template", "item_start", "width"))
     )
     n_words = F.size(F.filter("template", lambda token: ~token.startswith("<")))
     template_key = F.when(n_words >= settings.min_words, F.xxhash64("template"))

@@ -71,7 +71,7 @@ class LineSettings:
 
 
 def repeated_lines(documents: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
-    """Per document ``doc_id``, ``n_lines``, ``removed`` line numbers from 0, and the other ``text``.
+    """Per document ``doc_id``, ``n_lines``, ``removed`` line numbers from 0, and the ``text`` left.
 
     Lines end at line feeds. Those without a word match nothing and stay. A null text is empty and
     has no line. Memory follows the longest text. Ids follow the rules in
@@ -147,7 +147,8 @@ def _count_words(texts: DataFrame, slot_bits: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_slots, np.uint32)
         for piece in pieces(batches):
-            np.add.at(counts, _slots(Words(piece["text"], lower=True).hashes(), n_slots), np.uint32(1))
+            hashes = Words(piece["text"], lower=True).hashes()
+            np.add.at(counts, _slots(hashes, n_slots), np.uint32(1))
         slots = np.flatnonzero(counts)
         records = np.rec.fromarrays([slots, counts[slots]], dtype=_COUNT)
         yield pack(np.asarray(records), slots.astype(np.uint64) << (64 - slot_bits), n_ranges)

@@ -23,8 +23,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from straphanger.llm.arrays import Groups, Words, flatten, mix, offsets_of, pieces, ranges
-from straphanger.llm.arrays import window_hashes
+from straphanger.llm.arrays import (
+    Groups,
+    Words,
+    flatten,
+    mix,
+    offsets_of,
+    pieces,
+    ranges,
+    window_hashes,
+)
 from straphanger.llm.components import connected_components
 from straphanger.llm.corpus import attach, join_skewed, one_per_id, texts_of, without_ids
 from straphanger.llm.workspace import Workspace, store
@@ -259,7 +267,7 @@ def _coefficients(count: int, series: int) -> np.ndarray:
 
 def _signatures(sets: list[np.ndarray], settings: MinHashSettings) -> np.ndarray:
     """Per set the minima of the hash functions (a x + b) mod 2^32."""
-    a, b = (_coefficients(settings.n_hashes, series).astype(np.uint32)[:, None] for series in (1, 2))
+    a, b = (_coefficients(settings.n_hashes, n).astype(np.uint32)[:, None] for n in (1, 2))
     signatures = np.full((len(sets), settings.n_hashes), np.iinfo(np.uint32).max, np.uint32)
     for signature, shingles in zip(signatures, sets):
         for at in range(0, len(shingles), _SHINGLES_AT_ONCE):

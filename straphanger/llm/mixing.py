@@ -88,7 +88,7 @@ def fit_domain_model(
     with Workspace(documents.sparkSession) as workspace:
         at_random = F.xxhash64("doc_id", "domain")
         sample = workspace.store(usable.orderBy(at_random).limit(sample_rows))
-        sizes = dict(sorted(_collect_few(sample.groupBy("domain").count(), MOST_DOMAINS, "domains")))
+        sizes = dict(_collect_few(sample.groupBy("domain").count(), MOST_DOMAINS, "domains"))
         sizes = sizes or {UNLABELLED: 1}
 
         examples = _word_slots(texts.join(F.broadcast(sample), "doc_id"), "domain").dropna()
@@ -164,14 +164,12 @@ def _memberships(documents: DataFrame, model: DomainModel) -> DataFrame:
     """
     texts = documents.select("doc_id", F.col("source").cast("string"), "text")
     numbers = range(len(model.domains))
+    sums = F.array(*(F.zeroifnull(F.sum(F.col("evidence")[k])) for k in numbers))
     summed = (
         _word_slots(texts, "doc_id", "source")
         .join(F.broadcast(model.evidence), "slot", "left")
         .groupBy("doc_id", "source")
-        .agg(
-            F.count("slot").alias("n_tokens"),
-            F.array(*(F.coalesce(F.sum(F.col("evidence")[k]), F.lit(0.0)) for k in numbers)).alias("sums"),
-        )
+        .agg(F.count("slot").alias("n_tokens"), sums.alias("sums"))
     )
     scale = F.sqrt(F.greatest("n_tokens", F.lit(1)))
     logits = F.array(*(F.col("sums")[k] / scale + model.log_priors[k] for k in numbers))
@@ -205,7 +203,7 @@ def _moved(moves: np.ndarray, n_domains: int, settings: MixSettings) -> Column:
 def _descend(
     members: DataFrame, domains: list, sources: list, settings: MixSettings, workspace: Workspace
 ) -> tuple[DataFrame, list[dict]]:
-    """Improve ``rate`` step by step. A step is one pass, which returns a total per source and domain.
+    """Improve ``rate`` step by step. A step is one pass that sums tokens by source and domain.
 
     Each squared miss is divided by the supply of its domain or source, and a document's move is
     weighed by its tokens. The curvature is then at most 1 for each of the two facets, so a step of

@@ -113,8 +113,8 @@ def find_personal_data(
             .agg(F.transform(in_order, lambda span: span.dropFields("order")).alias("spans"))
         )
         found, patterns = store(found), store(patterns)
-    spans = attach(texts.select("doc_id"), found).withColumn("spans", F.coalesce("spans", F.array()))
-    return Findings(spans, patterns)
+    spans = attach(texts.select("doc_id"), found)
+    return Findings(spans.withColumn("spans", F.coalesce("spans", F.array())), patterns)
 
 
 def redact(text: Column | str, spans: Column | str) -> Column:

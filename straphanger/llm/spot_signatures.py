@@ -89,7 +89,7 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 
 class Matches(NamedTuple):
     """``members`` gives each ``doc_id`` its ``class_id``, the smallest id with the same signatures.
-    ``pairs`` has ``class_id``, a larger ``other_id`` and ``likeness`` for the classes that match."""
+    ``pairs`` has ``class_id``, a larger ``other_id`` and ``likeness`` for classes that match."""
 
     members: DataFrame
     pairs: DataFrame

@@ -81,7 +81,8 @@ def write_archive(
     """
     spark = pages.sparkSession
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
-    pages = one_per_id(pages, "page_id", "html").select("page_id", target_uri().alias("url"), payload)
+    pages = one_per_id(pages, "page_id", "html")
+    pages = pages.select("page_id", target_uri().alias("url"), payload)
     write = partial(
         _write_files,
         folder=full_uri(spark, f"{folder}/warc"),
@@ -91,7 +92,7 @@ def write_archive(
     )
     with Workspace(spark) as workspace:
         large = pages.where(F.length("payload") >= revisit_from_bytes)
-        digests = workspace.store(large.select("page_id", "url", F.sha2("payload", 256).alias("sha")))
+        digests = workspace.store(large.withColumn("sha", F.sha2("payload", 256)).drop("payload"))
         originals = digests.groupBy("sha").agg(
             F.min("page_id").alias("refers_to"), F.min_by("url", "page_id").alias("original_url")
         )
@@ -113,7 +114,8 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
         places = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
         for filename, in_file in itertools.groupby(places, lambda place: place["filename"]):
             with open_file(files, filename) as file:
-                for _, near in itertools.groupby(in_file, lambda at: at["offset"] // _BYTES_PER_BATCH):
+                stretches = itertools.groupby(in_file, lambda at: at["offset"] // _BYTES_PER_BATCH)
+                for _, near in stretches:
                     members = (file.read_at(at["length"], at["offset"]) for at in near)
                     yield pa.RecordBatch.from_pylist(list(map(_parse, members)), _RECORDS)
 

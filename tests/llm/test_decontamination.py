@@ -42,9 +42,11 @@ def benchmark(spark):
 def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, benchmark):
     rng = random.Random(12)
     planted = [f"{prose(rng, 30)} {text} {prose(rng, 30)}" for text, _ in CASES]
-    rows, texts = with_odd_rows([*planted, SHORT, f"{prose(rng, 200_000)} {'1.' * 50_000} {NUMBERS}"])
+    very_long = f"{prose(rng, 200_000)} {'1.' * 50_000} {NUMBERS}"
+    rows, texts = with_odd_rows([*planted, SHORT, very_long])
     leaks = [*(leak for _, leak in CASES), (None, 0), (2, 0)]
-    expected = {doc_id: leak for (doc_id, _), leak in zip(rows, leaks) if leak} | {2**62 + 1: (1, 0)}
+    expected = {doc_id: leak for (doc_id, _), leak in zip(rows, leaks) if leak}
+    expected[max(texts)] = leaks[0]
 
     table = documents(spark, rows)
     flagged = by_key(flag_contaminated(table, benchmark), "doc_id")

@@ -40,7 +40,8 @@ def test_words_that_are_split_over_many_tasks_lose_no_match(spark):
     rng = random.Random(6)
     texts = {number: prose(rng, rng.randrange(4, 16), 30) for number in range(400)}
     found = repeated_lines(documents(spark, texts.items()), LineSettings(slice_entries=4))
-    assert dict(found.select("doc_id", "removed").collect()) == brute_force.repeated_lines(texts, 80)
+    removed = dict(found.select("doc_id", "removed").collect())
+    assert removed == brute_force.repeated_lines(texts, 80)
 
 
 def test_no_documents(spark):

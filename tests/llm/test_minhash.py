@@ -32,7 +32,8 @@ def corpus():
     for letter, kept in (("p", 21), ("q", 20)):
         words = [f"{letter}{number}" for number in range(24)]
         texts += [" ".join(words), " ".join(words[:kept])]
-    texts += ["Two Words", "two\nwords", "words two", "É b", "é b", "la " * 9, "la " * 90, "la " * 4]
+    texts += ["Two Words", "two\nwords", "words two", "É b", "é b"]
+    texts += ["la " * 9, "la " * 90, "la " * 4]
     rng.shuffle(texts)
     return texts
 

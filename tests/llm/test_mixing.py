@@ -45,9 +45,9 @@ def test_expected_tokens_meet_the_targets_of_domains_and_sources(corpus):
     assert posteriors.max(axis=1)[rates.n_tokens == 3].min() < 0.9
 
     tokens = rates.rate * rates.n_tokens / (0.5 * rates.n_tokens.sum())
-    assert dict(tokens @ posteriors) == pytest.approx(domains, abs=0.002)
+    assert dict(tokens @ posteriors) == pytest.approx(domains, abs=2e-3)
     by_source = dict(tokens.groupby(rates.source.fillna("none")).sum())
-    assert by_source == pytest.approx({"web": 0.4, "books": 0.4, "none": 0.2, "forum": 0}, abs=0.002)
+    assert by_source == pytest.approx({"web": 0.4, "books": 0.4, "none": 0.2, "forum": 0}, abs=2e-3)
     assert rates.rate.between(0, 4).all() and not rates.rate[rates.n_tokens == 0].any()
     assert ((rates.copies - rates.rate).abs() < 1).all()
     assert rates.copies.sum() == pytest.approx(rates.rate.sum(), rel=0.1)

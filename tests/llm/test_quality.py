@@ -49,7 +49,8 @@ def test_unseen_texts_are_classified_and_odd_ones_get_a_score(spark, corpus):
 def test_without_both_classes_all_texts_score_alike(spark, labelled, score):
     table = documents(spark, [(1, "some text"), (2, "other text")])
     model = fit_quality_model(table, spark.createDataFrame(labelled, LABELS))
-    assert [row.score for row in score_quality(table, model).collect()] == pytest.approx([score] * 2)
+    scores = [row.score for row in score_quality(table, model).collect()]
+    assert scores == pytest.approx([score] * 2)
 
 
 def test_one_text_per_class_is_enough_to_run(spark):

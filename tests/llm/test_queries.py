@@ -29,8 +29,12 @@ QUERIES = [
 @pytest.fixture(scope="module")
 def result(spark, small_tables):
     """The rows of one of the ``QUERIES`` by id. They are made side by side, as each is small."""
+
+    def run(query):
+        return query(spark, small_tables).collect()
+
     with action_pool(spark, 3) as submit:
-        rows = {query: submit(lambda q: q(spark, small_tables).collect(), query) for query in QUERIES}
+        rows = {query: submit(run, query) for query in QUERIES}
         yield lambda query: {row[0]: row[1:] for row in rows[query].result()}
 
 
@@ -66,7 +70,7 @@ def test_mixing_evens_out_the_predicted_languages(result, small_tables):
     assert (documents.lang == list(predicted)).mean() > 0.95
     wanted = documents.groupby("lang").tokens.sum() ** 0.5
     mixed = (documents.tokens * documents.rate).groupby(documents.lang).sum()
-    assert dict(mixed / documents.tokens.sum()) == pytest.approx(dict(wanted / wanted.sum()), abs=0.02)
+    assert (mixed / documents.tokens.sum() - wanted / wanted.sum()).abs().max() < 0.02
 
 
 def test_substring_dedup(result, texts):

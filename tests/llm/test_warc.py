@@ -33,7 +33,8 @@ def pages():
 @pytest.fixture(scope="module")
 def archive(spark, pages, tmp_path_factory):
     rows = [(page_id, *page) for page_id, page in pages.items()]
-    given, folder = table(spark, [*rows, rows[2], (None, HOT, "x")]), tmp_path_factory.mktemp("warc")
+    given = table(spark, [*rows, rows[2], (None, HOT, "x")])
+    folder = tmp_path_factory.mktemp("warc")
     CaptureIndex.build(write_archive(given, str(folder), file_bytes=3000), str(folder), 3)
     return given, folder
 
