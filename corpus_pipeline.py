@@ -24,7 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that match an earlier one, drop documents emptied by that, and renew ``n_chars``."""
+    """Cut lines that match an earlier one, drop emptied documents, and renew ``n_chars``."""
     return lines.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -39,7 +39,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to balance sources and languages; repeats have a ``copy_no``."""
+    """Repeat or leave out documents to balance sources and languages; adds ``copy_no``."""
     return mixing.resample(docs, balanced_mixture(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
