@@ -96,7 +96,8 @@ def mark_occurrences(
             yield _pack_by_document(held[marked], n_buckets)
             held = held[travels]
 
-    sent = rows.mapInArrow(send, f"{PACKED}, is_marked boolean")
+    # Where a record goes depends on its piece, so a repeated task must cut the same pieces.
+    sent = rows.sortWithinPartitions("doc_id").mapInArrow(send, f"{PACKED}, is_marked boolean")
     marks = sent.groupBy("bucket", "is_marked").applyInArrow(judge, PACKED)
     return marks.groupBy("bucket").applyInArrow(_runs, f"doc_id bigint, runs {SPANS}")
 
