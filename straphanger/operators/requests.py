@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from straphanger.functions.rows import each_of, stacked
-from straphanger.operators.conditions import with_calendar, with_weather
+from straphanger.operators.conditions import WeatherIndex, with_calendar, with_weather
 from straphanger.operators.joins import join_lookup
-from straphanger.session import materialize
+from straphanger.session import concurrently
 from straphanger.settings import SEGMENT
+from straphanger.sources.tables import stored
 
 ID_FIELDS = ("route_id", "board_stop_id", "alight_stop_id")
 _STOP_HOUR = ("route_id", "board_stop_id", "hour")
@@ -57,35 +59,37 @@ class RequestContext:
     support: DataFrame
     holidays: DataFrame
     bus_stops: DataFrame
-    weather_reports: DataFrame
+    weather: WeatherIndex
 
     @classmethod
     def of(
         cls, roster: DataFrame, holidays: DataFrame, bus_stops: DataFrame, reports: DataFrame
     ) -> RequestContext:
+        """Summarize the roster, in one pass, and index the weather."""
         roster = roster.withColumn("hour", F.col("hour").try_cast("int"))
-        support = F.max("sample_count_route_segment_hour").cast("bigint").alias("sample_count")
+        segments = roster.groupBy(*SEGMENT).agg(
+            F.max("sample_count_route_segment_hour").cast("bigint").alias("sample_count"),
+            F.sum("headway_sec").alias("seconds"),
+            F.count("headway_sec").alias("headways"),
+        )
+        jobs = partial(stored, segments), partial(WeatherIndex.of, reports)
+        segments, weather = concurrently(roster.sparkSession, jobs)
+        usual = F.try_divide(F.sum("seconds"), F.sum("headways")).alias("headway_sec")
         return cls(
-            roster.groupBy(*_STOP_HOUR).agg(F.avg("headway_sec").alias("headway_sec")),
-            roster.groupBy(*SEGMENT).agg(support),
+            segments.groupBy(*_STOP_HOUR).agg(usual),
+            segments.select(*SEGMENT, "sample_count"),
             holidays,
             bus_stops,
-            reports,
-        )
-
-    def materialized(self) -> RequestContext:
-        """This context with the roster summarized once, for answering many batches."""
-        return replace(
-            self, usual_headways=materialize(self.usual_headways), support=materialize(self.support)
+            weather,
         )
 
     def with_reports(self, weather_reports: DataFrame) -> RequestContext:
-        return replace(self, weather_reports=weather_reports)
+        return replace(self, weather=WeatherIndex.of(weather_reports))
 
     def complete(self, requests: DataFrame) -> DataFrame:
         """Each request once, with all eight features and the ``sample_count`` of its segment."""
         rows = with_calendar(once_per_request(requests), self.holidays, "requested_at")
-        rows = with_weather(rows, self.bus_stops, self.weather_reports, "requested_at")
+        rows = with_weather(rows, self.bus_stops, self.weather, "requested_at")
         rows = join_lookup(rows, self.usual_headways, _STOP_HOUR)
         return join_lookup(rows, self.support, SEGMENT).withColumns(
             {

@@ -7,6 +7,8 @@ finished or was stopped, leads to the same table.
 
 from __future__ import annotations
 
+from calendar import monthrange
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from straphanger.operators.seating import label_standing
 from straphanger.operators.trips import CALL, STOP, TRIP
 from straphanger.session import materialize
 from straphanger.settings import MIN_SAMPLE_COUNT, SEGMENT
-from straphanger.sources.keyed_table import KeyedTable, Ledger, days_of
+from straphanger.sources.keyed_table import KeyedTable, Ledger, Touched, days_of
 
 
 class LabelTable:
@@ -42,18 +44,18 @@ class LabelTable:
         Labels carry the version of the last rides they cover, so rides stored just before a stop
         are picked up by the next call.
         """
-        self.rides.add(records)
-        touched = self.rides.changed_after(self.labels.version)
-        if not self.labels.version:
-            changed = label_standing(touched, keep=["trip_date"])
+        version, labelled = self.rides.add(records), self.labels.version
+        new = self.rides.changed_after(labelled)
+        if not labelled:
+            changed = label_standing(new, keep=["trip_date"])
         else:
-            days, trip_ids = days_of(touched, "trip_date"), touched.select(TRIP).distinct()
-            fellows = join_lookup(self.rides.read(days), trip_ids, [TRIP], "semi")
+            touched = Touched.by(new, [TRIP], "trip_date")
+            fellows, before = self.rides.read(touched=touched), self.labels.read(touched=touched)
             changed = label_standing(fellows, keep=["trip_date"]).join(
-                self.labels.read(days), ["tap_id", "riders_ahead", "standing_seconds"], "anti"
+                before, ["tap_id", "riders_ahead", "standing_seconds"], "anti"
             )
-        self.labels.upsert(changed, self.rides.version)
-        return self.labels.version
+        self.labels.upsert(changed, version)
+        return version
 
     def read(self) -> DataFrame:
         return self.labels.read().drop("trip_date")
@@ -98,12 +100,13 @@ class SupportTable:
 
     def add(self, records: DataFrame) -> None:
         """Take in ride records. Counts carry the version of the last rides that they include."""
-        self.rides.add(records)
+        version = self.rides.add(records)
         added = trips.segment_counts(self.rides.changed_after(self.counts.version))
-        before = self.counts.read().withColumnRenamed("sample_count", "before")
+        before = self.counts.read(touched=Touched.by(added, SEGMENT))
+        before = before.withColumnRenamed("sample_count", "before")
         total = F.col("sample_count") + F.zeroifnull("before")
         changed = added.join(before, list(SEGMENT), "left").withColumn("sample_count", total)
-        self.counts.upsert(changed, self.rides.version)
+        self.counts.upsert(changed, version)
 
     def read(self, min_sample_count: int = MIN_SAMPLE_COUNT) -> DataFrame:
         return trips.with_sufficiency(self.counts.read(), min_sample_count)
@@ -113,8 +116,9 @@ class HeadwayTable:
     """The arrival and headway of each trip at each stop.
 
     A late bus also changes the headway of the bus after it, which may have come any time later.
-    To find such neighbours without reading the whole history, a small side table keeps the first
-    and last arrival ever reported for each stop and service day.
+    To find such neighbours without reading the whole history, side tables keep the first and last
+    arrival ever reported at each stop per service month and per service day. The months of the
+    reported stops say which days to look at, and those say which arrivals.
     """
 
     HEADWAYS = """
@@ -128,15 +132,23 @@ class HeadwayTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.headways = KeyedTable(spark, f"{folder}/headways", self.HEADWAYS, CALL, "trip_date")
-        self.spans = KeyedTable(spark, f"{folder}/spans", self.SPANS, [*STOP, "trip_date"])
+        key = [*STOP, "trip_date"]
+        self.months = KeyedTable(spark, f"{folder}/months", self.SPANS, key)
+        self.days = KeyedTable(spark, f"{folder}/days", self.SPANS, key, "trip_date")
 
     def add(self, records: DataFrame) -> None:
         """Take in ride records. Only earliest boardings count, so no ride has to be remembered."""
         reported = materialize(trips.stop_arrivals(records, "trip_date"))
-        spans = materialize(self._spans_in_reach(reported))
-        self.spans.upsert(spans.where("is_reported"))
-
-        stored = self.headways.read(days_of(spans, "trip_date")).withColumn(
+        stops = Touched.by(reported, STOP)
+        by_month = reported.withColumn("trip_date", F.trunc("trip_date", "month"))
+        months = materialize(_spans_in_reach(by_month, self.months.read(touched=stops)))
+        firsts = days_of(months, "trip_date")
+        days = [m.replace(day=n + 1) for m in firsts for n in range(monthrange(m.year, m.month)[1])]
+        spans = materialize(_spans_in_reach(reported, self.days.read(days, touched=stops)))
+        self.months.upsert(months.where("is_reported"))
+        self.days.upsert(spans.where("is_reported"))
+
+        stored = self.headways.read(days_of(spans, "trip_date"), touched=stops).withColumn(
             "stored", F.struct("arrived_at", "headway_sec")
         )
         arrivals = (
@@ -156,42 +168,41 @@ class HeadwayTable:
     def read(self) -> DataFrame:
         return self.headways.read().drop("trip_date")
 
-    def _spans_in_reach(self, reported: DataFrame) -> DataFrame:
-        """The service days of each stop that hold a changed arrival or a neighbour of one.
 
-        All changes at a stop lie within the spans of its reported days. The first arrival of a day
-        is always a current one, so the nearest of them on either side encloses the neighbours. The
-        windows hold one row per service day.
-        """
-        arrived = F.col("arrived_at")
-        spans = (
-            reported.withColumns(
-                {"first_at": arrived, "last_at": arrived, "is_reported": F.lit(True)}
-            )
-            .unionByName(self.spans.read(), allowMissingColumns=True)
-            .groupBy(*STOP, "trip_date")
-            .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-                F.max("is_reported").alias("is_reported"),
-            )
+def _spans_in_reach(reported: DataFrame, known: DataFrame) -> DataFrame:
+    """The spans of each stop that hold a changed arrival or a neighbour of one.
+
+    All changes at a stop lie within its reported spans. The first arrival of a span is always a
+    current one, so the nearest of them on either side encloses the neighbours. The windows hold one
+    row per service day or month.
+    """
+    arrived = F.col("arrived_at")
+    spans = (
+        reported.withColumns({"first_at": arrived, "last_at": arrived, "is_reported": F.lit(True)})
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy(*STOP, "trip_date")
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.max("is_reported").alias("is_reported"),
         )
-        stop, first, last = Window.partitionBy(*STOP), F.col("first_at"), F.col("last_at")
-        since, until = F.col("changed_from"), F.col("changed_until")
-        return (
-            spans.withColumns(
-                {
-                    "changed_from": F.min(F.when(F.col("is_reported"), first)).over(stop),
-                    "changed_until": F.max(F.when(F.col("is_reported"), last)).over(stop),
-                }
-            )
-            .withColumns(
-                {
-                    "read_from": F.coalesce(F.max(F.when(first < since, first)).over(stop), since),
-                    "read_until": F.coalesce(
-                        F.min(F.when(first > until, first)).over(stop), F.max(last).over(stop)
-                    ),
-                }
-            )
-            .where((last >= F.col("read_from")) & (first <= F.col("read_until")))
+    )
+    stop, first, last = Window.partitionBy(*STOP), F.col("first_at"), F.col("last_at")
+    since, until = F.col("changed_from"), F.col("changed_until")
+    return (
+        spans.withColumns(
+            {
+                "changed_from": F.min(F.when(F.col("is_reported"), first)).over(stop),
+                "changed_until": F.max(F.when(F.col("is_reported"), last)).over(stop),
+            }
+        )
+        .withColumns(
+            {
+                "read_from": F.coalesce(F.max(F.when(first < since, first)).over(stop), since),
+                "read_until": F.coalesce(
+                    F.min(F.when(first > until, first)).over(stop), F.max(last).over(stop)
+                ),
+            }
         )
+        .where((last >= F.col("read_from")) & (first <= F.col("read_until")))
+    )

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from straphanger.operators.joins import join_lookup
 from straphanger.session import materialize, small_table
 from straphanger.sources.storage import Storage
 
@@ -22,12 +25,36 @@ ROWS_PER_FILE = 500_000
 # A day is written in eight parts, so that a busy one is shared between tasks at any size.
 SALT_BITS = 3
 
+# The memory that one field of a key takes in a broadcast, at most.
+BYTES_PER_KEY_FIELD = 64
+
 
 def days_of(rows: DataFrame, column: str) -> list[date]:
     """The distinct dates in a column: a list that the calendar bounds, not the row count."""
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+class Touched(NamedTuple):
+    """The keys that a batch has in some columns, an upper bound on their number, and its days."""
+
+    keys: DataFrame
+    most_keys: int
+    days: list[date] | None
+
+    @classmethod
+    def by(cls, batch: DataFrame, columns: Sequence[str], day: str | None = None) -> Touched:
+        keys = batch.select(*columns, *filter(None, [day])).distinct()
+        if day is None:
+            return cls(keys, keys.count(), None)
+        counts = dict(keys.groupBy(day).count().collect())
+        return cls(keys.select(*columns), sum(counts.values()), list(counts))
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys. For a small batch they are found without a shuffle."""
+        size = self.most_keys * len(self.keys.columns) * BYTES_PER_KEY_FIELD
+        return join_lookup(rows, self.keys, self.keys.columns, "semi", lookup_bytes=size)
+
+
 class KeyedTable:
     """Each write adds a folder ``version=N`` of changed rows; the newest row of a key counts.
 
@@ -65,17 +92,27 @@ class KeyedTable:
             merged = self._current(self._written(version - span, version))
             self._write(merged, f"{self._merged_path}/version={version}")
 
-    def read(self, days: Sequence[date] | None = None, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those current at version ``as_of``; of all or of some days."""
-        rows = self._written(0, self.version if as_of is None else as_of)
+    def read(
+        self,
+        days: Sequence[date] | None = None,
+        as_of: int | None = None,
+        touched: Touched | None = None,
+    ) -> DataFrame:
+        """The current rows, or those current at version ``as_of``; of all or of some days.
+
+        ``touched`` narrows them down to the keys and days of a batch before anything is shuffled.
+        Its columns must never change for a key of this table.
+        """
+        rows = self._written(0, as_of)
+        days = touched.days if touched and days is None else days
         if days is not None:
             months = sorted({day.replace(day=1) for day in days})
             rows = rows.where(F.col("month").isin(months) & F.col(self.day).isin(list(days)))
-        return self._current(rows)
+        return self._current(touched.among(rows) if touched else rows)
 
     def changed_after(self, version: int) -> DataFrame:
         """The current rows that were written after ``version``."""
-        return self._current(self._written(version, self.version))
+        return self._current(self._written(version))
 
     def _current(self, written: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
@@ -85,8 +122,9 @@ class KeyedTable:
             .select(*self.columns)
         )
 
-    def _written(self, after: int, until: int) -> DataFrame:
+    def _written(self, after: int, until: int | None = None) -> DataFrame:
         """The rows of a range of versions, from merged folders wherever they fit into it."""
+        until = math.inf if until is None else until
         single = {version for version in self._versions(self.path) if after < version <= until}
         merged = set()
         for version in sorted(self._versions(self._merged_path), reverse=True):
@@ -104,8 +142,7 @@ class KeyedTable:
         return reader.parquet(*(f"{folder}/version={version}" for version in sorted(versions)))
 
     def _versions(self, folder: str) -> list[int]:
-        names = self._storage.names(folder)
-        return [int(name.partition("=")[2]) for name in names if name.startswith("version=")]
+        return self._storage.numbers(folder, "version=")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows = rows.select(*self.columns)
@@ -129,18 +166,23 @@ class KeyedTable:
 class Ledger(KeyedTable):
     """A keyed table whose rows never change, which any Parquet reader can read as it is."""
 
-    def add(self, rows: DataFrame) -> None:
-        """Store each of ``rows`` that is not stored yet. Rows with one key must be copies.
+    def add(self, rows: DataFrame) -> int:
+        """Store the ``unseen`` rows and return the new version. Rows with one key are copies."""
+        version = self.version + 1
+        self.upsert(self.unseen(rows.select(*self.columns).distinct()), version)
+        return version
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored yet.
 
         Only the days that ``rows`` touch are searched, so copies are recognised however late they
         come without holding every key ever seen in memory.
         """
-        rows = rows.select(*self.columns).distinct()
-        if self.version:
-            rows = materialize(rows)
-            stored = self.read(days_of(rows, self.day) if self.day else None)
-            rows = rows.join(stored.select(*self.key), self.key, "anti")
-        self.upsert(rows)
+        if not self._storage.exists(self.path):
+            return rows
+        rows = materialize(rows)
+        known = self.read(touched=Touched.by(rows, self.key, self.day))
+        return rows.join(known.select(*self.key), self.key, "anti")
 
     def _current(self, written: DataFrame) -> DataFrame:
         return written.select(*self.columns)

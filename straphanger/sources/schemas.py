@@ -55,6 +55,8 @@ INPUT_TABLES = {
     "served_codes": CATEGORY_CODES,
 }
 
+REJECTED_TAPS = f"{CARD_TAPS}, reason string, board_date date"
+
 BUS_RIDES = """
     tap_id bigint, trip_round_id string, route_id string, board_stop_id string,
     alight_stop_id string, board_datetime timestamp_ntz, alight_datetime timestamp_ntz,

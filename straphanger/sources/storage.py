@@ -16,6 +16,7 @@ class Storage:
 
     def __init__(self, spark: SparkSession):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         self._conf = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str):
@@ -35,7 +36,23 @@ class Storage:
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+        # The listing crosses from the JVM as one string, not entry by entry.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def numbers(self, folder: str, prefix: str) -> list[int]:
+        """The numbers in the names of the form ``<prefix><number>`` in a folder."""
+        return [int(name[len(prefix) :]) for name in self.names(folder) if name.startswith(prefix)]
+
+    def state(self, path: str) -> set[tuple[str, int, int]]:
+        """The name, size and time of every file under ``path``, to tell when any has changed."""
+        system, location = self._locate(path)
+        files, found = system.listFiles(location, True), set()
+        while files.hasNext():
+            file = files.next()
+            found.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return found
 
     def sizes(self, pattern: str) -> dict[str, int]:
         """The bytes of each file or folder that matches a glob pattern, by path."""

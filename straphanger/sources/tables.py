@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from straphanger.session import scratch_folder
 from straphanger.sources.schemas import INPUT_TABLES
 from straphanger.sources.storage import Storage
 
@@ -58,6 +59,14 @@ def write_table(rows: DataFrame, path: str, divided_by: Iterable[str] = ()) -> D
     return _read_back(rows, path)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder.
+
+    Unlike a checkpoint, it can be read by column, and joins see its real size.
+    """
+    return write_table(rows, scratch_folder(rows.sparkSession, "table"))
+
+
 def replace_days(rows: DataFrame, path: str, day: str) -> None:
     """Write one folder per value of ``day``, replacing those days and leaving all others alone.
 

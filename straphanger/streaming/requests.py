@@ -1,14 +1,17 @@
 """Answering riders' scans as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from straphanger.models.boosted import TwoStageModel
+from straphanger.operators.requests import once_per_request
 from straphanger.plans import serving
 from straphanger.settings import RiskThresholds
 from straphanger.sources import schemas
 from straphanger.sources.keyed_table import Ledger
-from straphanger.sources.tables import read_table
+from straphanger.sources.storage import Storage
+from straphanger.sources.tables import read_table, table_path
 from straphanger.streaming.files import Pace
 
 
@@ -29,14 +32,19 @@ def answer_scans(
     """Append one answer per request to the ``answer_ledger``, however often the request is sent.
 
     The saved models are loaded and the roster is summarized once, at the start. Weather reports are
-    read anew for every batch.
+    indexed anew whenever their files have changed. Retries are dropped before they are scored.
     """
     models = TwoStageModel.load(spark, model_folder)
-    context = serving.request_context(spark, data_dir).materialized()
+    storage, reports = Storage(spark), table_path(data_dir, "weather_reports")
+    indexed, context = storage.state(reports), serving.request_context(spark, data_dir)
     answers = answer_ledger(spark, output)
 
     def handle(requests: DataFrame) -> None:
-        current = context.with_reports(read_table(spark, data_dir, "weather_reports"))
-        answers.add(serving.answer(requests, current, models, thresholds))
+        nonlocal indexed, context
+        if (current := storage.state(reports)) != indexed:
+            context = context.with_reports(read_table(spark, data_dir, "weather_reports"))
+            indexed = current
+        requests = once_per_request(requests).withColumn("request_date", F.to_date("requested_at"))
+        answers.upsert(serving.answer(answers.unseen(requests), context, models, thresholds))
 
     return pace.each_batch(pace.watch(spark, request_folder, schemas.SCAN_REQUESTS), output, handle)

@@ -2,7 +2,7 @@
 
 Records come up to weeks late and may be sent again at any time, so no watermark could ever release
 state. These streams therefore keep none: what they must remember lies in their output tables, of
-which a batch reads only the days that it touches.
+which a batch shuffles only the rows that it can affect.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ def ride_ledger(spark: SparkSession, output: str) -> Ledger:
 
 
 def reject_ledger(spark: SparkSession, output: str) -> Ledger:
-    schema = f"{schemas.CARD_TAPS}, reason string, board_date date"
-    return Ledger(spark, f"{output}/rejected", schema, ["tap_id"], "board_date")
+    return Ledger(spark, f"{output}/rejected", schemas.REJECTED_TAPS, ["tap_id"], "board_date")
 
 
 def collect_rides(

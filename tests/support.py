@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from contextlib import contextmanager
 
 import duckdb
@@ -87,6 +88,21 @@ def assert_matches_sql(frame, sql, data_dir):
     assert_same_rows(records(frame), expected.to_pylist())
 
 
+def shuffled_rows(spark, action):
+    """The rows that all stages of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counting shuffled rows")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def file_states(folder):
     """Every file under a folder with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -10,7 +10,7 @@ from straphanger.sources import keyed_table
 from straphanger.sources.keyed_table import KeyedTable, Ledger
 from straphanger.sources.storage import Storage
 from tests.builders import DEPARTURE, crowded_taps, records_of, tap
-from tests.support import assert_same_rows, by_key, records
+from tests.support import assert_same_rows, by_key, records, session_settings, shuffled_rows
 
 SCHEMA = "key int, day date, value string"
 MAY, JUNE = date(2024, 5, 31), date(2024, 6, 1)
@@ -85,6 +85,23 @@ def test_an_update_stopped_before_its_last_write_can_be_repeated(
     assert_same_rows(records(table.read()), records(all_at_once(records_of(spark, taps))))
 
 
+@pytest.mark.parametrize("kind", [LabelTable, SupportTable, HeadwayTable])
+def test_a_small_batch_does_not_shuffle_the_stored_history(spark, tmp_path, kind):
+    def cost(history):
+        taps = [
+            tap(n, 0, 9, DEPARTURE - timedelta(days=n % 40), vehicle_id=f"V{n}")
+            | {"board_stop_id": f"S{n // 80}", "alight_stop_id": f"S{n}"}
+            for n in range(history)
+        ]
+        table = kind(spark, str(tmp_path / str(history)))
+        table.add(records_of(spark, taps))
+        batch = records_of(spark, [taps[0], taps[0] | {"tap_id": -1}])
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            return shuffled_rows(spark, lambda: table.add(batch))
+
+    assert 0 < cost(8000) <= 1.2 * cost(80)
+
+
 def test_late_rides_rewrite_only_labels_that_change_and_only_once(spark, tmp_path):
     other_trip = [tap(n, 0, 50, vehicle_id="V2") for n in (7, 8, 9)]
     table = LabelTable(spark, str(tmp_path))
