@@ -12,7 +12,7 @@ from straphanger.plans import datasets, intake, run_archive
 from straphanger.sources.storage import Storage
 from straphanger.sources.tables import SchemaError, read_table, read_tables, write_table
 from tests.builders import DEPARTURE, frame, lookup_tables, ride, run_file, tap, write_tables
-from tests.support import by_key, records
+from tests.support import by_key, file_states, records
 
 
 @pytest.fixture
@@ -38,6 +38,21 @@ def test_rebuilding_a_roster_replaces_the_given_days_only(spark, tmp_path, store
     assert [(r["tap_id"], r["reason"]) for r in records(stored("rejected"))] == [(9, "unused_type")]
 
 
+@pytest.mark.parametrize("job", [intake.build_roster, intake.store_bus_rides])
+def test_a_delivery_with_late_taps_cannot_wipe_out_a_stored_day(spark, tmp_path, job):
+    def build(taps, days=None):
+        data_dir = write_tables(tmp_path, {**lookup_tables(), "card_taps": taps})
+        return set(by_key(job(spark, data_dir, str(tmp_path / "out"), days), "tap_id"))
+
+    next_day = DEPARTURE + timedelta(days=1)
+    build([tap(1, 0, 5), tap(2, 1, 5)])
+    before, second_delivery = file_states(tmp_path / "out"), [tap(3, 2, 5), tap(4, 0, 5, next_day)]
+    with pytest.raises(intake.IncompleteDays, match="1 days from 2024-03-10"):
+        build(second_delivery)
+    assert file_states(tmp_path / "out") == before
+    assert build(second_delivery, (next_day.date(), next_day.date())) == {1, 2, 4}
+
+
 def test_rule_breakers_are_quarantined_and_counted(spark, odd_tables, tmp_path, stored):
     roster = frame(spark, "roster", [ride(1), ride(2, hour=24, weather=" "), ride(3, hour=9)])
     lookups = read_tables(spark, odd_tables, "holidays", "user_types")
