@@ -141,8 +141,8 @@ class RandomSplit:
                 unfilled[y] = quota
             unfilled, width = {y: quota for y, quota in unfilled.items() if quota}, 2**shift
             if not unfilled:
-                break
-        return lowest
+                return lowest
+        raise ValueError("an exact random split needs a row_id that is unique and never null")
 
 
 Split = TemporalSplit | RandomSplit | NoHoldout

@@ -6,12 +6,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 # By default Spark ignores a file whose modification time is a week behind the newest one.
 _ANY_AGE = "36500d"
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,10 +28,18 @@ class Pace:
 
     def watch(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
         """The rows of the Parquet files that appear under ``path``."""
-        reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+        return self._reader(spark).schema(schema).parquet(path)
+
+    def watch_names(self, spark: SparkSession, path: str) -> DataFrame:
+        """The ``path`` and ``length`` of the files that appear under ``path``, unread."""
+        files = self._reader(spark).format("binaryFile").schema(_FILE_LISTING).load(path)
+        return files.select("path", "length")
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        reader = spark.readStream.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(path, recursiveFileLookup=True)
+        return reader
 
     def writer(self, stream: DataFrame, output: str) -> DataStreamWriter:
         """A writer that keeps its progress beside its output, so that a restart resumes."""

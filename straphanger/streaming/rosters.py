@@ -1,9 +1,11 @@
 """Merging daily roster files as they are delivered."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from straphanger.plans.merge import merge_batch
 from straphanger.sources import daily_rosters
+from straphanger.sources.storage import Storage
 from straphanger.streaming.files import Pace
 
 
@@ -12,9 +14,14 @@ def merge_rosters(
 ) -> StreamingQuery:
     """Append each daily file once to the merged table ``output``.
 
-    The stream holds no state. Unlike the batch merge it does not inspect files first, so a column
-    that a file lacks arrives as null.
+    The stream only notices new files. They are checked, keyed and written as in the batch merge,
+    each batch into a folder of its number, so a batch that is repeated after a stop adds nothing.
     """
-    files = f"{daily_folder}/{daily_rosters.FILE_PATTERN}"
-    delivered = pace.watch(spark, files, daily_rosters.needed_schema())
-    return pace.writer(daily_rosters.to_merged(delivered), output).format("parquet").start(output)
+
+    def merge(arrived: DataFrame, number: int) -> None:
+        files = sorted(daily_rosters.daily_file(*row) for row in arrived.collect())
+        if files and not Storage(spark).exists(f"{output}/batch={number}"):
+            merge_batch(spark, files, f"{output}/batch={number}")
+
+    arrivals = pace.watch_names(spark, f"{daily_folder}/{daily_rosters.FILE_PATTERN}")
+    return pace.writer(arrivals, output).foreachBatch(merge).start()
