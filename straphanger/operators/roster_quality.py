@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from straphanger.functions.clock import weekday_name
+from straphanger.functions.rows import stacked
 from straphanger.functions.text import is_blank
 from straphanger.operators.conditions import with_holiday
 from straphanger.operators.joins import join_lookup
@@ -91,3 +93,40 @@ def impute_headway(rows: DataFrame) -> DataFrame:
             "headway_missing": F.col("headway_sec").isNull(),
         }
     )
+
+
+def delivery_audit(roster: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Per calendar day its file's rows, those that are misfiled or sent twice, and its boardings.
+
+    All days of the expected period appear, and any other that is a file or boarding date. Equal
+    rows are tallied before the window, which so holds one row per file that has a copy.
+    """
+    described = [name for name in roster.columns if name not in DELIVERY_COLUMNS]
+    copies = roster.groupBy("file_date", *described).agg(
+        F.count("*").alias("copies"), F.min("row_id").alias("first_id")
+    )
+    has_original = F.col("first_id") == F.min("first_id").over(Window.partitionBy(*described))
+    n, filed, boarded = F.col("copies"), F.col("file_date"), F.to_date("board_datetime")
+    roles = stacked({"file": filed, "boarding": boarded}, "role", "calendar_date")
+    dated = copies.withColumn("repeats", n - has_original.cast("int")).select(
+        n, "repeats", F.datediff(boarded, filed).alias("gap"), roles
+    )
+    days = roster.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
+    expected = days.select(F.date_add(F.lit(first_day), days.id.cast("int")).alias("calendar_date"))
+
+    def total(condition: Column, value: Column = n) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, value)))
+
+    in_file = F.col("role") == "file"
+    return (
+        dated.unionByName(expected, allowMissingColumns=True)
+        .groupBy("calendar_date")
+        .agg(
+            (total(in_file) > 0).alias("has_file"),
+            total(in_file).alias("file_rows"),
+            total(in_file & (F.col("gap") < 0)).alias("boarded_earlier"),
+            total(in_file & (F.col("gap") > 0)).alias("boarded_later"),
+            total(in_file, F.col("repeats")).alias("repeated_rows"),
+            total(~in_file).alias("boardings"),
+        )
+    )

@@ -1,8 +1,11 @@
 """Queries on the delivered roster: quality, standing figures, splits, codes and test cases."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from straphanger.operators import categories, golden, quantiles, roster_quality, roster_summary
+from straphanger.operators.baseline import GRAINS, lookup_quality
 from straphanger.operators.splits import RandomSplit, TemporalSplit, in_model_b, training_rows
 from straphanger.plans import datasets
 from straphanger.session import scratch_folder, small_table
@@ -349,3 +352,70 @@ def golden_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     drawn = golden.draw(complete, golden.pool_conditions(complete))
     return drawn.select("sample_id", "sample_type", "row_id")
+
+
+def roster_delivery_audit(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2024, 1, 1),
+    last_day: date = date(2024, 12, 31),
+) -> DataFrame:
+    """Whether the supplier's year is complete: missing files, misfiled rows and repeats, by day."""
+    return roster_quality.delivery_audit(read_table(spark, data_dir, "roster"), first_day, last_day)
+
+
+ROSTER_DELIVERY_AUDIT_SQL = """
+WITH marked AS (
+    SELECT file_date, board_datetime::DATE AS boarded,
+        row_id NOT IN (
+            SELECT first_id FROM (
+                SELECT * EXCLUDE (row_id, file_date), min(row_id) AS first_id
+                FROM roster GROUP BY ALL)
+        ) AS is_repeat
+    FROM roster),
+days AS (
+    SELECT DATE '2024-01-01' + range::INT AS calendar_date FROM range(366)
+    UNION SELECT file_date FROM marked UNION SELECT boarded FROM marked)
+SELECT calendar_date, count(file_date) > 0 AS has_file, count(file_date) AS file_rows,
+    count(*) FILTER (boarded < file_date) AS boarded_earlier,
+    count(*) FILTER (boarded > file_date) AS boarded_later,
+    count(*) FILTER (is_repeat) AS repeated_rows,
+    (SELECT count(*) FROM marked m WHERE m.boarded = calendar_date) AS boardings
+FROM days LEFT JOIN marked ON file_date = calendar_date GROUP BY calendar_date
+"""
+
+
+def lookup_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What plain averages by route, stop and hour achieve on the validation month."""
+    return lookup_quality(_rows(spark, data_dir))
+
+
+def _past_means_sql(label: str) -> str:
+    """A list of the label's train means at each grain, null where there are too few values."""
+    value = f"(CASE WHEN split_name = 'train' THEN {label} END)"
+    windows = [f"OVER (PARTITION BY {', '.join(keys)})" for keys in GRAINS.values() if keys]
+    means = [f"if(count{value} {over} >= 10, avg{value} {over}, NULL)" for over in windows]
+    return f"[avg{value} OVER (), {', '.join(means)}]"
+
+
+LOOKUP_BASELINE_SQL = f"""{_WITH_ROWS},
+means AS (
+    SELECT split_name, y, seconds_label, {_past_means_sql("y")} AS rates,
+        {_past_means_sql("seconds_label")} AS waits
+    FROM used),
+grains AS (SELECT unnest({list(GRAINS)}) AS grain, unnest([1, 2, 3, 4]) AS level),
+scored AS (
+    SELECT grain, y, rates[level] IS NULL AND rates[1] IS NOT NULL AS falls_back,
+        list_any_value(list_reverse(rates[:level])) AS proba,
+        list_any_value(list_reverse(waits[:level])) - seconds_label AS error
+    FROM grains LEFT JOIN means ON split_name = 'valid'),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY grain ORDER BY proba)
+        + (count(*) OVER (PARTITION BY grain, proba) - 1) / 2 + 0 * proba AS place
+    FROM scored)
+SELECT grain, count(y) AS valid_rows, count(*) FILTER (falls_back) AS fallback_rows,
+    (sum(y * place) - sum(y) * (sum(y) + 1) / 2) / nullif(sum(y) * sum(1 - y), 0) AS auc,
+    avg(((proba >= 0.5) = (y = 1))::INT) AS accuracy, avg(abs(error)) AS mae,
+    sqrt(avg(error * error)) AS rmse
+FROM ranked GROUP BY grain
+"""
