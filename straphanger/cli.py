@@ -7,7 +7,7 @@ import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from straphanger.operators import run_records, splits, taps
 from straphanger.plans import (
     datasets,
     golden_samples,
+    handover,
     intake,
     merge,
     release,
@@ -23,8 +24,9 @@ from straphanger.plans import (
     serving,
     training,
 )
-from straphanger.plans.experiments import Study
+from straphanger.plans.experiments import Study, tree_sizes
 from straphanger.plans.incremental import LabelTable
+from straphanger.plans.refresh import StoredRoster
 from straphanger.session import build_session
 from straphanger.sources.run_folders import read_run_folders
 from straphanger.sources.tables import read_merged, read_table, read_tables, write_table
@@ -35,11 +37,12 @@ from straphanger.streaming.files import Pace
 
 LOCATIONS = {
     "data": "folder with the input tables as <name>.parquet",
-    "daily": "folder with the daily files roster_yyyyMMdd.parquet",
+    "daily": "folder with the daily files roster_yyyyMMdd.parquet, or a built roster",
     "merged": "merged or built roster",
     "roster": "roster as delivered",
     "runs": "folder with one subfolder per training run",
     "models": "folder of the run whose models to use",
+    "codes": "folder with the exported code tables",
     "samples": "folder with golden samples",
     "inbox": "folder into which Parquet files are delivered",
     "output": "where to write",
@@ -59,6 +62,9 @@ STUDIES: dict[str, Callable[[Study, Namespace], DataFrame]] = {
     "splits": lambda study, args: study.split_strategies(),
     "volumes": lambda study, args: study.training_volumes(),
     "leaf-penalties": lambda study, args: study.leaf_penalties(args.penalties),
+    "tune-and-deploy": lambda study, args: study.tune_and_deploy(
+        tree_sizes(study.settings, args.tree_sizes), args.deploy_rounds
+    ),
 }
 
 _PER_MODEL = {"learning_rate": float, "leaves": int, "min_leaf_rows": int}
@@ -94,8 +100,11 @@ def build_parser() -> ArgumentParser:
         options.set_defaults(job=job)
         return options
 
-    command(_select_rides, "data", "output")
-    command(_build_roster, "data", "output")
+    for job in (_select_rides, _build_roster):
+        command(job, "data", "output").add_argument(
+            "--days", type=date.fromisoformat, nargs=2, help="first and last day to write"
+        )
+    command(_refresh_roster, "data", "output")
     command(_update_labels, "data", "output")
     command(_check_roster, "roster", "data", "output")
     _merge_options(command(_merge, "daily", "output"))
@@ -111,21 +120,25 @@ def build_parser() -> ArgumentParser:
         "--tree-counts", type=int, nargs="+", default=[300, 1000, 3000, 5000], help="to compare"
     )
     options.add_argument("--penalties", type=float, nargs="+", default=[0, 1], help="to compare")
+    options.add_argument("--tree-sizes", type=int, nargs="+", default=[31, 63, 127], help="leaves")
+    final = settings.DEPLOYMENT.model_a
+    options.add_argument("--deploy-rounds", type=int, default=final.rounds, help="of the refit")
     _model_options(options, settings.VALIDATION)
     _validation_options(options, kinds=["temporal"])
 
     command(_export_codes, "models", "output")
-    command(_golden, "merged", "models", "output")
-    command(_verify_golden, "models", "samples")
-
-    options = command(_release, "daily", "output")
-    options.add_argument("--until", choices=release.STAGES, default="golden", help="last stage")
-    options.add_argument("--day-step", type=int, default=1, help="merge every Nth file")
-    final = settings.DEPLOYMENT.model_a
-    options.add_argument("--deploy-rounds", type=int, default=final.rounds, help="of the refit")
-    options.add_argument("--deploy-leaves", type=int, default=final.leaves, help="of the refit")
-    _model_options(options, settings.VALIDATION)
-    _validation_options(options)
+    command(_golden, "merged", "models", "codes", "output")
+    command(_verify_golden, "models", "codes", "samples")
+    command(_score_like_backend, "merged", "models", "codes", "output")
+
+    for job, source in ((_release, "daily"), (_release_card_records, "data")):
+        options = command(job, source, "output")
+        options.add_argument("--until", choices=release.STAGES, default="golden", help="last stage")
+        options.add_argument("--day-step", type=int, default=1, help="merge every Nth file")
+        options.add_argument("--deploy-rounds", type=int, default=final.rounds, help="of the refit")
+        options.add_argument("--deploy-leaves", type=int, default=final.leaves, help="of the refit")
+        _model_options(options, settings.VALIDATION)
+        _validation_options(options)
 
     _threshold_options(command(_score, "merged", "models", "output"))
     _threshold_options(command(_answer, "data", "models", "output"))
@@ -152,6 +165,9 @@ def build_parser() -> ArgumentParser:
 def _merge_options(options: ArgumentParser) -> None:
     options.add_argument("--dataset-label", default="roster", help="part of the table's name")
     options.add_argument("--day-step", type=int, default=1, help="merge every Nth file")
+    options.add_argument(
+        "--batch-files", type=int, default=merge.BATCH_FILES, help="files per progress line"
+    )
 
 
 def _model_options(options: ArgumentParser, defaults: settings.TrainingSettings) -> None:
@@ -216,6 +232,16 @@ def _training_settings(args: Namespace) -> settings.TrainingSettings:
     )
 
 
+def _release_settings(args: Namespace) -> release.ReleaseSettings:
+    validation = _training_settings(args)
+    deployment = replace(validation, run_label=settings.DEPLOYMENT.run_label).for_both(
+        rounds=args.deploy_rounds, leaves=args.deploy_leaves, patience=None
+    )
+    return release.ReleaseSettings(
+        args.dataset_label, args.day_step, _split(args), validation, deployment, args.seed
+    )
+
+
 def _split(args: Namespace) -> splits.Split:
     if args.split == "random":
         return splits.RandomSplit(args.seed)
@@ -232,12 +258,19 @@ def _pace(args: Namespace) -> Pace:
 
 def _select_rides(spark: SparkSession, args: Namespace):
     """Keep the card records of usable bus rides and set the others aside."""
-    return {"rides": intake.store_bus_rides(spark, args.data, args.output).count()}
+    return {"rides": intake.store_bus_rides(spark, args.data, args.output, args.days).count()}
 
 
 def _build_roster(spark: SparkSession, args: Namespace):
     """Turn card records into a labelled roster, divided by day."""
-    return {"rides": intake.build_roster(spark, args.data, args.output).count()}
+    return {"rides": intake.build_roster(spark, args.data, args.output, args.days).count()}
+
+
+def _refresh_roster(spark: SparkSession, args: Namespace):
+    """Bring one delivery of card records into a stored roster, correcting earlier rides."""
+    roster = StoredRoster(spark, args.output)
+    new_rides = roster.add(read_table(spark, args.data, "card_taps"), args.data)
+    return {"new_rides": new_rides, "roster": roster.path}
 
 
 def _update_labels(spark: SparkSession, args: Namespace):
@@ -255,7 +288,14 @@ def _check_roster(spark: SparkSession, args: Namespace):
 
 def _merge(spark: SparkSession, args: Namespace):
     """Merge daily roster files into one training table, unless it is there already."""
-    done = merge.merge_rosters(spark, args.daily, args.output, args.dataset_label, args.day_step)
+    done = merge.merge_rosters(
+        spark,
+        args.daily,
+        args.output,
+        args.dataset_label,
+        args.day_step,
+        batch_files=args.batch_files,
+    )
     sizes = {"files": len(done.files), "rows": done.rows, "misfits": done.misfits}
     return {"table": done.path, "reused": done.reused, **sizes}
 
@@ -280,29 +320,35 @@ def _study(spark: SparkSession, args: Namespace):
 
 def _export_codes(spark: SparkSession, args: Namespace):
     """Write the category codes of a run's models as JSON for the serving backend."""
-    release.export_codes(spark, args.models, args.output)
+    handover.export_codes(spark, args.models, args.output)
 
 
 def _golden(spark: SparkSession, args: Namespace):
     """Make golden samples for a run's models."""
-    return golden_samples.build_samples(spark, args.merged, args.models, args.output)
+    return golden_samples.build_samples(spark, args.merged, args.models, args.codes, args.output)
 
 
 def _verify_golden(spark: SparkSession, args: Namespace):
     """Fail unless a run's saved models reproduce its golden samples."""
-    return golden_samples.verify_samples(spark, args.models, args.samples)
+    return golden_samples.verify_samples(spark, args.models, args.codes, args.samples)
+
+
+def _score_like_backend(spark: SparkSession, args: Namespace):
+    """Score rides from exported codes and saved trees; fail unless the models give the same."""
+    rides = read_merged(spark, args.merged)
+    scored = handover.score_from_export(rides, args.models, args.codes, args.output)
+    return scored.groupBy("is_skipped").count()
 
 
 def _release(spark: SparkSession, args: Namespace):
     """Merge, validate, refit, export codes and make golden samples; resumes after a stop."""
-    validation = _training_settings(args)
-    deployment = replace(validation, run_label=settings.DEPLOYMENT.run_label).for_both(
-        rounds=args.deploy_rounds, leaves=args.deploy_leaves, patience=None
-    )
-    chosen = release.ReleaseSettings(
-        args.dataset_label, args.day_step, _split(args), validation, deployment, args.seed
-    )
-    return release.release(spark, args.daily, args.output, chosen, args.until)
+    return release.release(spark, args.daily, args.output, _release_settings(args), args.until)
+
+
+def _release_card_records(spark: SparkSession, args: Namespace):
+    """Build a roster from card records and make a release from it; resumes after a stop."""
+    chosen = _release_settings(args)
+    return release.release_from_card_records(spark, args.data, args.output, chosen, args.until)
 
 
 def _score(spark: SparkSession, args: Namespace):

@@ -7,8 +7,11 @@ residual, so a learning rate is twice its step size. Both give the first tree fu
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from dataclasses import asdict, dataclass, replace
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar, NamedTuple, Self
 
@@ -18,21 +21,23 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straphanger.models.encoding import VECTOR, FeatureEncoder
+from straphanger.models.encoding import ENCODED, VECTOR, FeatureEncoder
 from straphanger.models.examples import Cells, Examples
 from straphanger.operators import metrics
-from straphanger.session import concurrently, shared_folder, small_table
+from straphanger.session import concurrently, shared_folder
 from straphanger.settings import MODEL_A, MODEL_B, TreeSettings
-from straphanger.sources import schemas
 from straphanger.sources.storage import Storage
 
-# Enough for every bin of the numeric inputs to be a possible split.
+# The fewest split points that the learner may pick among the values of a numeric feature.
 NUMERIC_BINS = 256
 
 # Boosting writes its running predictions to the shared folder after this many rounds.
-CHECKPOINT_ROUNDS = 5
+CHECKPOINT_ROUNDS = 10
 
-_SAVED_PARTS = ("encoder.json", "trees/metadata", "trees/data", "trees/treesMetadata")
+# Room for the histograms of a whole tree level, so that a level takes one pass over the cells.
+HISTOGRAM_MB = 1024
+
+_SAVED_PARTS = ("encoder.json", "code_table", "trees/metadata", "trees/data", "trees/treesMetadata")
 
 
 class FeatureUse(NamedTuple):
@@ -70,15 +75,15 @@ class BoostedModel(ABC):
 
     @staticmethod
     @abstractmethod
-    def _loss_per_gain(tree: Column, weight: Column) -> Column:
-        """The loss that a unit of explained variance in a tree's own target takes away."""
+    def _loss_without_splits(train: Cells) -> float:
+        """The mean loss per ride of a first tree that is only its root."""
 
     @classmethod
     def grow(cls, examples: Examples, settings: TreeSettings) -> Self:
         """Fit exactly ``settings.rounds`` trees. Without train rows the model is a constant."""
         spark, encoder, train = examples.spark, examples.encoder, examples.train
         shared_folder(spark)
-        table = train.table if train.rides else _one_blank_cell(spark, len(encoder.inputs))
+        table = examples.fit_on if train.rides else _one_blank_cell(spark, len(encoder.features))
         share = float(settings.feature_share)
         estimator = cls._estimator(
             weightCol="weight",
@@ -90,7 +95,8 @@ class BoostedModel(ABC):
             ),
             featureSubsetStrategy="all" if share == 1 else str(share),
             subsamplingRate=settings.row_share,
-            maxBins=max([NUMERIC_BINS, *map(encoder.slot_count, encoder.slots)]),
+            maxBins=max([NUMERIC_BINS, *(size + 1 for size in encoder.sizes.values())]),
+            maxMemoryInMB=HISTOGRAM_MB,
             checkpointInterval=CHECKPOINT_ROUNDS,
             seed=settings.seed,
         )
@@ -101,24 +107,31 @@ class BoostedModel(ABC):
         return self.trees.getNumTrees
 
     def first_rounds(self, count: int) -> Self:
-        """The model as it was after ``count`` rounds."""
-        return self if count >= self.rounds else replace(self, trees=self.some_trees(0, count))
-
-    def some_trees(self, start: int, stop: int) -> GBTClassificationModel | GBTRegressionModel:
-        """A Spark ML model of the trees from ``start`` up to but excluding ``stop``.
+        """The model as it was after ``count`` rounds.
 
         PySpark has no call for this, but the JVM class can be constructed from trees and weights.
         """
+        if count >= self.rounds:
+            return self
         jvm, whole = SparkSession.active()._jvm, self.trees._java_obj
         part = getattr(jvm, whole.getClass().getName())(
-            whole.uid(), whole.trees()[start:stop], whole.treeWeights()[start:stop]
+            whole.uid(), whole.trees()[:count], whole.treeWeights()[:count]
         )
-        return self.trees._copyValues(self._fitted(part))
+        return replace(self, trees=self.trees._copyValues(self._fitted(part)))
 
     def predict(self, rows: DataFrame, column: str | None = None) -> DataFrame:
         """Add the model's output, which is never null, to rows with its raw features."""
-        scored = self.trees.transform(self.encoder.assemble(self.encoder.encode(rows)))
-        return scored.select(*rows.columns, self._prediction().alias(column or self.output))
+        return self.predict_encoded(self.encoder.encode(rows), F.col(ENCODED), column).drop(ENCODED)
+
+    def predict_encoded(
+        self, rows: DataFrame, encoded: Column, column: str | None = None
+    ) -> DataFrame:
+        """Add what the trees give for a list of encoded features; null for a null list."""
+        blank = F.lit([0.0] * len(self.encoder.features))
+        vector = self.encoder.vector(F.coalesce(encoded, blank))
+        scored = self.trees.transform(rows.select("*", vector))
+        output = F.when(encoded.isNotNull(), self._prediction())
+        return scored.select(*rows.columns, output.alias(column or self.output))
 
     def losses(self, cells: Cells) -> list[float]:
         """The mean loss per ride after each round, from one pass; none without rides."""
@@ -134,10 +147,9 @@ class BoostedModel(ABC):
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the trees and the encoder to a new folder, named after the model, in ``folder``."""
-        storage = Storage(spark)
-        with storage.publishing(f"{folder}/{self.name}") as draft:
-            self.trees.save(f"{draft}/trees")
-            storage.write_json(f"{draft}/encoder.json", asdict(self.encoder))
+        with Storage(spark).publishing(f"{folder}/{self.name}") as draft:
+            parts = partial(self.trees.save, f"{draft}/trees"), partial(self.encoder.save, draft)
+            concurrently(spark, parts)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -150,25 +162,36 @@ class BoostedModel(ABC):
         storage.require(path, f"the saved {cls.name}")
         for part in _SAVED_PARTS:
             storage.require(f"{path}/{part}", f"a part of the saved {cls.name}")
-        return FeatureEncoder(**storage.read_json(f"{path}/encoder.json"))
+        return FeatureEncoder.load(spark, path)
 
-    def importance(self, spark: SparkSession, folder: str) -> dict[str, FeatureUse]:
+    def importance(
+        self, folder: str, train: Cells, losses: Sequence[float]
+    ) -> dict[str, FeatureUse]:
         """The use of every feature, by descending gain and then by name.
 
-        This reads the table of tree nodes that ``save`` wrote to ``folder``.
+        The loss that a round takes away, going by the train ``losses``, is divided among the splits
+        of its tree by the variance that each explains. This reads the table of tree nodes that
+        ``save`` wrote to ``folder``, and gets back at most one row per tree and feature.
         """
         node = F.col("nodeData")
-        weight = F.when(F.col("treeID") == 0, 1.0).otherwise(self.trees.treeWeights[-1])
-        rides = node["impurityStats"][0]
-        gain = node["gain"] * rides * self._loss_per_gain(F.col("treeID"), weight)
         used = (
-            spark.read.parquet(f"{folder}/{self.name}/trees/data")
+            train.table.sparkSession.read.parquet(f"{folder}/{self.name}/trees/data")
             .where(node["leftChild"] >= 0)
-            .groupBy(F.lit(list(self.encoder.inputs.values()))[node["split"]["featureIndex"]])
-            .agg(F.count("*"), F.sum(gain))
+            .groupBy("treeID", node["split"]["featureIndex"])
+            .agg(F.count("*"), F.sum(node["gain"] * node["impurityStats"][0]))
+            .collect()
         )
-        found = dict.fromkeys(self.encoder.features, FeatureUse())
-        found.update((feature, FeatureUse(*figures)) for feature, *figures in used.collect())
+        by_tree, splits, gains = Counter(), Counter(), Counter()
+        for tree, _, _, explained in used:
+            by_tree[tree] += explained
+        for tree, place, count, explained in used:
+            before = losses[tree - 1] if tree else self._loss_without_splits(train)
+            splits[place] += count
+            gains[place] += max(before - losses[tree], 0) * train.rides * explained / by_tree[tree]
+        found = {
+            feature: FeatureUse(splits[place], float(gains[place]))
+            for place, feature in enumerate(self.encoder.features)
+        }
         return dict(sorted(found.items(), key=lambda item: (-item[1].gain, item[0])))
 
 
@@ -189,8 +212,9 @@ class StandingClassifier(BoostedModel):
         return metrics.class_quality(scored, ["split_name"], F.col("weight"))
 
     @staticmethod
-    def _loss_per_gain(tree: Column, weight: Column) -> Column:
-        return weight / 2
+    def _loss_without_splits(train: Cells) -> float:
+        log_odds = 2 * (2 * train.label_mean - 1)
+        return math.log1p(math.exp(log_odds)) - train.label_mean * log_odds
 
 
 class DurationRegressor(BoostedModel):
@@ -211,8 +235,8 @@ class DurationRegressor(BoostedModel):
         return scored.agg(*metrics.error_figures(error, F.col("weight")))
 
     @staticmethod
-    def _loss_per_gain(tree: Column, weight: Column) -> Column:
-        return F.when(tree == 0, 1.0).otherwise(weight * (1 - weight))
+    def _loss_without_splits(train: Cells) -> float:
+        return train.variance
 
 
 MODEL_CLASSES = {MODEL_A: StandingClassifier, MODEL_B: DurationRegressor}
@@ -238,16 +262,10 @@ class TwoStageModel(NamedTuple):
 
     @property
     def categories(self) -> list[str]:
-        return list(self.standing.encoder.codes)
-
-    def code_table(self, spark: SparkSession) -> DataFrame:
-        entries = (
-            {"model_name": model.name, "feature": feature, "category": value, "category_code": code}
-            for model in self
-            for feature, codes in model.encoder.codes.items()
-            for value, code in codes.items()
-        )
-        return small_table(spark, entries, schemas.CATEGORY_CODES)
+        return list(self.standing.encoder.sizes)
+
+    def code_table(self) -> DataFrame:
+        return self.standing.encoder.codes.union(self.duration.encoder.codes)
 
     def predict(
         self, rows: DataFrame, proba: str | None = None, seconds: str | None = None

@@ -1,142 +1,110 @@
-"""From a ride's raw features to the numbers that the trees split on."""
+"""From a ride's raw features to the list of numbers that the trees split on.
+
+That list is exactly what a serving backend builds from the exported code tables: the features in
+order, categories as their codes and numbers as they are.
+"""
 
 from __future__ import annotations
 
-import itertools
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straphanger.operators.categories import CODE_KEY, category_counts
-from straphanger.settings import CANDIDATE_CATEGORIES, MIN_LEAF_ROWS, MODEL_NAMES
+from straphanger.operators.categories import fit_codes
+from straphanger.operators.joins import join_lookup
+from straphanger.session import small_table
+from straphanger.settings import CANDIDATE_CATEGORIES, MODEL_NAMES
+from straphanger.sources import schemas
+from straphanger.sources.storage import Storage
+from straphanger.sources.tables import read_declared, stored
 
+ENCODED = "_encoded"
 VECTOR = "features"
-HEADWAY = "headway_sec"
 
-# Headways are binned on a log scale, each bin about 9% wider than the last.
-BINS_PER_DOUBLING = 8
+# No hour, flag, headway or seat count is negative, so the trees can set a missing one apart.
+MISSING_NUMBER = -1.0
 
-# A model is held in memory whole, so its size is bounded. The rarest categories beyond these limits
-# share one slot, like thinly seen ones; their rides are still learnt from and scored.
-MAX_CODES = 500_000
-MAX_SLOTS = 32_767
+# The learner keeps a histogram bin per category and tree node in every task.
+MOST_CATEGORIES = 1_000_000
 
 
-def _headway_bin() -> Column:
-    headway = F.col(HEADWAY).cast("double")
-    return F.round(F.signum(headway) * F.log2(1 + F.abs(headway)) * BINS_PER_DOUBLING).cast("int")
+class TooManyCategories(ValueError):
+    """A feature has more distinct values than the learner can hold."""
 
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """One model's category codes and its handling of missing and unknown values.
+    """One model's code table, and how many codes each of its categorical features has.
 
-    ``codes`` numbers each feature's categories in code point order. ``slots`` says, by code, which
-    value the trees see: categories too thin to fill a leaf share a slot. Its last entry is the slot
-    of a category without a code, so that no ride is left unscored. An unknown headway is replaced
-    by ``usual_headway_bin`` and flagged.
+    Every category of the train rides has a code of its own. A null or unseen one is encoded as the
+    first number that is no code, which never stands for a real category.
     """
 
     features: Sequence[str]
-    codes: Mapping[str, Mapping[str, int]]
-    slots: Mapping[str, Sequence[int]]
-    usual_headway_bin: int
-
-    @classmethod
-    def from_counts(
-        cls, features: Sequence[str], counts: Mapping[str, Mapping[str, int]]
-    ) -> FeatureEncoder:
-        """An encoder from the training rows per category, and per headway bin, of each feature."""
-        categorical = [name for name in features if name in CANDIDATE_CATEGORIES]
-        return cls(
-            list(features),
-            {f: {value: i for i, value in enumerate(sorted(counts[f]))} for f in categorical},
-            {f: _assign_slots(counts[f]) for f in categorical},
-            _median({int(value): size for value, size in counts[HEADWAY].items()}),
-        )
-
-    @property
-    def inputs(self) -> dict[str, str]:
-        """The columns that ``encode`` adds, in vector order, with the feature each comes from."""
-        flag = {"_headway_missing": HEADWAY} if HEADWAY in self.features else {}
-        return {**{f"_{name}": name for name in self.features}, **flag}
-
-    def slot_count(self, feature: str) -> int:
-        return max(self.slots[feature]) + 1
+    sizes: Mapping[str, int]
+    codes: DataFrame
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the ``inputs``: whole numbers that are never null."""
+        """Add ``ENCODED``, a list of numbers of which none is null."""
         if missing := [name for name in self.features if name not in rows.columns]:
             raise ValueError(f"the model needs the features {', '.join(missing)}")
-        inputs = {}
+        coded, inputs = rows, []
         for name in self.features:
-            if name in self.slots:
-                slots = F.expr(f"array({', '.join(map(str, self.slots[name]))})")
-                inputs[f"_{name}"] = slots[F.col(f"_{name}").cast("int") if self.codes[name] else 0]
-            elif name == HEADWAY:
-                inputs[f"_{name}"] = F.coalesce(_headway_bin(), F.lit(self.usual_headway_bin))
-                inputs["_headway_missing"] = F.col(name).isNull().cast("int")
+            if name in self.sizes:
+                own = self.codes.where(F.col("feature") == name).select("category", "category_code")
+                coded = coded.withColumn("_category", F.col(name).cast("string"))
+                coded = join_lookup(coded, own.toDF("_category", f"_{name}"), ["_category"])
+                inputs.append(F.coalesce(f"_{name}", F.lit(self.sizes[name])).cast("double"))
             else:
-                inputs[f"_{name}"] = F.coalesce(F.col(name).try_cast("int"), F.lit(-1))
-        for indexer in self._indexers:
-            rows = indexer.transform(rows)
-        return rows.withColumns(inputs)
-
-    def assemble(self, encoded: DataFrame) -> DataFrame:
-        """Replace the ``inputs`` by a vector in which categories are marked as unordered."""
-
-        def marked(column: str, feature: str) -> Column:
-            # The assembler heeds the mark only on columns of type double.
-            kind = {"type": "numeric"}
-            if feature in self.slots:
-                kind = {"type": "nominal", "num_vals": self.slot_count(feature)}
-            return F.col(column).cast("double").alias(column, metadata={"ml_attr": kind})
-
-        others = [name for name in encoded.columns if name not in self.inputs]
-        typed = encoded.select(*others, *itertools.starmap(marked, self.inputs.items()))
-        assembler = VectorAssembler(inputCols=list(self.inputs), outputCol=VECTOR)
-        return assembler.transform(typed).drop(*self.inputs)
-
-    @cached_property
-    def _indexers(self) -> list[StringIndexerModel]:
-        return [
-            StringIndexerModel.from_labels(sorted(codes, key=codes.get), name, f"_{name}", "keep")
-            for name, codes in self.codes.items()
-            if codes
-        ]
-
-
-def fit_encoders(train_rows: DataFrame, features: Sequence[str]) -> dict[str, FeatureEncoder]:
-    """The encoders of both models, from one pass over the train rows."""
-    counts = {model: defaultdict(dict) for model in MODEL_NAMES}
-    if HEADWAY in features:
-        train_rows = train_rows.withColumn(HEADWAY, _headway_bin().cast("string"))
-    if counted := [name for name in features if name in (*CANDIDATE_CATEGORIES, HEADWAY)]:
-        seen = category_counts(train_rows, counted).dropna()
-        for row in seen.orderBy(F.desc("row_count"), *CODE_KEY).take(MAX_CODES):
-            counts[row.model_name][row.feature][row.category] = row.row_count
-    return {model: FeatureEncoder.from_counts(features, counts[model]) for model in MODEL_NAMES}
+                inputs.append(F.coalesce(F.col(name).try_cast("double"), F.lit(MISSING_NUMBER)))
+        return coded.select(*rows.columns, F.array(*inputs).alias(ENCODED))
+
+    def vector(self, encoded: Column) -> Column:
+        """An encoded ride as the column ``VECTOR``, in which categories are marked as unordered."""
+        kinds = {"nominal": [], "numeric": []}
+        for place, name in enumerate(self.features):
+            if name in self.sizes:
+                kinds["nominal"].append({"idx": place, "num_vals": self.sizes[name] + 1})
+            else:
+                kinds["numeric"].append({"idx": place})
+        attributes = {kind: listed for kind, listed in kinds.items() if listed}
+        marks = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.features)}}
+        return array_to_vector(encoded).alias(VECTOR, metadata=marks)
+
+    def save(self, folder: str) -> None:
+        self.codes.write.parquet(f"{folder}/code_table")
+        rules = {
+            "features": list(self.features),
+            "unknown_codes": dict(self.sizes),
+            "missing_number": MISSING_NUMBER,
+        }
+        Storage(self.codes.sparkSession).write_json(f"{folder}/encoder.json", rules)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> FeatureEncoder:
+        rules = Storage(spark).read_json(f"{folder}/encoder.json")
+        codes = read_declared(spark, f"{folder}/code_table", schemas.CATEGORY_CODES)
+        return cls(rules["features"], rules["unknown_codes"], codes)
 
-def _assign_slots(sizes: Mapping[str, int]) -> list[int]:
-    """A slot per category in code order, and a last one for unknown categories.
 
-    If even the shared slot would be too thin to learn from, it is that of the commonest category.
-    """
-    commonest_first = sorted(sizes, key=lambda value: (-sizes[value], value))
-    well_seen = [value for value in commonest_first[:MAX_SLOTS] if sizes[value] >= MIN_LEAF_ROWS]
-    own = {value: slot for slot, value in enumerate(well_seen)}
-    pooled_rows = sum(size for value, size in sizes.items() if value not in own)
-    shared = len(own) if pooled_rows >= MIN_LEAF_ROWS else 0
-    return [own.get(value, shared) for value in sorted(sizes)] + [shared]
-
-
-def _median(sizes: Mapping[int, int]) -> int:
-    values, half = sorted(sizes), sum(sizes.values()) / 2
-    running = itertools.accumulate(sizes[value] for value in values)
-    return next((value for value, up_to in zip(values, running) if up_to >= half), 0)
+def fit_encoders(train_rows: DataFrame, features: Sequence[str]) -> dict[str, FeatureEncoder]:
+    """The encoders of both models. Their codes stay a table; only their numbers are collected."""
+    categorical = [name for name in features if name in CANDIDATE_CATEGORIES]
+    sizes = {model: dict.fromkeys(categorical, 0) for model in MODEL_NAMES}
+    codes = small_table(train_rows.sparkSession, [], schemas.CATEGORY_CODES)
+    if categorical:
+        codes = stored(fit_codes(train_rows, categorical))
+        for model, feature, size in codes.groupBy("model_name", "feature").count().collect():
+            if size > MOST_CATEGORIES:
+                raise TooManyCategories(
+                    f"{feature} has {size} values and the trees take {MOST_CATEGORIES}; "
+                    "group its values or leave it out"
+                )
+            sizes[model][feature] = size
+    return {
+        model: FeatureEncoder(features, sizes[model], codes.where(F.col("model_name") == model))
+        for model in MODEL_NAMES
+    }

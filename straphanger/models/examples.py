@@ -1,9 +1,13 @@
 """Training data in the compact form that boosting passes over again and again.
 
-Rides with the same encoded inputs are merged into one weighted cell. A tree's splits and leaf
-values depend only on the weights and label sums in its nodes, so it learns the same from the cells
-as from the rides. But the number of cells is limited by the network and the timetable, however many
-years of rides there are, and every ride still counts.
+Rides with the same features are merged into one weighted cell. A tree's splits and leaf values
+depend only on the weights and label sums in its nodes, so it learns the same from the cells as from
+the rides, and every ride still counts. One pass over the rides makes the cells of both models.
+
+A tree must also know where to send a category that it has never seen. For that, some cells get a
+*stand-in* in which categories are replaced by the unknown code. Stand-ins weigh next to nothing and
+so change no split and no leaf value. But at every split they take the unknown code to the side that
+suits an average ride, not to that of any particular category.
 """
 
 from __future__ import annotations
@@ -13,18 +17,28 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from straphanger.models.encoding import VECTOR, FeatureEncoder, fit_encoders
-from straphanger.operators.splits import TRAIN, VALID, is_train, is_valid
-from straphanger.session import concurrently, materialize
-from straphanger.settings import FEATURES, MODEL_A, MODEL_B, MODEL_NAMES
-
-LABELS = {MODEL_A: "y", MODEL_B: "seconds_label"}
+from straphanger.models.encoding import ENCODED, MISSING_NUMBER, FeatureEncoder, fit_encoders
+from straphanger.operators.splits import (
+    TRAIN,
+    VALID,
+    in_model_b,
+    is_train,
+    is_valid,
+    once_per_model,
+)
+from straphanger.session import concurrently, materialize, small_table
+from straphanger.settings import FEATURES, MODEL_A, MODEL_NAMES
+from straphanger.sources.tables import stored
+
+STAND_IN = "stand_in"
+CELLS_PER_STAND_IN = 16
+STAND_IN_WEIGHT = 1e-12
 
 # Every level of every tree is a Spark job, so a task should be neither trivial nor huge.
-MIN_CELLS_PER_TASK = 25_000
+CELLS_OF_ONE_TASK = 5_000
 MAX_CELLS_PER_TASK = 2_000_000
 
 
@@ -32,79 +46,134 @@ MAX_CELLS_PER_TASK = 2_000_000
 class Cells:
     """One split's ``features``, ``label`` and ``weight``, and figures on the rides behind them.
 
-    ``variance_within`` is the part of the mean squared error that lies inside the cells.
+    ``variance_within`` is the part of the label's ``variance`` that lies inside the cells.
     """
 
     table: DataFrame
     rides: int = 0
     label_mean: float | None = None
+    variance: float = 0.0
     variance_within: float = 0.0
 
 
 @dataclass(frozen=True)
 class Examples:
-    """What one model is fitted and evaluated on."""
+    """What one model is fitted and evaluated on. ``fit_on`` is the train cells and stand-ins."""
 
     model_name: str
     encoder: FeatureEncoder
     train: Cells
     valid: Cells
+    fit_on: DataFrame
 
     @property
     def spark(self) -> SparkSession:
-        return self.train.table.sparkSession
+        return self.fit_on.sparkSession
 
 
 def prepare(
     rows: DataFrame, features: Sequence[str] = FEATURES, models: Sequence[str] = MODEL_NAMES
 ) -> dict[str, Examples]:
     """The examples of each model from training rows that have a ``split_name``."""
-    encoders = fit_encoders(rows.where(is_train()), features)
-    jobs = [partial(_examples, rows, model, encoders[model]) for model in models]
+    # Only squared error allows averaging labels. Classes, and the seconds that a model's absolute
+    # error is measured on, stay apart.
+    seconds = F.col("seconds_label")
+    apart = in_model_b().alias("_in_b"), F.when(is_valid(), seconds).alias("_exact_seconds")
+    cells = stored(
+        rows.groupBy("split_name", *features, "y", *apart).agg(
+            F.count("*").alias("weight"),
+            F.avg(seconds).alias("seconds_label"),
+            F.var_pop(seconds).alias("_variance"),
+        )
+    )
+    jobs = [partial(fit_encoders, cells.where(is_train()), features), partial(_totals, cells)]
+    encoders, totals = concurrently(rows.sparkSession, jobs)
+    jobs = [partial(_examples, cells, model, encoders[model], totals) for model in models]
     return dict(zip(models, concurrently(rows.sparkSession, jobs)))
 
 
-def _examples(rows: DataFrame, model_name: str, encoder: FeatureEncoder) -> Examples:
-    label, weight = F.col(LABELS[model_name]).cast("double"), F.col("weight")
+def _label(model_name: Column) -> Column:
+    return F.when(model_name == MODEL_A, F.col("y")).otherwise(F.col("seconds_label"))
 
-    # Only squared error allows averaging labels. Classes, and the seconds that a model's absolute
-    # error is measured on, stay apart.
-    exact_label = label if model_name == MODEL_A else F.when(is_valid(), label)
-    merged = (
-        encoder.encode(rows.where(label.isNotNull()))
-        .groupBy("split_name", *encoder.inputs, exact_label.alias("_exact_label"))
+
+def _totals(cells: DataFrame) -> dict[tuple[str, str], Row]:
+    """Figures on the cells of each model and split."""
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("weight")) / F.sum("weight")
+
+    label = _label(F.col("model_name"))
+    within = mean(F.when(F.col("model_name") == MODEL_A, 0.0).otherwise(F.col("_variance")))
+    totals = (
+        once_per_model(cells)
+        .groupBy("model_name", "split_name")
         .agg(
-            F.avg(label).alias("label"),
-            F.count("*").alias("weight"),
-            F.var_pop(label).alias("variance"),
+            F.count("*").alias("cells"),
+            F.sum("weight").alias("rides"),
+            mean(label).alias("mean"),
+            (within + mean(label * label) - mean(label) ** 2).alias("variance"),
+            within.alias("within"),
         )
     )
-    identity = F.xxhash64(*encoder.inputs, "_exact_label")
-    cells = materialize(encoder.assemble(merged.withColumn("cell", identity).drop("_exact_label")))
-    totals = cells.groupBy("split_name").agg(
-        F.count("*").alias("cells"),
-        F.sum(weight).alias("rides"),
-        (F.sum(weight * F.col("label")) / F.sum(weight)).alias("label_mean"),
-        (F.sum(weight * F.col("variance")) / F.sum(weight)).alias("variance"),
-    )
-    by_split = {row.split_name: row for row in totals.collect()}
+    return {(row.model_name, row.split_name): row for row in totals.collect()}
+
+
+def _examples(
+    cells: DataFrame, model_name: str, encoder: FeatureEncoder, totals: dict[tuple[str, str], Row]
+) -> Examples:
+    own = cells.withColumn("label", _label(F.lit(model_name))).dropna(subset="label")
+    own = encoder.encode(own).select("split_name", ENCODED, "label", "weight")
+    own = _with_stand_ins(own, encoder)
+    if train := totals.get((model_name, TRAIN)):
+        usual_label = round(train.mean) if model_name == MODEL_A else train.mean
+        own = own.unionByName(_blank_stand_in(cells.sparkSession, encoder, usual_label))
+    table = _arranged_for_boosting(own, train.cells if train else 0)
+    table = table.select("split_name", encoder.vector(F.col(ENCODED)), "label", "weight")
 
     def side(split: str) -> Cells:
-        table, found = cells.where(F.col("split_name") == split), by_split.get(split)
-        if found and split == TRAIN:
-            table = _arranged_for_boosting(table.drop("variance"), found.cells)
-        about_rides = (found.rides, found.label_mean, found.variance) if found else ()
-        return Cells(table.select("split_name", VECTOR, "label", "weight"), *about_rides)
+        found = totals.get((model_name, split))
+        about_rides = (found.rides, found.mean, found.variance, found.within) if found else ()
+        return Cells(table.where(F.col("split_name") == split), *about_rides)
+
+    return Examples(model_name, encoder, side(TRAIN), side(VALID), table.where(~is_valid()))
+
+
+def _with_stand_ins(cells: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+    """Add the stand-ins. The bits of a cell's hash say if it has one, and what that leaves out."""
+    lot, encoded = F.xxhash64(ENCODED), F.col(ENCODED)
+    blanked = [
+        F.when(F.getbit(lot, F.lit(32 + place)) == 1, encoder.sizes[name]).otherwise(encoded[place])
+        if name in encoder.sizes
+        else encoded[place]
+        for place, name in enumerate(encoder.features)
+    ]
+    cell = F.struct("split_name", ENCODED, F.col("weight").cast("double").alias("weight"))
+    stand_in = F.struct(
+        F.lit(STAND_IN).alias("split_name"),
+        F.array(*blanked).alias(ENCODED),
+        (F.col("weight") * STAND_IN_WEIGHT).alias("weight"),
+    )
+    has_one = is_train() & (F.pmod(lot, CELLS_PER_STAND_IN) == 0)
+    both = F.when(has_one, F.array(cell, stand_in)).otherwise(F.array(cell))
+    return cells.select("label", F.inline(both))
+
 
-    return Examples(model_name, encoder, side(TRAIN), side(VALID))
+def _blank_stand_in(spark: SparkSession, encoder: FeatureEncoder, label: float) -> DataFrame:
+    """A stand-in that knows nothing. The learner wants as many rows as a feature has values."""
+    unknown = [encoder.sizes.get(name, MISSING_NUMBER) for name in encoder.features]
+    cell = {"split_name": STAND_IN, ENCODED: unknown, "label": label, "weight": STAND_IN_WEIGHT}
+    schema = f"split_name string, {ENCODED} array<double>, label double, weight double"
+    return small_table(spark, [cell], schema)
 
 
 def _arranged_for_boosting(cells: DataFrame, count: int) -> DataFrame:
-    """The cells in tasks of a useful size, and in an order that depends on nothing else.
+    """The cells in tasks, and in an order, that follow from the train cells alone.
 
     Near ties between splits are decided by the order in which sums are taken. Fixing it keeps the
-    order of the input and the valid rides from having any effect on a model.
+    order of the input, the valid rides and the size of the cluster from having any effect on a
+    model. The number of tasks is a power of two, and doubles as the cells grow fourfold.
     """
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, count // MIN_CELLS_PER_TASK), math.ceil(count / MAX_CELLS_PER_TASK))
-    return materialize(cells.repartition(tasks, "cell").sortWithinPartitions("cell").drop("cell"))
+    tasks = 2 ** round(math.log(max(count / CELLS_OF_ONE_TASK, 1), 4))
+    tasks = max(tasks, math.ceil(count / MAX_CELLS_PER_TASK))
+    identity = F.xxhash64(ENCODED, "label", "weight")
+    return materialize(cells.repartition(tasks, identity).sortWithinPartitions(identity))

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
-from straphanger.models.boosted import MODEL_CLASSES, BoostedModel
+from straphanger.models.boosted import MODEL_CLASSES, BoostedModel, FeatureUse
 from straphanger.models.examples import Examples
 from straphanger.operators.splits import TRAIN, VALID
 from straphanger.session import concurrently
 from straphanger.settings import MODEL_A, TrainingSettings, TreeSettings
 
-BUDGET_GROWTH = 4
+# A round that lowers the valid loss by less than this part of it counts as having levelled off.
+LEVEL_GAIN = 1e-5
 
 
 class Stop(NamedTuple):
@@ -36,16 +38,28 @@ def apply_patience(losses: Sequence[float], patience: int) -> Stop:
     return Stop(best, len(losses), False)
 
 
-def round_budgets(limit: int, patience: int) -> list[int]:
-    """Growing numbers of rounds to try, the last of them ``limit``.
+def next_budget(losses: Sequence[float], limit: int, patience: int) -> int:
+    """How many rounds to fit, given the valid ``losses`` of the last attempt, if there was one.
 
-    Spark's boosting knows no patience and cannot be continued. Trying short fits first finds an
-    early stop without paying for all rounds, and adds at most a third if there is none.
+    Spark's boosting knows no patience and cannot be continued, so a short trial comes first. If its
+    gains are dying away, the next attempt is sized from where they would level off. A loss that
+    still falls steadily, or an attempt that would take over half the ``limit``, leads straight
+    there. Budgets never change which round is kept.
     """
-    budgets = [limit]
-    while budgets[0] // BUDGET_GROWTH >= 2 * patience:
-        budgets.insert(0, budgets[0] // BUDGET_GROWTH)
-    return budgets
+    if not losses:
+        budget = max(2 * patience, 4)
+    else:
+        span = len(losses) // 4
+        first, middle, last = losses[-1 - 2 * span :: span]
+        earlier, later, level = first - middle, middle - last, LEVEL_GAIN * span * last
+        if later <= level:
+            spans_to_go = 0.0
+        elif later >= earlier or not level:
+            return limit
+        else:
+            spans_to_go = math.log(level / later) / math.log(later / earlier)
+        budget = math.ceil(2 * (len(losses) + spans_to_go * span)) + patience
+    return budget if 2 * budget <= limit else limit
 
 
 @dataclass(frozen=True)
@@ -62,6 +76,11 @@ class Fit:
     valid_losses: list[float]
     seconds: float | None
 
+    @cached_property
+    def quality(self) -> dict[str, float | None]:
+        return self.model.quality(self.examples)
+
+    @cached_property
     def loss_curves(self) -> dict[str, list[float]]:
         """For each split that has rides, the loss after each round up to the last."""
         curves = {
@@ -70,6 +89,10 @@ class Fit:
         }
         return {split: curve for split, curve in curves.items() if curve}
 
+    def importance(self, folder: str) -> dict[str, FeatureUse]:
+        """The use of every feature by the model, which must be saved in ``folder``."""
+        return self.model.importance(folder, self.examples.train, self.loss_curves.get(TRAIN, []))
+
     def cut_to(self, rounds: int) -> Fit:
         """This fit as if it had been limited to fewer rounds, which took an unknown time."""
         if rounds >= self.model.rounds:
@@ -85,12 +108,12 @@ def fit(examples: Examples, settings: TreeSettings) -> Fit:
         grown, losses = grow(examples, settings), []
         stop = Stop(settings.rounds, settings.rounds, False)
     else:
-        for rounds in round_budgets(settings.rounds, settings.patience):
+        losses, stop = [], Stop(0, 0, False)
+        while not stop.is_early and len(losses) < settings.rounds:
+            rounds = next_budget(losses, settings.rounds, settings.patience)
             grown = grow(examples, replace(settings, rounds=rounds))
             losses = grown.losses(examples.valid)
             stop = apply_patience(losses, settings.patience)
-            if stop.is_early:
-                break
         losses = losses[: stop.last_round]
     model = grown.first_rounds(stop.best_round)
     return Fit(examples, model, grown, stop, losses, time.monotonic() - started)

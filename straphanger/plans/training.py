@@ -7,11 +7,10 @@ the form that the run archive reads, so new runs can be ranked alongside old one
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +22,7 @@ from straphanger.operators.run_records import GAIN_KEYS
 from straphanger.operators.run_texts import loss_line
 from straphanger.operators.splits import TRAIN, NoHoldout, Split, TemporalSplit, training_rows
 from straphanger.session import action_pool, concurrently
-from straphanger.settings import CANDIDATE_FEATURES, MODEL_A, TrainingSettings, TreeSettings
+from straphanger.settings import CANDIDATE_FEATURES, MODEL_A, TrainingSettings
 from straphanger.sources.run_folders import RUN_RECORD, TRAINING_LOG
 from straphanger.sources.storage import Storage
 from straphanger.sources.tables import read_merged
@@ -35,14 +34,9 @@ LABEL_SOURCES = ("alight_stop_id", "is_standing", "standing_seconds")
 Record = dict[str, Any]
 
 
-@dataclass(frozen=True)
-class Outcome:
-    """A fit and what was measured on it."""
-
+class _Outcome(NamedTuple):
     fit: Fit
-    quality: Mapping[str, float | None]
-    importance: Mapping[str, FeatureUse] = field(default_factory=dict)
-    losses: Mapping[str, list[float]] = field(default_factory=dict)
+    importance: Mapping[str, FeatureUse]
 
 
 def new_run_folder(runs_root: str) -> str:
@@ -55,20 +49,38 @@ def train(
 ) -> Record:
     """Make a run and return its record. ``run_folder`` appears only once all of it is written."""
     merged = read_merged(spark, merged_path, needed=[*settings.features, *LABEL_SOURCES])
-    storage = Storage(spark)
-    with storage.publishing(run_folder) as draft, action_pool(spark, 1) as submit:
+    if Storage(spark).exists(run_folder):
+        raise FileExistsError(f"refusing to replace {run_folder}")
+    with action_pool(spark, 1) as submit:
         profile = submit(_profile_lines, merged)
         examples = prepare(split.assign(training_rows(merged)), settings.features)
-        jobs = [partial(_train_one, e, settings.trees(name), draft) for name, e in examples.items()]
-        outcomes = dict(zip(examples, concurrently(spark, jobs)))
+        fits = {name: partial(fit, data, settings.trees(name)) for name, data in examples.items()}
+        return write_run(spark, run_folder, split, settings, fits, profile.result)
+
 
-        lines = [*profile.result(), _class_line(examples[MODEL_A])]
+def write_run(
+    spark: SparkSession,
+    run_folder: str,
+    split: Split,
+    settings: TrainingSettings,
+    fits: Mapping[str, Callable[[], Fit]],
+    first_lines: Callable[[], list[str]] = list,
+) -> Record:
+    """Save, measure and record both models, each as soon as its function in ``fits`` returns."""
+    storage = Storage(spark)
+    with storage.publishing(run_folder) as draft:
+        jobs = [partial(_save_and_measure, get_fit, draft) for get_fit in fits.values()]
+        outcomes = dict(zip(fits, concurrently(spark, jobs)))
+
+        lines = [*first_lines(), _class_line(outcomes[MODEL_A].fit.examples)]
         for outcome in outcomes.values():
             lines += _model_lines(outcome, settings.report_every)
-        record = run_record(run_folder, split, settings, outcomes)
+        record = _run_record(run_folder, split, settings, outcomes)
         storage.write_text(f"{draft}/{TRAINING_LOG}", "\n".join(lines) + "\n")
         storage.write_json(f"{draft}/{RUN_RECORD}", record)
     log.info("run written to %s\n%s", run_folder, "\n".join(lines))
+    for name in record["untrained_models"]:
+        log.warning("%s of %s had no train rides and always gives one answer", name, run_folder)
     return record
 
 
@@ -78,8 +90,8 @@ def read_record(spark: SparkSession, run_folder: str) -> Record:
     return storage.read_json(f"{run_folder}/{RUN_RECORD}")
 
 
-def run_record(
-    run_folder: str, split: Split, settings: TrainingSettings, outcomes: Mapping[str, Outcome]
+def _run_record(
+    run_folder: str, split: Split, settings: TrainingSettings, outcomes: Mapping[str, _Outcome]
 ) -> Record:
     """The parameters, row counts, metrics and importances of a run."""
     record = {
@@ -95,13 +107,16 @@ def run_record(
         "n_estimators": settings.model_a.rounds,
         "feature_fraction": settings.model_a.feature_share,
         "bagging_fraction": settings.model_a.row_share,
+        "untrained_models": [],
+        "losses_every": settings.report_every,
     }
     for name, outcome in outcomes.items():
         side, trees, examples = name[-1], settings.trees(name), outcome.fit.examples
+        curves, step, ranked = outcome.fit.loss_curves, settings.report_every, outcome.importance
         if isinstance(split, NoHoldout):
             result = {"trees": outcome.fit.model.rounds}
         else:
-            result = {**outcome.quality, "actual_trees": outcome.fit.model.rounds}
+            result = {**outcome.fit.quality, "actual_trees": outcome.fit.model.rounds}
             record[f"valid_rows_{side}"] = examples.valid.rides
             record[f"valid_label_mean_{side}"] = examples.valid.label_mean
         record |= {
@@ -112,12 +127,14 @@ def run_record(
             f"train_rows_{side}": examples.train.rides,
             f"label_mean_{side}": examples.train.label_mean,
             name: {**result, "fit_seconds": outcome.fit.seconds},
+            f"losses_{side}": {part: curve[step - 1 :: step] for part, curve in curves.items()},
+            GAIN_KEYS[name]: {feature: gain for feature, (_, gain) in ranked.items()},
+            f"feature_importance_{side}_split": {feature: n for feature, (n, _) in ranked.items()},
         }
-        if outcome.losses.get(TRAIN):
-            record[f"train_loss_{side}"] = outcome.losses[TRAIN][outcome.fit.stop.best_round - 1]
-        if ranked := outcome.importance:
-            record[GAIN_KEYS[name]] = {feature: gain for feature, (_, gain) in ranked.items()}
-            record[f"feature_importance_{side}_split"] = {f: n for f, (n, _) in ranked.items()}
+        if TRAIN in curves:
+            record[f"train_loss_{side}"] = curves[TRAIN][outcome.fit.stop.best_round - 1]
+        else:
+            record["untrained_models"].append(name)
     return record
 
 
@@ -127,17 +144,12 @@ def headline(record: Record) -> Record:
     return {**record, **record["model_a"], **record["model_b"], **trees}
 
 
-def _train_one(examples: Examples, settings: TreeSettings, folder: str) -> Outcome:
-    spark, fitted = examples.spark, fit(examples, settings)
-
-    def save_and_rank():
-        fitted.model.save(spark, folder)
-        return fitted.model.importance(spark, folder)
-
-    quality, importance, curves = concurrently(
-        spark, [partial(fitted.model.quality, examples), save_and_rank, fitted.loss_curves]
-    )
-    return Outcome(fitted, quality, importance, curves)
+def _save_and_measure(get_fit: Callable[[], Fit], folder: str) -> _Outcome:
+    fitted = get_fit()
+    spark = fitted.examples.spark
+    measures = [partial(getattr, fitted, name) for name in ("quality", "loss_curves")]
+    concurrently(spark, [partial(fitted.model.save, spark, folder), *measures])
+    return _Outcome(fitted, fitted.importance(folder))
 
 
 def _profile_lines(merged: DataFrame) -> list[str]:
@@ -154,15 +166,16 @@ def _class_line(examples: Examples) -> str:
     return f"seated: {sum(part.rides for part in parts) - standing}, standing: {standing}"
 
 
-def _model_lines(outcome: Outcome, report_every: int) -> list[str]:
+def _model_lines(outcome: _Outcome, report_every: int) -> list[str]:
     examples, stop = outcome.fit.examples, outcome.fit.stop
-    name, curves = examples.model_name, outcome.losses
+    name, curves = examples.model_name, outcome.fit.loss_curves
     lines = ["", f"{name}: {examples.train.rides} train rows, {examples.valid.rides} valid rows"]
     if curves:
         regular = range(report_every, stop.last_round, report_every)
         for round_no in sorted({*regular, stop.best_round, stop.last_round}):
             lines.append(loss_line(name, round_no, {k: v[round_no - 1] for k, v in curves.items()}))
-    lines.append(f"kept {stop.best_round} of {stop.last_round} rounds, {outcome.fit.seconds:.1f} s")
-    lines += [f"{key}: {value}" for key, value in outcome.quality.items() if value is not None]
+    took = "" if outcome.fit.seconds is None else f", {outcome.fit.seconds:.1f} s"
+    lines.append(f"kept {stop.best_round} of {stop.last_round} rounds{took}")
+    lines += [f"{key}: {value}" for key, value in outcome.fit.quality.items() if value is not None]
     lines += [f"  {f}: {n} splits, gain {gain:.6g}" for f, (n, gain) in outcome.importance.items()]
     return lines

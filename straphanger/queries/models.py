@@ -5,6 +5,8 @@ Production runs use the same jobs with the round counts of ``settings``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from straphanger.models import reports
@@ -20,8 +22,8 @@ from straphanger.operators.splits import (
     in_model_b,
     training_rows,
 )
-from straphanger.plans import golden_samples, intake, serving, training
-from straphanger.plans.experiments import Study
+from straphanger.plans import golden_samples, handover, intake, release, serving, training
+from straphanger.plans.experiments import Study, tree_sizes
 from straphanger.session import scratch_folder, small_table
 from straphanger.settings import DEPLOYMENT, MODEL_A, MODEL_B, VALIDATION, TrainingSettings
 from straphanger.sources.tables import read_table, table_path
@@ -87,6 +89,12 @@ def deployment_run(spark: SparkSession, data_dir: str) -> str:
     return _train(spark, table_path(data_dir, "roster"), NoHoldout(), QUICK_DEPLOYMENT)
 
 
+def _deployment_with_codes(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    run, codes = deployment_run(spark, data_dir), scratch_folder(spark, "codes")
+    handover.export_codes(spark, run, codes)
+    return run, codes
+
+
 def train_validate_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recorded run that trains on the past and validates on the last month."""
     return _validate(spark, table_path(data_dir, "roster"), TemporalSplit())
@@ -104,6 +112,14 @@ def train_validate_card_records(spark: SparkSession, data_dir: str) -> DataFrame
     return _validate(spark, f"{output}/roster", TemporalSplit())
 
 
+def release_from_card_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole release that starts from raw card records, described from what it wrote."""
+    output = scratch_folder(spark, "release")
+    settings = release.ReleaseSettings(validation=QUICK_VALIDATION, deployment=QUICK_DEPLOYMENT)
+    release.release_from_card_records(spark, data_dir, output, settings)
+    return release.summary(spark, output, settings)
+
+
 def train_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recorded run that fits both models on everything and saves them for serving."""
     record = training.read_record(spark, deployment_run(spark, data_dir))
@@ -155,7 +171,8 @@ def early_stopping(spark: SparkSession, data_dir: str, limit: int = 50) -> DataF
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of both fitted models by total gain, with how often each is split on."""
-    return reports.importance_table(spark, *_save(spark, _fit_past(spark, data_dir)))
+    fits = _fit_past(spark, data_dir)
+    return reports.importance_table(spark, fits, _save(spark, fits)[1])
 
 
 def reload_parity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,15 +185,28 @@ def reload_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_golden_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Common, rare and boundary rides with encoded inputs and the deployed models' outputs."""
-    run, roster = deployment_run(spark, data_dir), table_path(data_dir, "roster")
-    return golden_samples.build_samples(spark, roster, run, scratch_folder(spark, "golden"))
+    deployed, roster = _deployment_with_codes(spark, data_dir), table_path(data_dir, "roster")
+    return golden_samples.build_samples(spark, roster, *deployed, scratch_folder(spark, "golden"))
 
 
 def verify_golden_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored golden samples scored again by the saved models. Any difference is an error."""
-    run, samples = deployment_run(spark, data_dir), scratch_folder(spark, "golden")
-    golden_samples.build_samples(spark, table_path(data_dir, "roster"), run, samples)
-    return golden_samples.verify_samples(spark, run, samples)
+    deployed, samples = _deployment_with_codes(spark, data_dir), scratch_folder(spark, "golden")
+    golden_samples.build_samples(spark, table_path(data_dir, "roster"), *deployed, samples)
+    return golden_samples.verify_samples(spark, *deployed, samples)
+
+
+def score_from_exported_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All complete rides scored as the backend scores them, beside the models' own answers."""
+    deployed, rides = _deployment_with_codes(spark, data_dir), read_table(spark, data_dir, "roster")
+    return handover.score_from_export(rides, *deployed, scratch_folder(spark, "scores"))
+
+
+def tune_and_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three tree sizes compared, and each model refitted on the whole year with its best one."""
+    settings = replace(_BLIND, report_every=5)
+    candidates = tree_sizes(settings, [31, 63, 127])
+    return _study(spark, data_dir, settings).tune_and_deploy(candidates, ROUNDS)
 
 
 def tree_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

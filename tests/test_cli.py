@@ -39,14 +39,21 @@ def test_a_roster_built_from_card_records_can_be_trained_on(run, data, tmp_path)
     assert (tmp_path / "runs" / record["run_ts"] / "model_a" / "encoder.json").exists()
 
 
+def test_a_run_without_standers_is_marked(run, tmp_path):
+    roster = table_path(write_tables(tmp_path, {"roster": [ride(1), ride(2)]}), "roster")
+    record = json.loads(run(f"deploy --merged {roster} --runs {tmp_path}/runs --rounds 1"))
+    assert record["untrained_models"] == ["model_b"]
+
+
 @pytest.mark.parametrize("features", ["hour headway_sec", "seat_capacity bus_type_code"])
 def test_golden_samples_follow_the_features_of_the_models(run, odd_tables, tmp_path, features):
     roster = table_path(odd_tables, "roster")
     run(f"deploy --merged {roster} --runs {tmp_path}/runs --rounds 1 --features {features}")
     (models,) = (tmp_path / "runs").iterdir()
     run(f"export-codes --models {models} --output {tmp_path}/codes")
-    run(f"golden --merged {roster} --models {models} --output {tmp_path}/golden")
-    assert "golden_020" in run(f"verify-golden --models {models} --samples {tmp_path}/golden")
+    deployed = f"--models {models} --codes {tmp_path}/codes"
+    run(f"golden --merged {roster} {deployed} --output {tmp_path}/golden")
+    assert "golden_020" in run(f"verify-golden {deployed} --samples {tmp_path}/golden")
     samples = json.loads((tmp_path / "golden" / "golden_test_samples.json").read_bytes())
     assert list(samples[0]["raw_input"]) == features.split()
 
@@ -54,6 +61,7 @@ def test_golden_samples_follow_the_features_of_the_models(run, odd_tables, tmp_p
 def test_card_record_commands(run, data, tmp_path):
     assert json.loads(run(f"select-rides --data {data} --output {tmp_path}/a")) == {"rides": 4}
     assert json.loads(run(f"update-labels --data {data} --output {tmp_path}/b")) == {"version": 1}
+    assert json.loads(run(f"refresh-roster --data {data} --output {tmp_path}/d"))["new_rides"] == 4
     assert "no_route" in run(f"query tap_intake_report --data {data} --output {tmp_path}/c")
 
 

@@ -4,11 +4,11 @@ import math
 
 import pytest
 
-from straphanger.queries import models, requests
+from straphanger.queries import models, requests, taps
 from straphanger.session import action_pool
-from straphanger.settings import FEATURES, MODEL_NAMES
+from straphanger.settings import CATEGORIES, FEATURES, MODEL_NAMES
 from tests.builders import learnable_roster, write_tables
-from tests.support import auc_by_pairs, by_key, read_pandas, records
+from tests.support import auc_by_pairs, by_key, read_pandas, records, run_sql
 
 RUNS = [
     (models.train_validate_temporal, "medium_tables"),
@@ -25,6 +25,8 @@ RUNS = [
     (models.feature_importance, "learnable_tables"),
     (models.build_golden_samples, "odd_tables"),
     (models.verify_golden_samples, "odd_tables"),
+    (models.score_from_exported_codes, "odd_tables"),
+    (models.release_from_card_records, "odd_tables"),
     (requests.answer_scan_requests, "learnable_tables"),
 ]
 
@@ -151,6 +153,30 @@ def test_golden_samples_are_roster_rows_and_can_be_reproduced(result, rides):
         assert sample["proba"] == round(checked[sample_id]["actual_proba"], 6)
 
 
+def test_exported_codes_give_the_models_own_answers(result, rides):
+    scored = by_key(result(models.score_from_exported_codes), "row_id")
+    complete = rides.dropna(subset="headway_sec")
+    assert sorted(scored) == sorted(complete.row_id)
+    for side, known in (("a", rides), ("b", standers(rides))):
+        codes = {f: {c: n for n, c in enumerate(sorted(set(known[f])))} for f in CATEGORIES}
+        for ride in complete.to_dict("records"):
+            inputs = [codes[f].get(ride[f]) if f in codes else ride[f] for f in FEATURES]
+            assert scored[ride["row_id"]][f"encoded_{side}"] == (None if None in inputs else inputs)
+    for row in scored.values():
+        assert row["is_skipped"] == (row["encoded_b"] is None) == (row["proba"] is None)
+        assert (row["proba"], row["predicted_seconds"]) == (row["raw_proba"], row["raw_seconds"])
+
+
+def test_a_release_from_card_records_uses_every_built_ride(result, odd_tables):
+    built = run_sql(taps.BUILD_ROSTER_SQL, odd_tables).to_pandas()
+    used = built.dropna(subset="alight_stop_id")
+    reported = records(result(models.release_from_card_records))
+    for row, own in zip(reported, (used, used[used.is_standing == "Y"]), strict=True):
+        assert (row["merged_rows"], row["deploy_rows"]) == (len(built), len(own))
+        assert row["train_rows"] == (own.board_datetime < "2024-12-01").sum()
+        assert row["codes"] == own[list(CATEGORIES)].nunique().sum()
+
+
 def test_answers_warn_at_the_stops_where_riders_stand(result, learnable_tables):
     answers = result(requests.answer_scan_requests, "learnable_tables").toPandas()
     asked = read_pandas(learnable_tables, "scan_requests").drop_duplicates()

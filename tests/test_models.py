@@ -1,3 +1,4 @@
+import random
 from datetime import datetime
 
 import numpy as np
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 from straphanger.models import encoding
 from straphanger.models.boosted import DurationRegressor, StandingClassifier, TwoStageModel
 from straphanger.models.examples import Cells, Examples, prepare
-from straphanger.models.fitting import apply_patience, fit, fit_both, round_budgets
-from straphanger.models.leaf_penalty import compare_penalties
+from straphanger.models.fitting import apply_patience, fit, fit_both, next_budget
+from straphanger.models.leaf_penalty import save_with_penalty
 from straphanger.operators.categories import fit_codes
 from straphanger.operators.splits import TemporalSplit, in_model_b, is_train, training_rows
 from straphanger.settings import MODEL_A, MODEL_B, VALIDATION, TreeSettings
@@ -76,11 +77,14 @@ def test_quality_is_that_of_the_held_out_rides_and_good(rows, examples, models):
 def test_cells_teach_the_same_as_single_rides(spark, rows):
     merged = prepare(rows, ["alight_stop_id", "board_stop_id"], [MODEL_B])[MODEL_B]
     standers = rows.where(is_train() & in_model_b())
-    single = merged.encoder.assemble(merged.encoder.encode(standers)).select(
-        "features", F.col("seconds_label").alias("label"), F.lit(1).alias("weight")
+    single = merged.encoder.encode(standers).select(
+        merged.encoder.vector(F.col(encoding.ENCODED)),
+        F.col("seconds_label").alias("label"),
+        F.lit(1).alias("weight"),
     )
     assert merged.train.table.count() * 10 < merged.train.rides == single.count()
-    unmerged = Examples(MODEL_B, merged.encoder, Cells(single, merged.train.rides), merged.valid)
+    cells = Cells(single, merged.train.rides)
+    unmerged = Examples(MODEL_B, merged.encoder, cells, merged.valid, single)
     a, b = (DurationRegressor.grow(data, SETTINGS.model_b) for data in (merged, unmerged))
     assert_same_rows(records(a.predict(standers)), records(b.predict(standers)))
 
@@ -92,20 +96,41 @@ def test_categories_are_unordered(rows):
     assert {stop for (stop,) in warned.collect()} == {"S1", "S3", "S5", "S7"}
 
 
-def test_a_model_has_the_same_codes_as_the_code_job(spark, rows, models):
-    assert_same_rows(records(models.code_table(spark)), records(fit_codes(rows.where(is_train()))))
+def test_a_model_has_the_same_codes_as_the_code_job(rows, models):
+    assert_same_rows(records(models.code_table()), records(fit_codes(rows.where(is_train()))))
 
 
-def test_thin_and_surplus_categories_share_the_slot_of_unknown_ones(monkeypatch):
-    def slots(sizes):
-        counts = {"weather": sizes, "headway_sec": {}}
-        return encoding.FeatureEncoder.from_counts(["weather"], counts).slots["weather"]
+def test_more_categories_than_the_learner_takes_are_refused(rows, monkeypatch):
+    monkeypatch.setattr(encoding, "MOST_CATEGORIES", 7)
+    with pytest.raises(encoding.TooManyCategories, match="board_stop_id has 8 values"):
+        prepare(rows)
 
-    assert slots({"a": 15, "b": 500, "c": 30, "d": 10}) == [2, 0, 1, 2, 2]
-    assert slots({"a": 3, "b": 500, "c": 30}) == [0, 0, 1, 0]
-    assert slots({}) == [0]
-    monkeypatch.setattr(encoding, "MAX_SLOTS", 1)
-    assert slots({"a": 40, "b": 500, "c": 30}) == [1, 0, 1, 1]
+
+def test_a_category_of_one_ride_and_a_second_of_headway_can_decide(spark):
+    rides = [ride(n, headway_sec=600.0 + n % 2, is_standing="NY"[n % 2]) for n in range(40)]
+    rides.append(ride(99, route_id="rare", headway_sec=600.0, is_standing="Y"))
+    rows = split(frame(spark, "roster", rides))
+    examples = prepare(rows, ["route_id", "headway_sec"], [MODEL_A])[MODEL_A]
+    model = StandingClassifier.grow(examples, TreeSettings(rounds=1, leaves=4, min_leaf_rows=1))
+    assert all((row["proba"] > 0.5) == row["y"] for row in records(model.predict(rows)))
+
+
+@pytest.mark.parametrize("feature, unknown", [("route_id", "never seen"), ("weather", None)])
+def test_an_unknown_category_is_scored_as_average_not_as_the_commonest(spark, feature, unknown):
+    rng, rates = random.Random(7), {"common": 0.95, "a": 0.05, "b": 0.1, "c": 0.45, "d": 0.55}
+    values = [*rates, "common"] * 500
+    rides = [
+        ride(n, hour=n % 24, headway_sec=float(n), is_standing="NY"[rng.random() < rates[value]])
+        | {feature: value}
+        for n, value in enumerate(rng.sample(values, len(values)))
+    ]
+    asked = [ride(-n, DECEMBER) | {feature: value} for n, value in enumerate([unknown, *rates], 1)]
+    rows = split(frame(spark, "roster", rides + asked))
+    examples = prepare(rows, [feature, "headway_sec"], [MODEL_A])[MODEL_A]
+    model = StandingClassifier.grow(examples, TreeSettings(rounds=3, leaves=4, min_leaf_rows=200))
+    proba = dict(model.predict(rows.where(~is_train())).select(feature, "proba").collect())
+    assert proba["common"] > 0.85
+    assert proba[unknown] == pytest.approx(examples.train.label_mean, abs=0.15)
 
 
 def test_saved_models_score_any_row_as_the_fitted_ones_do(spark, odd_tables, models, saved):
@@ -139,9 +164,9 @@ def test_a_missing_or_incomplete_model_is_named(spark, tmp_path):
         StandingClassifier.load(spark, str(tmp_path))
 
 
-def test_gains_add_up_to_the_squared_error_taken_away(spark, rows, examples, models, saved):
-    ranking = models.duration.importance(spark, saved)
+def test_gains_add_up_to_the_squared_error_taken_away(rows, examples, models, saved):
     train = examples[MODEL_B].train
+    ranking = models.duration.importance(saved, train, models.duration.losses(train))
     variance = rows.where(is_train()).agg(F.var_pop("seconds_label")).first()[0]
     taken_away = (variance - models.duration.losses(train)[-1]) * train.rides
     assert sum(gain for _, gain in ranking.values()) == pytest.approx(taken_away)
@@ -149,6 +174,14 @@ def test_gains_add_up_to_the_squared_error_taken_away(spark, rows, examples, mod
     assert next(iter(ranking)) == "alight_stop_id" and ranking["weather"] == (0, 0.0)
 
 
+def test_gains_add_up_to_the_log_loss_taken_away(rows, examples, models, saved):
+    train, rides = examples[MODEL_A].train, rows.where(is_train())
+    ranking = models.standing.importance(saved, train, models.standing.losses(train))
+    unsplit = StandingClassifier.grow(examples[MODEL_A], TreeSettings(rounds=1, min_leaf_rows=9999))
+    before, after = (log_loss(model.predict(rides).toPandas()) for model in (unsplit, models[0]))
+    assert sum(gain for _, gain in ranking.values()) / train.rides == pytest.approx(before - after)
+
+
 @pytest.mark.parametrize(
     "losses, expected",
     [
@@ -162,9 +195,14 @@ def test_patience(losses, expected):
     assert apply_patience(losses, patience=2) == expected
 
 
-def test_short_fits_come_first_and_cost_at_most_a_third_more():
-    assert round_budgets(1000, 30) == [62, 250, 1000]
-    assert round_budgets(50, 30) == [50]
+def test_the_loss_curve_of_a_short_fit_sizes_the_next():
+    def after_trial(loss):
+        return next_budget([loss(n) for n in range(1, 61)], 1000, 30)
+
+    assert (next_budget([], 1000, 30), next_budget([], 50, 30)) == (60, 50)
+    assert after_trial(lambda n: 1 - n / 1000) == after_trial(lambda n: n**-0.1) == 1000
+    assert after_trial(lambda n: 1 + abs(n - 50) / 1000) == 2 * 60 + 30
+    assert 2 * 60 + 30 < after_trial(lambda n: 1 + 0.9**n) < 300
 
 
 def test_an_early_stop_saves_the_best_round_without_growing_the_rest(spark, tmp_path):
@@ -193,23 +231,18 @@ def test_too_little_to_learn_from_gives_a_constant_model(spark, train_rides):
     assert models.duration.quality(examples[MODEL_B]) == {"mae": None, "rmse": None}
 
 
-def test_penalised_leaf_values_equal_newton_steps_on_single_rides(rows, examples):
-    model = StandingClassifier.grow(examples[MODEL_A], TreeSettings(rounds=7, leaves=7))
-    encoded = model.encoder.assemble(model.encoder.encode(rows))
-    rides = model.trees.transform(encoded, {model.trees.leafCol: "leaves"}).collect()
-    leaves = np.array([row.leaves.toArray() for row in rides]).astype(int)
-    y, trains = np.array([(row.y, row.split_name == "train") for row in rides]).T
-
-    found = compare_penalties(model, examples[MODEL_A], [0.0, 50.0], learning_rate=0.3).collect()
-    assert len(found) == 2
-    for result in found:
-        log_odds = np.full(len(y), np.log((y @ trains + 0.5) / ((1 - y) @ trains + 0.5)))
-        for leaf in leaves.T:
-            p = 1 / (1 + np.exp(-log_odds))
-            curvature = np.bincount(leaf, p * (1 - p) * trains) + result.leaf_penalty
-            log_odds += 0.3 * (np.bincount(leaf, (y - p) * trains) / curvature)[leaf]
-        losses = np.log1p(np.exp(np.where(y == 1, -log_odds, log_odds)))
-        assert result.log_loss == pytest.approx(losses[trains == 0].mean())
+def test_without_a_penalty_a_model_stays_as_it_is(spark, rows, models, saved, tmp_path):
+    save_with_penalty(spark, StandingClassifier, saved, 0.0, str(tmp_path))
+    copy = StandingClassifier.load(spark, str(tmp_path))
+    assert records(copy.predict(rows)) == records(models.standing.predict(rows))
+
+
+def test_a_penalty_shrinks_each_leaf_by_its_share_of_rides(spark, rows, models, saved, tmp_path):
+    save_with_penalty(spark, DurationRegressor, saved, 50.0, str(tmp_path))
+    scored = models.duration.first_rounds(1).predict(rows.where(is_train() & in_model_b()), "plain")
+    scored = DurationRegressor.load(spark, str(tmp_path)).first_rounds(1).predict(scored).toPandas()
+    rides = scored.groupby("plain").plain.transform("size")
+    assert np.allclose(scored.predicted_seconds, scored.plain * rides / (rides + 50))
 
 
 @pytest.mark.parametrize("wrong", [{"rounds": 0}, {"learning_rate": 0}, {"feature_share": 1.5}])

@@ -5,10 +5,13 @@ import shutil
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressionModel
 
 from straphanger.cli import build_parser, main
 from straphanger.operators import golden, run_records, run_texts
-from straphanger.plans import golden_samples, serving
+from straphanger.plans import golden_samples, handover, serving
 from straphanger.plans.merge import merged_name
 from straphanger.plans.release import ReleaseSettings, release
 from straphanger.queries import requests as request_queries
@@ -113,15 +116,16 @@ def test_golden_samples_are_encoded_with_the_exported_codes(output, samples):
 
 def test_rides_that_a_model_cannot_encode_are_never_drawn(spark, output, odd_tables, tmp_path):
     roster, folder = table_path(odd_tables, "roster"), str(tmp_path / "golden")
-    drawn = records(golden_samples.build_samples(spark, roster, str(output / "deploy"), folder))
+    deployed = str(output / "deploy"), str(output / "codes")
+    drawn = records(golden_samples.build_samples(spark, roster, *deployed, folder))
     assert len(drawn) == 20 and {row["weather"] for row in drawn} == {"맑음"}
     skipped = by_key(spark.read.parquet(f"{folder}/skipped"), "model_name", "feature", "category")
     assert skipped["model_b", "weather", "비"]["rides"] > 0
 
 
 def test_verification_passes_and_then_names_altered_samples(spark, output, samples, tmp_path):
-    models = str(output / "deploy")
-    assert golden_samples.verify_samples(spark, models, str(output / "golden")).count() == 20
+    models, codes = str(output / "deploy"), str(output / "codes")
+    assert golden_samples.verify_samples(spark, models, codes, str(output / "golden")).count() == 20
 
     altered = json.loads(json.dumps(samples))
     altered[2]["expected_output"]["model_a_proba_standing"] += 0.00001
@@ -130,7 +134,46 @@ def test_verification_passes_and_then_names_altered_samples(spark, output, sampl
     (tmp_path / "golden_test_samples.json").write_text(json.dumps(altered))
     named = r"\['golden_003', 'golden_006', 'golden_008'\]"
     with pytest.raises(golden_samples.GoldenMismatch, match=named):
-        run(f"verify-golden --models {models} --samples {tmp_path}")
+        run(f"verify-golden --models {models} --codes {codes} --samples {tmp_path}")
+
+
+def test_the_saved_trees_alone_give_every_output_for_the_stored_encoded_inputs(output, samples):
+    trees_a = GBTClassificationModel.load(str(output / "deploy" / "model_a" / "trees"))
+    trees_b = GBTRegressionModel.load(str(output / "deploy" / "model_b" / "trees"))
+    for sample in samples:
+        a, b = (Vectors.dense(*sample[f"encoded_input_{name}"].values()) for name in MODEL_NAMES)
+        expected = sample["expected_output"]
+        assert round(trees_a.predictProbability(a)[1], 6) == expected["model_a_proba_standing"]
+        assert round(trees_b.predict(b), 2) == expected["model_b_predicted_standing_seconds"]
+    counts = json.loads((output / "golden" / "sample_counts.json").read_bytes())
+    assert counts == {"common": 10, "rare": 5, "boundary": 5}
+
+
+def altered_codes(output, folder, feature, change):
+    """A copy of the exported codes in which model A's are wrong on purpose."""
+    shutil.copytree(output / "codes", folder, ignore=shutil.ignore_patterns("*.crc"))
+    codes = mapping(output, "model_a")
+    codes[feature] |= change(codes[feature])
+    (folder / "category_code_mapping_model_a.json").write_text(json.dumps(codes))
+    return f"--models {output}/deploy --codes {folder}"
+
+
+def test_two_swapped_codes_fail_the_samples_and_the_bulk_comparison(output, tmp_path):
+    def swap(codes):
+        return {"S1": codes["S2"], "S2": codes["S1"]}
+
+    deployed = altered_codes(output, tmp_path / "codes", "board_stop_id", swap)
+    with pytest.raises(golden_samples.GoldenMismatch, match="do not reproduce the samples"):
+        run(f"verify-golden {deployed} --samples {output}/golden")
+    merged = output / merged_name("town")
+    with pytest.raises(handover.HandoverMismatch, match="rides get other answers"):
+        run(f"score-like-backend --merged {merged} {deployed} --output {tmp_path}/scores")
+
+
+def test_a_wrong_code_that_no_sample_uses_fails_too(output, tmp_path):
+    deployed = altered_codes(output, tmp_path / "codes", "route_id", lambda _: {"retired": 0})
+    with pytest.raises(golden_samples.GoldenMismatch, match="retired"):
+        run(f"verify-golden {deployed} --samples {output}/golden")
 
 
 def test_an_unfinished_stage_is_done_again(spark, output, tmp_path):
