@@ -101,6 +101,11 @@ class Groups:
         """For each element, the ``values`` of its run combined into one."""
         return np.repeat(combine.reduceat(values, self.starts), self.sizes)
 
+    def first_where(self, holds: np.ndarray) -> np.ndarray:
+        """For each element, whether it is the first of its run for which something ``holds``."""
+        places = np.arange(len(holds))
+        return places == self.spread(np.minimum, np.where(holds, places, len(places)))
+
 
 class Words:
     """The words of some texts: the runs of anything but ASCII white space.

@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from straphanger.llm.arrays import Groups, Words, merge_spans, pieces, ranges, window_hashes
+from straphanger.llm.arrays import Groups, Words, as_lists, mix, pieces, ranges, window_hashes
 from straphanger.llm.corpus import attach, one_per_id, texts_of, total
-from straphanger.llm.occurrences import SPANS, SPANS_TYPE, Occurrences, mark_occurrences, spans_of
+from straphanger.llm.occurrences import SPANS, Occurrences, flat_spans, mark_occurrences
 from straphanger.llm.workspace import Workspace, store
 
 _BYTES_PER_WORD = 6
@@ -70,19 +70,16 @@ def _meets_block(records: np.ndarray, groups: Groups, block: int) -> tuple[np.nd
 
     A crowd of equal probes is taken for hits unasked, which is harmless and keeps groups small.
     """
-    places = np.arange(len(records))
-    blocks = np.where(records["position"] % block == 0, places, len(places))
-    first_block = groups.spread(np.minimum, blocks)
+    first_block = groups.first_where(records["position"] % block == 0)
     crowded = np.repeat(groups.sizes > _MOST_WAITING_PROBES, groups.sizes)
-    marked = crowded | (first_block < len(places))
-    return marked, ~marked | (places == first_block)
+    marked = crowded | groups.spread(np.logical_or, first_block)
+    return marked, ~marked | first_block
 
 
 def _windows_through_hits(piece: pa.RecordBatch, block: int, window: int) -> Occurrences:
     """Every way to extend a hit to the left and right until it is a full window."""
     words = Words(piece["text"])
-    rows = pc.list_parent_indices(piece["runs"]).to_numpy()
-    hit_starts, hit_ends = (part.to_numpy() for part in piece["runs"].flatten().flatten())
+    rows, hit_starts, hit_ends = flat_spans(piece["runs"])
     first = np.maximum(hit_starts - (window - block), 0)
     counts = np.maximum(np.minimum(hit_ends, words.counts[rows] - window + 1) - first, 0)
     wanted = np.zeros(len(words.starts), bool)
@@ -95,31 +92,46 @@ def _windows_through_hits(piece: pa.RecordBatch, block: int, window: int) -> Occ
 
 
 def _is_in_later_document(records: np.ndarray, groups: Groups) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the windows outside their first document. Of those inside, one stands for all."""
     later = records["doc_id"] > groups.spread(np.minimum, records["doc_id"])
-    return later, ~later
+    return later, groups.first_where(~later)
+
+
+def _removed_spans(words: Words, runs: pa.Array, window: int) -> tuple[np.ndarray, ...]:
+    """The row, first word and end of each maximal run of words under a marked window.
+
+    A window that equals a marked one of the same text counts as marked too.
+    """
+    rows, starts, ends = flat_spans(runs)
+    row_of = np.repeat(np.arange(len(runs)), words.counts)
+    keys = window_hashes(words.hashes(), window) ^ mix(row_of.astype(np.uint64))
+    marked = keys[ranges(words.offsets[rows] + starts, ends - starts)]
+    rows = np.unique(rows)
+    windows = ranges(words.offsets[rows], words.counts[rows] - window + 1)
+    windows = windows[pc.is_in(keys[windows], pa.array(marked)).to_numpy(zero_copy_only=False)]
+    gaps = np.diff(windows, prepend=0) > window
+    chains = Groups(np.cumsum(gaps) + row_of[windows])
+    firsts = windows[chains.starts]
+    return row_of[firsts], firsts, windows[chains.offsets[1:] - 1] + window
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         words = Words(piece["text"])
-        data = words.data.tobytes()
-        spans = [
-            merge_spans((start, end + window - 1) for start, end in runs)
-            for runs in spans_of(piece["runs"])
-        ]
-        kept = []
-        for row, removed in enumerate(spans):
-            first, edges = words.offsets[row], [words.text_starts[row]]
-            for start, end in removed:
-                edges += [words.starts[first + start], words.ends[first + end - 1]]
-            edges.append(words.text_starts[row + 1] - 1)
+        rows, starts, ends = _removed_spans(words, piece["runs"], window)
+        offsets = np.searchsorted(rows, np.arange(len(piece) + 1))
+        cuts = np.column_stack([words.starts[starts], words.ends[ends - 1]])
+        data, kept = words.data.tobytes(), []
+        for row, own in enumerate(np.split(cuts, offsets[1:-1])):
+            edges = [words.text_starts[row], *own.flat, words.text_starts[row + 1] - 1]
             kept.append(b"".join(data[a:b] for a, b in zip(edges[0::2], edges[1::2])))
+        bounds = [(edge - words.offsets[rows]).astype(np.int32) for edge in (starts, ends)]
         yield pa.record_batch(
             {
                 "doc_id": piece["doc_id"],
                 "n_words": words.counts,
-                "n_removed": [sum(end - start for start, end in removed) for removed in spans],
-                "spans": pa.array(spans, SPANS_TYPE),
+                "n_removed": np.bincount(rows, ends - starts, len(piece)).astype(np.int64),
+                "spans": as_lists(pa.StructArray.from_arrays(bounds, ["start", "end"]), offsets),
                 "text": pa.array(kept, pa.binary()).view(pa.string()),
             }
         )

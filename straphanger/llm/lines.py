@@ -27,7 +27,14 @@ from pyspark.sql import functions as F
 
 from straphanger.llm import arrays, corpus
 from straphanger.llm.arrays import Groups, Words, pieces, ranges
-from straphanger.llm.occurrences import PACKED, Occurrences, bucket_count, mark_occurrences, pack
+from straphanger.llm.occurrences import (
+    PACKED,
+    Occurrences,
+    bucket_count,
+    flat_spans,
+    mark_occurrences,
+    pack,
+)
 from straphanger.llm.workspace import Workspace, store
 
 _LINE = ["doc_id", "line"]
@@ -248,9 +255,9 @@ class _LineSets:
 
 
 def _outside_runs(runs: pa.Array, first_lines: np.ndarray) -> np.ndarray:
-    starts, ends = (part.to_numpy() for part in runs.flatten().flatten())
+    rows, starts, ends = flat_spans(runs)
     chosen = np.ones(first_lines[-1], bool)
-    chosen[ranges(first_lines[pc.list_parent_indices(runs)] + starts, ends - starts)] = False
+    chosen[ranges(first_lines[rows] + starts, ends - starts)] = False
     return chosen
 
 

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from straphanger.llm.arrays import Groups, as_binary, as_lists, flatten, mix, pieces
@@ -107,6 +108,12 @@ def spans_of(column: pa.Array) -> list[list[tuple[int, int]]]:
     return [[(span["start"], span["end"]) for span in row or ()] for row in column.to_pylist()]
 
 
+def flat_spans(column: pa.Array) -> tuple[np.ndarray, ...]:
+    """The row, start and end of every span in a column of ``SPANS``."""
+    parts = pc.list_parent_indices(column), *column.flatten().flatten()
+    return tuple(part.to_numpy() for part in parts)
+
+
 def _apply(rule: Rule, records: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(np.ascontiguousarray(keys))
     sizes = Groups(keys[order]).sizes
