@@ -17,6 +17,9 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # On inputs this small, compiling costs more than running.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
