@@ -23,6 +23,7 @@ THRESHOLD = 0.3
 
 _LEVEL = 3
 _SNIPPET_BYTES = 1024
+_FEWEST_SNIPPETS = 16
 _FOLDS = 4
 _RIDGE = 0.05
 
@@ -130,8 +131,8 @@ def _draw_sample(
 def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
     """Up to ``size`` bytes that are typical of ``texts``; so few texts are their own dictionary."""
     joined = b"\n".join(texts)
-    if len(joined) <= size:
-        return joined
+    if len(joined) <= max(size, _FEWEST_SNIPPETS * _SNIPPET_BYTES):
+        return joined[:size]
     snippets = [joined[at : at + _SNIPPET_BYTES] for at in range(0, len(joined), _SNIPPET_BYTES)]
     return zstandard.train_dictionary(size, snippets, k=200, d=8, level=_LEVEL).as_bytes()
 
