@@ -8,6 +8,9 @@ Pairs never become rows. Documents meet in *tiles* of bounded size, and a tile g
 of them belong together. In a first round each document goes to the tile of its neighbourhood,
 which settles nearly all buckets at linear cost. The buckets that still hold several components are
 then compared in full, tile by tile, leaving out the pairs inside their largest component.
+
+Many texts that only share a template would make that quadratic. So shingles that no other candidate
+has are counted first, and a document with too many of them to be linked is not seated at all.
 """
 
 from __future__ import annotations
@@ -34,7 +37,8 @@ from straphanger.llm.arrays import (
     window_hashes,
 )
 from straphanger.llm.components import connected_components
-from straphanger.llm.corpus import attach, join_skewed, one_per_id, texts_of, without_ids
+from straphanger.llm.corpus import attach, join_skewed, one_per_id, texts_of, total, without_ids
+from straphanger.llm.occurrences import Occurrences, mark_occurrences, occurs_twice
 from straphanger.llm.workspace import Workspace, store
 
 _SHINGLES_AT_ONCE = 1024
@@ -109,7 +113,7 @@ def _groups(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
         sets = workspace.store(
             attach(texts, pivots, "inner").mapInArrow(
                 partial(_full_sets, settings=settings),
-                "doc_id bigint, pivot bigint, weight bigint, shingles binary, signature binary",
+                "doc_id bigint, pivot bigint, size bigint, shingles binary, signature binary",
             )
         )
         roots = _link_buckets(members, sets, settings, workspace)
@@ -141,38 +145,75 @@ def _link_buckets(
             lambda tile: _link_tile(tile, settings), "node bigint, root bigint"
         )
 
-    seats = workspace.store(_neighbourhood_seats(sets, settings))
+    seats = workspace.store(_neighbourhood_seats(_candidates(sets, settings, workspace), settings))
     roots = connected_components(links_in(seats), workspace)
     standing = (
         seats.where("draw = 0")
         .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", "weight", "tile", F.coalesce("root", "doc_id").alias("component"))
+        .select("doc_id", "size", "n_own", "tile", F.coalesce("root", "doc_id").alias("component"))
     )
     seats = workspace.store(_bucket_seats(members.join(standing, "doc_id"), settings))
+    if seats.isEmpty():
+        return roots
     return connected_components(roots.union(links_in(seats)), workspace)
 
 
+def _candidates(sets: DataFrame, settings: MinHashSettings, workspace: Workspace) -> DataFrame:
+    """The documents that could have a link, each with ``n_own`` shingles that no other has."""
+
+    def shingles(piece: pa.RecordBatch) -> Occurrences:
+        hashes, offsets = flatten(piece["text"], np.uint64)
+        doc_ids = np.repeat(piece["doc_id"].to_numpy(), np.diff(offsets))
+        return Occurrences(hashes, hashes.astype(np.uint32), doc_ids, ranges(0, np.diff(offsets)))
+
+    rows = sets.select("doc_id", F.col("shingles").alias("text"))
+    shared = mark_occurrences(rows, shingles, occurs_twice, total(sets, "size"), key_bytes=4)
+    n_shared = F.aggregate("runs", F.lit(0), lambda n, run: n + run["end"] - run["start"])
+    return workspace.store(
+        attach(sets.select("doc_id", "pivot", "size"), shared, "inner")
+        .select("doc_id", "pivot", "size", (F.col("size") - n_shared).alias("n_own"))
+        .where(_could_link(F.lit(0), settings))
+    )
+
+
+def _could_link(partners_own: Column, settings: MinHashSettings) -> Column:
+    """Whether the threshold is within reach, as own shingles add to the union alone."""
+    size = F.col("size")
+    return 100 * (size - F.col("n_own")) >= settings.min_percent * (size + partners_own)
+
+
+def _weight() -> Column:
+    return F.sum(F.col("size") + _DOCUMENT_WEIGHT)
+
+
 def _blocks(weight: Column, settings: MinHashSettings) -> Column:
     return F.ceil(weight / settings.block_shingles)
 
 
-def _neighbourhood_seats(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+def _neighbourhood_seats(candidates: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Seat documents with the others of their pivot.
 
-    A large neighbourhood is dealt into tiles twice, independently, so that its tiles overlap and
-    its near copies end up in one component although no tile sees them all.
+    A large neighbourhood is dealt into tiles twice, independently, and its least peculiar document
+    is a guest in all tiles of the second draw. So its near copies end up in one component although
+    no tile sees them all.
     """
-    sizes = sets.groupBy("pivot").agg(_blocks(F.sum("weight"), settings).alias("blocks"))
+    neighbourhoods = candidates.groupBy("pivot").agg(
+        _blocks(_weight(), settings).alias("blocks"),
+        F.min(F.struct("n_own", "doc_id"))["doc_id"].alias("guest"),
+    )
     draws = F.sequence(F.lit(0), (F.col("blocks") > 1).cast("int"))
-    block = F.pmod(F.xxhash64("doc_id", "draw"), "blocks")
+    everywhere = F.when(F.expr("draw = 1 AND doc_id = guest"), F.expr("sequence(0, blocks - 1)"))
+    blocks = everywhere.otherwise(F.array(F.pmod(F.xxhash64("doc_id", "draw"), "blocks")))
     return (
-        join_skewed(sets.select("doc_id", "pivot", "weight"), sizes, "pivot")
+        join_skewed(candidates, neighbourhoods, "pivot")
         .withColumn("draw", F.explode(draws))
+        .withColumn("block", F.explode(blocks))
         .select(
             "doc_id",
-            "weight",
+            "size",
+            "n_own",
             "draw",
-            F.xxhash64("pivot", "draw", block).alias("tile"),
+            F.xxhash64("pivot", "draw", "block").alias("tile"),
             F.lit(_ANY_BAND).alias("band"),
             F.col("doc_id").alias("component"),
         )
@@ -186,8 +227,10 @@ def _bucket_seats(members: DataFrame, settings: MinHashSettings) -> DataFrame:
     its largest component and the rest are cut into blocks, the rest numbered first, and each block
     of the rest shares a tile with every other block.
     """
+    fewest = members.groupBy("bucket").agg(F.min("n_own").alias("fewest"))
+    members = join_skewed(members, fewest, "bucket").where(_could_link(F.col("fewest"), settings))
     parts = members.groupBy("bucket", "component").agg(
-        F.sum("weight").alias("weight"), F.min("tile").alias("low"), F.max("tile").alias("high")
+        _weight().alias("weight"), F.min("tile").alias("low"), F.max("tile").alias("high")
     )
     unsettled = (
         parts.groupBy("bucket")
@@ -306,7 +349,7 @@ def _full_sets(
             {
                 "doc_id": piece["doc_id"],
                 "pivot": piece["pivot"],
-                "weight": [len(shingles) + _DOCUMENT_WEIGHT for shingles in sets],
+                "size": [len(shingles) for shingles in sets],
                 "shingles": [shingles.tobytes() for shingles in sets],
                 "signature": [signature.tobytes() for signature in _signatures(sets, settings)],
             }

@@ -39,6 +39,11 @@ Rule = Callable[[np.ndarray, Groups], tuple[np.ndarray, np.ndarray]]
 them are marked, and which must still meet the occurrences of that value elsewhere."""
 
 
+def occurs_twice(records: np.ndarray, groups: Groups) -> tuple[np.ndarray, np.ndarray]:
+    """The rule that marks every occurrence of a value that has several."""
+    return np.ones(len(records), bool), groups.is_first
+
+
 def bucket_count(spark: SparkSession, n_records: int, per_bucket: int = BUCKET_RECORDS) -> int:
     """Enough buckets to keep each small, and to give every shuffle partition some."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_records // per_bucket))

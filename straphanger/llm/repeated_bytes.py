@@ -34,7 +34,14 @@ from straphanger.llm.arrays import (
     ranges,
 )
 from straphanger.llm.corpus import attach, one_per_id, texts_of, total
-from straphanger.llm.occurrences import SPANS, SPANS_TYPE, Occurrences, mark_occurrences, spans_of
+from straphanger.llm.occurrences import (
+    SPANS,
+    SPANS_TYPE,
+    Occurrences,
+    mark_occurrences,
+    occurs_twice,
+    spans_of,
+)
 from straphanger.llm.suffix_array import suffix_ranks
 from straphanger.llm.workspace import Workspace, store
 
@@ -95,7 +102,7 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 400) -> DataFra
     with Workspace(texts.sparkSession) as workspace:
         n_phrases = 3 * total(texts, F.length("text")) // (parser.choices + 1)
         phrases = partial(_phrases, parser=parser)
-        shared = workspace.store(mark_occurrences(long_texts, phrases, _occurs_twice, n_phrases))
+        shared = workspace.store(mark_occurrences(long_texts, phrases, occurs_twice, n_phrases))
         suffixes = workspace.store(
             attach(long_texts, shared, "inner").mapInArrow(
                 partial(_suffixes, parser=parser),
@@ -109,7 +116,7 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 400) -> DataFra
         n_windows = total(edges.select(F.inline("edges")), F.expr("end - start"))
         windows = partial(_edge_windows, length=min_bytes)
         edge_texts = attach(long_texts, edges, "inner")
-        checked = mark_occurrences(edge_texts, windows, _occurs_twice, n_windows)
+        checked = mark_occurrences(edge_texts, windows, occurs_twice, n_windows)
         runs = F.concat("repeats", F.coalesce("runs", F.array())).alias("runs")
         repeats = store(attach(tiles, checked).select("doc_id", runs))
     return attach(texts, repeats).mapInArrow(
@@ -118,10 +125,6 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 400) -> DataFra
     )
 
 
-def _occurs_twice(records: np.ndarray, groups: Groups) -> tuple[np.ndarray, np.ndarray]:
-    return np.ones(len(records), bool), groups.is_first
-
-
 def _slices(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
     return [text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 

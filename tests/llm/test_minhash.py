@@ -7,7 +7,7 @@ from straphanger.llm.minhash import MinHashSettings, drop_near_duplicates, near_
 from straphanger.llm.workspace import Workspace
 from tests.llm import brute_force
 from tests.llm.support import documents, edited, prose, with_odd_rows
-from tests.support import by_key
+from tests.support import by_key, shuffled_rows
 
 
 def test_components_of_a_path_a_star_and_odd_links(spark):
@@ -48,6 +48,18 @@ def test_equals_brute_force(spark, block_shingles):
     assert all(row["kept"] == (key == row["component_id"]) for key, row in found.items())
 
 
+@pytest.mark.parametrize("with_template", [False, True])
+def test_variants_of_one_template_are_not_all_compared(spark, with_template):
+    """Each variant is 91% like the bare template, but only 83% like any other variant."""
+    template = " ".join(f"w{number}" for number in range(104))
+    texts = [template + "".join(f" own{n}x{k}" for k in range(10)) for n in range(600)]
+    table = documents(spark, enumerate(texts + [template] * with_template))
+    settings, results = MinHashSettings(min_percent=85, block_shingles=5_000), []
+    cost = shuffled_rows(spark, lambda: results.append(near_duplicate_groups(table, settings)))
+    assert results[0].where("kept").count() == (1 if with_template else 600)
+    assert cost < 10 * settings.bands * len(texts)
+
+
 def test_no_documents(spark):
     empty = documents(spark, [])
     kept = drop_near_duplicates(empty)
