@@ -59,6 +59,7 @@ _LEVELS_PER_DOUBLING = 4
 _COUNT_RANGES = 256
 _ENTRIES_PER_BUCKET = 150_000
 _PAIRS_AT_ONCE = 1 << 18
+_SIZE_CLASS_RATIO = 1.03
 
 
 @dataclass(frozen=True)
@@ -404,36 +405,48 @@ def _decide(
 ) -> DataFrame:
     """The undecided lines that match any earlier line under their ``word``.
 
-    The entries and the probes of a word are both cut into slices, and every slice of the one meets
-    every slice of the other. They bring their sets along, so a search ends at its first match.
+    The entries of a word are divided by size, and a probe visits only the size classes that its
+    filters allow. There both are cut into slices, and every slice of the one meets every slice of
+    the other. They bring their sets along, so a search ends at its first match.
     """
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(_SIZE_CLASS_RATIO, size))
+
+    percent, size, asks = settings.min_percent, F.col("size").cast("bigint"), F.col("asks")
+    smallest = F.ceil(size * percent / 100)
+    largest = F.floor((size - F.col("position")) * (100 + percent) / percent) - size
     entries = _entries_under(undecided.select("word"), texts, levels, settings, workspace)
-    entries = entries.join(undecided.withColumn("is_probe", F.lit(True)), [*_LINE, "word"], "left")
-    weight, slice_weight = F.col("size") + 8, 8 * settings.slice_entries
+    probes = (
+        entries.join(undecided, [*_LINE, "word"], "left_semi")
+        .withColumn("size_class", F.explode(F.sequence(size_class(smallest), size_class(largest))))
+        .withColumn("asks", F.lit(True))
+    )
+    entries = entries.withColumns({"size_class": size_class(size), "asks": F.lit(False)})
+    both = entries.unionByName(probes)
+
+    weight, slice_weight = size + 8, 8 * settings.slice_entries
     slices = workspace.store(
-        entries.groupBy("word")
+        both.groupBy("word", "size_class")
         .agg(
             F.sum(weight).alias("weight"),
-            F.ceil(F.sum(weight) / slice_weight).alias("entry_slices"),
-            F.ceil(F.sum(F.when(F.col("is_probe"), weight)) / slice_weight).alias("probe_slices"),
+            F.ceil(F.sum(F.when(~asks, weight)) / slice_weight).alias("entry_slices"),
+            F.ceil(F.sum(F.when(asks, weight)) / slice_weight).alias("probe_slices"),
+            (F.min(F.when(~asks, size)) <= F.max(F.when(asks, largest))).alias("is_in_reach"),
         )
-        .where("probe_slices > 0")
+        .where("is_in_reach")
     )
-    shipped = 2 * corpus.total(slices, F.col("weight") * F.col("probe_slices"))
+    shipped = 2 * corpus.total(slices, F.col("weight") * F.least("entry_slices", "probe_slices"))
     n_buckets = bucket_count(texts.sparkSession, shipped, 2 * slice_weight)
 
-    def seats(is_probe: bool, own: str, opposite: str) -> Column:
-        def seat(other: Column) -> Column:
-            mine = F.pmod(F.xxhash64(*_LINE), own)
-            tile = F.xxhash64("word", *((mine, other) if is_probe else (other, mine)))
-            return F.struct(F.pmod(tile, n_buckets).alias("bucket"), F.lit(is_probe).alias("asks"))
-
-        return F.transform(F.sequence(F.lit(0), F.col(opposite) - 1), seat)
-
-    as_entry = seats(False, "entry_slices", "probe_slices")
-    as_both = F.concat(as_entry, seats(True, "probe_slices", "entry_slices"))
-    seated = corpus.join_skewed(entries, slices, "word").select(
-        *_ENTRY.names, "words", F.inline(F.when(F.col("is_probe"), as_both).otherwise(as_entry))
+    own_slices = F.when(asks, F.col("probe_slices")).otherwise(F.col("entry_slices"))
+    opposite_slices = F.col("entry_slices") + F.col("probe_slices") - own_slices
+    meeting = F.array(F.pmod(F.xxhash64(*_LINE), own_slices), "opposite")
+    tile = F.xxhash64("word", "size_class", F.when(asks, meeting).otherwise(F.reverse(meeting)))
+    seated = (
+        corpus.join_skewed(both, slices, "word", "size_class")
+        .withColumn("opposite", F.explode(F.sequence(F.lit(0), opposite_slices - 1)))
+        .select(*_ENTRY.names, "words", "asks", F.pmod(tile, n_buckets).alias("bucket"))
     )
     return seated.groupBy("bucket").applyInArrow(
         lambda tiles: _decide_tiles(tiles, settings), "doc_id bigint, line int"
