@@ -85,7 +85,3 @@ def total(rows: DataFrame, amount: Column | str) -> int:
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once even if ``use`` needs it for every element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
-def words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)

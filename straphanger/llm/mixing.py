@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from straphanger.llm.corpus import attach, one_per_id, quoted, texts_of, unused_name, words
+from straphanger.llm.corpus import attach, one_per_id, quoted, texts_of, unused_name
 from straphanger.llm.workspace import Workspace, store
 from straphanger.session import small_table
 
@@ -26,6 +26,8 @@ MOST_DOMAINS = 64
 MOST_SOURCES = 10_000
 UNLABELLED = "unlabelled"
 
+# One match per word. The classifier sees the group: the word's leading letters and digits.
+_WORD_STEM = r"(?=\S)([\p{L}\p{N}]*+)\S*+"
 _WORD_SLOTS = 1 << 16
 _STEPS_BETWEEN_STORES = 8
 _SAFE_STRIDE, _LONGEST_STRIDE = 0.5, 16.0
@@ -151,7 +153,8 @@ def _collect_few(rows: DataFrame, most: int, what: str) -> list:
 
 def _word_slots(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per word with its hashed ``slot``, and one with null for a text without words."""
-    each = rows.select(*keep, F.explode_outer(words("text")).alias("word"))
+    stems = F.regexp_extract_all(F.lower("text"), F.lit(_WORD_STEM), 1)
+    each = rows.select(*keep, F.explode_outer(stems).alias("word"))
     slot = F.when(F.col("word").isNotNull(), F.pmod(F.xxhash64("word"), _WORD_SLOTS))
     return each.select(*keep, slot.alias("slot"))
 
