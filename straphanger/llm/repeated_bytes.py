@@ -71,6 +71,11 @@ class _Parser:
         """How far into a window the last pick begins that sees only bytes of the window."""
         return self.length - self.choices - self.gram + 1
 
+    @property
+    def sure_bytes(self) -> int:
+        """The fewest bytes that the whole phrases of a window have together."""
+        return self.reach - self.choices + 1
+
     def anchors(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The anchors of a text, and the bounds of the runs of positions that pick each."""
         grams = eight_bytes(text)[: len(text) - self.gram + 1] << (64 - 8 * self.gram)
@@ -100,9 +105,7 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 400) -> DataFra
     texts = texts_of(one_per_id(documents)).withColumn("text", F.col("text").cast("binary"))
     long_texts = texts.where(F.length("text") >= min_bytes)
     with Workspace(texts.sparkSession) as workspace:
-        n_phrases = 3 * total(texts, F.length("text")) // (parser.choices + 1)
-        phrases = partial(_phrases, parser=parser)
-        shared = workspace.store(mark_occurrences(long_texts, phrases, occurs_twice, n_phrases))
+        shared = workspace.store(_shared_phrases(long_texts, parser))
         suffixes = workspace.store(
             attach(long_texts, shared, "inner").mapInArrow(
                 partial(_suffixes, parser=parser),
@@ -125,6 +128,15 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 400) -> DataFra
     )
 
 
+def _shared_phrases(texts: DataFrame, parser: _Parser) -> DataFrame:
+    """The ``runs`` of phrases that occur elsewhere too and are enough to fill a window."""
+    n_phrases = 3 * total(texts, F.length("text")) // (parser.choices + 1)
+    shared = mark_occurrences(texts, partial(_phrases, parser=parser), occurs_twice, n_phrases)
+    fewest = parser.sure_bytes / parser.choices
+    enough = F.filter("runs", lambda run: run["end"] - run["start"] >= fewest)
+    return shared.withColumn("runs", enough).where(F.size("runs") > 0)
+
+
 def _slices(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
     return [text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
@@ -170,7 +182,7 @@ def _suffixes_of_text(
     sure_ends = np.where(alike.sizes > 1, ends[alike.offsets[1:] - 1], 0)
     live, ends, tiles = live[alike.starts], ends[alike.starts], tiles[alike.starts]
 
-    prefix_ends = np.searchsorted(anchors, anchors[live] + parser.reach - parser.choices + 1)
+    prefix_ends = np.searchsorted(anchors, anchors[live] + parser.sure_bytes)
     prefix_sizes = np.minimum(prefix_ends - live, _PREFIX_PHRASES)
     needed = np.unique(ranges(live, prefix_sizes))
     symbols, _ = fingerprints(_slices(text, anchors[needed], anchors[needed + 1]))
