@@ -38,8 +38,9 @@ CELLS_PER_STAND_IN = 16
 STAND_IN_WEIGHT = 1e-12
 
 # Every level of every tree is a Spark job, so a task should be neither trivial nor huge.
-CELLS_OF_ONE_TASK = 5_000
-MAX_CELLS_PER_TASK = 2_000_000
+MIN_CELLS_PER_TASK = 25_000
+MAX_CELLS_PER_TASK = 500_000
+USUAL_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -171,9 +172,9 @@ def _arranged_for_boosting(cells: DataFrame, count: int) -> DataFrame:
 
     Near ties between splits are decided by the order in which sums are taken. Fixing it keeps the
     order of the input, the valid rides and the size of the cluster from having any effect on a
-    model. The number of tasks is a power of two, and doubles as the cells grow fourfold.
+    model.
     """
-    tasks = 2 ** round(math.log(max(count / CELLS_OF_ONE_TASK, 1), 4))
-    tasks = max(tasks, math.ceil(count / MAX_CELLS_PER_TASK))
+    tasks = min(count // MIN_CELLS_PER_TASK, USUAL_TASKS)
+    tasks = max(1, tasks, math.ceil(count / MAX_CELLS_PER_TASK))
     identity = F.xxhash64(ENCODED, "label", "weight")
     return materialize(cells.repartition(tasks, identity).sortWithinPartitions(identity))
