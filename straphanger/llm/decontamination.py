@@ -6,18 +6,24 @@ the slots consistently: where the item has the same name twice, so must the docu
 values must stay different. Windows of the plain lower-cased tokens are joined as well, so that a
 copy is found whatever its case and however many slots it has.
 
+A phrase may stand in many items and in a large part of the corpus. Two exact steps keep that from
+pairing them all: documents with the same hits are judged once, and an item's stock phrases, too
+short to be a leak, are looked up only for the documents that match it elsewhere as well.
+
 Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from straphanger.llm.corpus import attach, one_per_id, texts_of, without_ids
+from straphanger.llm.corpus import attach, join_skewed, one_per_id, texts_of, without_ids
 from straphanger.llm.workspace import Workspace, store
+from straphanger.operators.joins import join_lookup
 
 # Numbers written out, and the units of measure and money that are recognised after a number.
 NUMBER_WORDS = """
@@ -39,7 +45,7 @@ _PLACEHOLDERS = (
     (rf"(<number>) (?i:(?:{'|'.join(UNITS)})s?)(?= )| {_SIGNS}", "$1 <unit>"),
     (r" \p{Lu}\p{Ll}\S*+", " <name>"),
 )
-_MOST_BROADCAST_KEYS = 2_000_000
+_FILTER_BITS_PER_KEY = 3
 
 
 @dataclass(frozen=True)
@@ -49,6 +55,9 @@ class LeakSettings:
     A shorter item must be covered whole, and one under ``shortest_item`` tokens is too common a
     phrase to look for. A template window needs ``min_words`` tokens that are not slots.
     Consistency is the share of the distinct substitutions that a one-to-one mapping could explain.
+
+    The items' windows are broadcast as a Bloom filter of at most ``filter_blocks`` 64-bit numbers.
+    That has no effect on results; allow one block for every five tokens of the benchmark.
     """
 
     window: int = 8
@@ -56,6 +65,18 @@ class LeakSettings:
     shortest_item: int = 5
     min_words: int = 4
     min_consistency: float = 0.8
+    filter_blocks: int = 1 << 21
+
+
+class _Judgement(NamedTuple):
+    """``cases`` gives each ``doc_id`` with hits its ``case_id``, the smallest id that has the same
+    hits. ``leaks`` has a row per ``case_id`` and leaked item."""
+
+    cases: DataFrame
+    leaks: DataFrame
+
+    def per_document(self, notes: DataFrame) -> DataFrame:
+        return join_skewed(self.cases, notes, "case_id").drop("case_id")
 
 
 def find_leaks(
@@ -68,7 +89,8 @@ def find_leaks(
     equal texts count once, under their smallest id. Null or empty texts match nothing, and so does
     an empty table on either side. Ids follow the rules in :mod:`straphanger.llm.corpus`.
     """
-    return _leaks(texts_of(one_per_id(documents)), benchmark, settings)
+    judgement = _examine(texts_of(one_per_id(documents)), benchmark, settings)
+    return judgement.per_document(judgement.leaks)
 
 
 def flag_contaminated(
@@ -77,9 +99,9 @@ def flag_contaminated(
     """Per document ``contaminated``, ``n_items``, and the columns of its longest leak, if any."""
     texts = texts_of(one_per_id(documents))
     longest = F.max(F.struct("matched_tokens", "item_id", "item_tokens", "changed_slots"))
-    leaks = _leaks(texts, benchmark, settings).groupBy("doc_id")
-    leaks = leaks.agg(F.count("*").alias("n"), longest.alias("leak"))
-    return attach(texts.select("doc_id"), leaks).select(
+    judgement = _examine(texts, benchmark, settings)
+    leaks = judgement.leaks.groupBy("case_id").agg(F.count("*").alias("n"), longest.alias("leak"))
+    return attach(texts.select("doc_id"), judgement.per_document(leaks)).select(
         "doc_id",
         F.col("n").isNotNull().alias("contaminated"),
         F.coalesce("n", F.lit(0)).alias("n_items"),
@@ -92,18 +114,23 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents that leak no item, with all their columns."""
     documents = one_per_id(documents)
-    return without_ids(documents, _leaks(texts_of(documents), benchmark, settings))
+    judgement = _examine(texts_of(documents), benchmark, settings)
+    leaking = judgement.leaks.select("case_id").distinct()
+    return without_ids(documents, judgement.per_document(leaking))
 
 
-def _leaks(texts: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
+def _examine(texts: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> _Judgement:
     with Workspace(texts.sparkSession) as workspace:
         index = workspace.store(_item_windows(benchmark, settings))
-        n_keys, widths = index.agg(F.count("*"), F.collect_set("width")).first()
-        keys = index.select("key").distinct()
-        keys = F.broadcast(keys) if n_keys <= _MOST_BROADCAST_KEYS else workspace.store(keys)
-        windows = _document_windows(texts, sorted(widths) or [settings.window])
-        hits = workspace.store(windows.join(keys, "key", "left_semi"))
-        return store(_judge(hits.join(index, "key"), settings))
+        widths = sorted(index.agg(F.collect_set("width")).first()[0]) or [settings.window]
+        keys = workspace.store(index.groupBy("key").agg(F.count("*").alias("n_windows")))
+        hits = workspace.store(_hits(_document_windows(texts, widths), keys, settings))
+        cases = store(_cases(hits))
+
+        firsts = cases.where("doc_id = case_id")
+        hits = hits.join(firsts, "doc_id").drop("doc_id")
+        index = workspace.store(_mark_stock_phrases(index, keys, hits, settings))
+        return _Judgement(cases, store(_judge(_matches(hits, index), settings)))
 
 
 def _canonical(rows: DataFrame, *keep: str) -> DataFrame:
@@ -119,8 +146,8 @@ def _canonical(rows: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _starts(width: Column | int) -> Column:
-    return F.explode(F.sequence(F.lit(1), F.greatest(F.size("tokens") - width + 1, F.lit(1))))
+def _starts() -> Column:
+    return F.explode(F.sequence(F.lit(1), F.size("tokens") - F.col("width") + 1))
 
 
 def _item_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
@@ -130,7 +157,7 @@ def _item_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
         items.withColumn("item_tokens", F.size("tokens"))
         .where(F.col("item_tokens") >= settings.shortest_item)
         .withColumn("width", F.least("item_tokens", F.lit(settings.window)))
-        .withColumn("item_start", _starts(F.col("width")))
+        .withColumn("item_start", _starts())
         .withColumn("tokens", F.slice("tokens", "item_start", "width"))
         .withColumn("template", F.slice("template", "item_start", "width"))
     )
@@ -141,17 +168,79 @@ def _item_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
 
 
 def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    keys = [
-        F.xxhash64(F.slice(view, "start", width))
-        for view in ("tokens", "template")
-        for width in widths
-    ]
+    def window(view: str) -> Column:
+        return F.slice(view, "start", "width")
+
     return (
         _canonical(texts, "doc_id")
-        .withColumn("start", _starts(widths[0]))
-        .withColumn("key", F.explode(F.array(*keys)))
-        .select("doc_id", "start", "key", F.slice("tokens", "start", widths[-1]).alias("found"))
+        .withColumn("width", F.explode(F.lit(widths)))
+        .where(F.size("tokens") >= F.col("width"))
+        .withColumn("start", _starts())
+        .withColumns({f"{view}_key": F.xxhash64(window(view)) for view in ("tokens", "template")})
+        .withColumn("key", F.explode(F.array("tokens_key", F.nullif("template_key", "tokens_key"))))
+        .select("doc_id", "start", "key", window("tokens").alias("found"))
+    )
+
+
+def _hits(windows: DataFrame, keys: DataFrame, settings: LeakSettings) -> DataFrame:
+    """The windows that some item has too, with ``start`` counted from the document's first hit.
+
+    The filter comes first, so few windows are shuffled even if the keys are too many to broadcast.
+    """
+    bits = (f"shiftleft(1L, int((key >> {6 * n}) & 63))" for n in range(_FILTER_BITS_PER_KEY))
+    mask = F.expr(" | ".join(bits))
+    block = F.pmod(F.shiftright("key", 6 * _FILTER_BITS_PER_KEY), settings.filter_blocks)
+    bloom = keys.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("bits"))
+    likely = (
+        windows.withColumn("block", block)
+        .join(F.broadcast(bloom), "block")
+        .where(mask.bitwiseAND(F.col("bits")) == mask)
     )
+    start = F.col("start") - F.min("start").over(Window.partitionBy("doc_id"))
+    hits = join_lookup(likely, keys, ["key"], "inner")
+    return hits.select("doc_id", start.alias("start"), "key", "found")
+
+
+def _cases(hits: DataFrame) -> DataFrame:
+    """Group documents by a 128-bit digest of their hits, of which none may be repeated."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "start", "key", "found")) for half in range(2))
+    digests = hits.groupBy("doc_id").agg(F.array(*halves).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("case_id"))
+    return join_skewed(digests, firsts, "digest").drop("digest")
+
+
+def _tokens_needed(item_tokens: str, settings: LeakSettings) -> Column:
+    return F.least(item_tokens, F.lit(settings.min_tokens))
+
+
+def _mark_stock_phrases(
+    index: DataFrame, keys: DataFrame, hits: DataFrame, settings: LeakSettings
+) -> DataFrame:
+    """The windows that have hits, of the items that they cover far enough for a leak.
+
+    An item's windows are taken by the pairs that their keys would make, most first. ``is_stock``
+    marks them for as long as together they cover too few tokens, so a leak needs one of the others.
+    """
+    counts = hits.groupBy("key").agg(F.count("*").cast("double").alias("n_hits")).join(keys, "key")
+    index = join_skewed(index, counts.selectExpr("key", "n_hits * n_windows AS n_pairs"), "key")
+    bars = (
+        index.withColumn("place", F.explode(F.expr("sequence(item_start, item_start + width - 1)")))
+        .groupBy("item", "item_tokens", "place")
+        .agg(F.max("n_pairs").alias("bar"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy(F.desc("bar"))))
+        .where(F.col("rank") == _tokens_needed("item_tokens", settings))
+        .select("item", "bar")
+    )
+    marked = index.join(bars, "item").withColumn("is_stock", F.col("n_pairs") > F.col("bar"))
+    return marked.drop("n_pairs", "bar")
+
+
+def _matches(hits: DataFrame, index: DataFrame) -> DataFrame:
+    """All equal windows of the cases and items that have more than stock phrases in common."""
+    telling = join_skewed(hits, index.where("NOT is_stock"), "key")
+    suspects = telling.select("case_id", "item").distinct()
+    stock = join_skewed(suspects, index.where("is_stock"), "item").join(hits, ["case_id", "key"])
+    return telling.unionByName(stock)
 
 
 def _judge(matches: DataFrame, settings: LeakSettings) -> DataFrame:
@@ -163,7 +252,7 @@ def _judge(matches: DataFrame, settings: LeakSettings) -> DataFrame:
     """
     offset = F.col("offset")
     tokens = matches.select("*", F.posexplode("tokens").alias("offset", "was")).select(
-        "doc_id",
+        "case_id",
         F.struct("item", "item_id", "item_tokens").alias("item"),
         (F.col("start") - F.col("item_start")).alias("shift"),
         (F.col("item_start") + offset).alias("place"),
@@ -176,7 +265,7 @@ def _judge(matches: DataFrame, settings: LeakSettings) -> DataFrame:
     def places(condition: Column) -> Column:
         return F.collect_set(F.when(condition, F.col("place")))
 
-    alignments = tokens.groupBy("doc_id", "item", "shift").agg(
+    alignments = tokens.groupBy("case_id", "item", "shift").agg(
         places(F.lit(True)).alias("covered"),
         places(F.col("is_verbatim")).alias("verbatim"),
         places(F.col("was") == F.col("now")).alias("unchanged"),
@@ -187,13 +276,13 @@ def _judge(matches: DataFrame, settings: LeakSettings) -> DataFrame:
     counted = F.when(is_consistent, F.col("covered")).otherwise(F.col("verbatim"))
     return (
         alignments.withColumn("place", F.explode(counted))
-        .groupBy("doc_id", "item", "place")
+        .groupBy("case_id", "item", "place")
         .agg(F.max(F.array_contains("unchanged", F.col("place"))).alias("is_unchanged"))
-        .groupBy("doc_id", "item")
+        .groupBy("case_id", "item")
         .agg(
             F.count("*").alias("matched_tokens"),
             F.count_if(~F.col("is_unchanged")).alias("changed_slots"),
         )
-        .where(F.col("matched_tokens") >= F.least("item.item_tokens", F.lit(settings.min_tokens)))
-        .select("doc_id", "item.item_id", "item.item_tokens", "matched_tokens", "changed_slots")
+        .where(F.col("matched_tokens") >= _tokens_needed("item.item_tokens", settings))
+        .select("case_id", "item.item_id", "item.item_tokens", "matched_tokens", "changed_slots")
     )

@@ -1,7 +1,7 @@
-"""The plainest way to compute what the deduplicating operators return, from texts by id."""
+"""The plainest way to compute what the matching operators return, from texts by id."""
 
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import combinations, groupby, product
 
 from tests.llm.support import ascii_lower, words_of
 
@@ -89,3 +89,37 @@ def repeated_lines(texts, percent):
                 result[doc_id].append(number)
             earlier.add(words)
     return result
+
+
+def leaks(texts, items, settings):
+    """Per document and leaked item the matched and the changed tokens.
+
+    The texts may hold only lower-case words, capitalised names and numbers in digits.
+    """
+
+    def template(words):
+        return ["<number>" if w.isdigit() else "<name>" if w.istitle() else w for w in words]
+
+    def aligned(item, words, shift):
+        width, covered, verbatim = min(len(item), settings.window), set(), set()
+        for at in range(max(-shift, 0), len(item) - width + 1):
+            was, now = item[at : at + width], words[at + shift : at + shift + width]
+            n_words = sum(map(str.islower, was))
+            if was == now:
+                verbatim.update(range(at, at + width))
+            if was == now or template(was) == template(now) and n_words >= settings.min_words:
+                covered.update(range(at, at + width))
+        swaps = {(item[at], words[at + shift]) for at in covered if not item[at].islower()}
+        one_to_one = min(len({swap[side] for swap in swaps}) for side in (0, 1))
+        return covered if one_to_one >= settings.min_consistency * len(swaps) else verbatim
+
+    result = {}
+    for doc_id, item_id in product(texts, items):
+        words, item, matched, same = texts[doc_id].split(), items[item_id].split(), set(), set()
+        for shift in range(-len(item), len(words)):
+            places = aligned(item, words, shift)
+            matched |= places
+            same |= {at for at in places if item[at] == words[at + shift]}
+        if len(matched) >= max(min(len(item), settings.min_tokens), settings.shortest_item):
+            result[doc_id, item_id] = len(matched), len(matched - same)
+    return result

@@ -4,9 +4,15 @@ import random
 
 import pytest
 
-from straphanger.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from straphanger.llm.decontamination import (
+    LeakSettings,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
+from tests.llm import brute_force
 from tests.llm.support import documents, prose, with_odd_rows
-from tests.support import by_key
+from tests.support import by_key, shuffled_rows
 
 BENCHMARK = "item_id bigint, text string, key string"
 QUESTION = (
@@ -16,6 +22,9 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Tom", "Mia", "Tom", 12, 7, "kg")
 NUMBERS = "What is 1 + 2 + 3 + 4 + 5 + 6 + 7 + 8 + 9 + 10 + 11 + 12 + 13?"
 SHORT = "Which river runs through old Vienna?"
+OPENING = "which of the following is the best answer to"
+CLOSING = "choose just one of the options given here below"
+INSTRUCTION = f"{OPENING} {CLOSING}"
 ITEMS = [(1, ORIGINAL), (7, ORIGINAL), (2, NUMBERS), (None, SHORT), (4, "yes or no"), (5, None)]
 
 # Each case with the item it leaks and the tokens it changes, or None if it is clean.
@@ -60,6 +69,66 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, benchm
     assert set(by_key(kept, "doc_id")) == set(texts) - set(expected)
 
 
+def with_other_values(rng, words):
+    names = ["Ann", "Bob", "Cem", "Dee"]
+    return [
+        rng.choice(names) if word.istitle() else str(rng.randrange(4)) if word.isdigit() else word
+        for word in words
+    ]
+
+
+def question(rng, n_words):
+    plain = "sells buys apples pears from with and how many left".split()
+    return with_other_values(rng, rng.choices([*plain, "Name", "Name", "0"], k=n_words))
+
+
+def test_leaks_of_overlapping_items_equal_brute_force(spark, either_size):
+    rng = random.Random(15)
+    bodies = [question(rng, rng.randrange(4, 22)) for _ in range(12)]
+    bodies += [with_other_values(rng, body) for body in bodies[:4]]
+    frames = ["{}", f"{OPENING} {{}}", f"{OPENING} {{}} {CLOSING}", f"{INSTRUCTION} {{}}"]
+    items = dict(enumerate(sorted({rng.choice(frames).format(" ".join(b)) for b in bodies * 2})))
+
+    def excerpt():
+        words = rng.choice(list(items.values())).split()
+        words = words[rng.choice([0, 0, 3, 7]) :][: rng.randrange(8, 30)]
+        return rng.choice([words, with_other_values(rng, words)]) + question(rng, rng.randrange(3))
+
+    passages = [" ".join(excerpt() + excerpt() * rng.randrange(3)) for _ in range(40)]
+    texts = dict(enumerate([*passages, *(f"as they say {text}" for text in passages[:10])]))
+    settings = LeakSettings(filter_blocks=8)
+    benchmark = spark.createDataFrame([(*item, None) for item in items.items()], BENCHMARK)
+    leaks = find_leaks(documents(spark, texts.items()), benchmark, settings)
+    found = by_key(leaks, "doc_id", "item_id")
+    found = {key: (row["matched_tokens"], row["changed_slots"]) for key, row in found.items()}
+    assert found == brute_force.leaks(texts, items, settings)
+    assert sum(changed > 0 for _, changed in found.values()) > 5
+
+
+def test_texts_shorter_than_a_window_keep_their_own_items(spark):
+    texts = [SHORT, "how deep is the ocean here", "one more very short question", ORIGINAL]
+    benchmark = spark.createDataFrame([(*item, None) for item in enumerate(texts)], BENCHMARK)
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark)
+    assert set(by_key(leaks, "doc_id", "item_id")) == {(n, n) for n in range(len(texts))}
+
+
+@pytest.mark.parametrize(
+    "phrase, n_items", [(OPENING, 0), (INSTRUCTION, 300)], ids=["too_short", "long_enough"]
+)
+def test_a_phrase_in_all_documents_and_items_makes_no_pairs(spark, phrase, n_items):
+    rng = random.Random(16)
+    items = [(n, " ".join([phrase, *question(rng, 12)]), None) for n in range(300)]
+    again = [f"{'so ' * n}{phrase}" * (phrase == OPENING) for n in range(600)]
+    table = documents(spark, enumerate(f"{prose(rng, 9)} {phrase} so {rest}" for rest in again))
+    found = []
+
+    def flag():
+        found.extend(flag_contaminated(table, spark.createDataFrame(items, BENCHMARK)).collect())
+
+    assert shuffled_rows(spark, flag) < len(items) * len(again) / 3
+    assert [row.n_items for row in found] == [n_items] * len(again)
+
+
 def test_an_empty_table_on_either_side(spark, benchmark):
     assert find_leaks(documents(spark, []), benchmark).count() == 0
     assert find_leaks(documents(spark, [(1, ORIGINAL)]), benchmark.limit(0)).count() == 0
