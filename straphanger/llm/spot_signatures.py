@@ -95,12 +95,15 @@ class Matches(NamedTuple):
     pairs: DataFrame
 
 
-def match_documents(documents: DataFrame, min_likeness: float = 0.8) -> Matches:
+def match_documents(
+    documents: DataFrame, min_likeness: float = 0.8, slice_sets: int = 512
+) -> Matches:
     """All pairs of different fingerprints that are at least ``min_likeness`` alike.
 
     Only sets of neighbouring length partitions meet, and only through their rarest signatures: as
     many as two such sets could differ in, plus one. A document without signatures matches nothing
-    and is its own class.
+    and is its own class. Where more than ``slice_sets`` sets meet through one signature, they are
+    spread over several tasks; that has no effect on results.
     """
     with Workspace(documents.sparkSession) as workspace:
         digest = F.when(F.size("signatures") > 0, F.sha2(fingerprint("signatures"), 256))
@@ -112,15 +115,9 @@ def match_documents(documents: DataFrame, min_likeness: float = 0.8) -> Matches:
         sets = sets.join(classes, "class_id", "left_semi")
 
         index = workspace.store(_rarest_signatures(sets, min_likeness))
-        near = F.sequence(F.col("partition") - 1, F.col("partition") + 1)
-        probes = index.select(
-            F.col("class_id").alias("other_id"), "spot", F.explode(near).alias("partition")
-        )
-        candidates = index.join(probes, ["spot", "partition"]).where("class_id < other_id")
         score = likeness("signatures", "other_signatures", min_likeness)
         pairs = (
-            candidates.select("class_id", "other_id")
-            .distinct()
+            _candidates(index, min_likeness, slice_sets)
             .join(sets, "class_id")
             .join(sets.toDF("other_id", "other_signatures"), "other_id")
             .select("class_id", "other_id", score.alias("likeness"))
@@ -129,8 +126,10 @@ def match_documents(documents: DataFrame, min_likeness: float = 0.8) -> Matches:
 
 
 def _rarest_signatures(sets: DataFrame, min_likeness: float) -> DataFrame:
+    """The shared ones among each set's rarest signatures; ``rest`` counts from there to its end."""
     spots = sets.select(
         "class_id",
+        F.size("signatures").alias("size"),
         length_partition("signatures", min_likeness).alias("partition"),
         (F.floor(F.size("signatures") * (1 - min_likeness) + 1e-6) + 1).alias("needed"),
         F.explode("signatures").alias("spot"),
@@ -141,5 +140,36 @@ def _rarest_signatures(sets: DataFrame, min_likeness: float) -> DataFrame:
         join_skewed(spots, counts, "spot")
         .withColumn("place", F.row_number().over(rarest_first))
         .where("place <= needed AND n_sets > 1")
-        .select("class_id", "spot", "partition")
+        .selectExpr("spot", "partition", "size", "class_id", "size - place + 1 AS rest")
+    )
+
+
+def _candidates(index: DataFrame, min_likeness: float, slice_sets: int) -> DataFrame:
+    """The pairs that have enough signatures left, from a shared one on, to be alike enough.
+
+    A set looks for smaller ones, in its own partition and the one below. Both sides of a long list
+    are cut into slices, and each pair of slices is a join key of its own.
+    """
+    overlap_per_size = min_likeness / (1 + min_likeness) - 1e-9
+    listed = index.where(F.col("rest") >= 2 * overlap_per_size * F.col("size"))
+    probes = index.withColumn("partition", F.explode(F.expr("array(partition - 1, partition)")))
+    lists = probes.groupBy("spot", "partition").agg(F.ceil(F.count("*") / slice_sets).alias("n"))
+
+    def seated(sets: DataFrame, side: str, opposite: str) -> DataFrame:
+        return join_skewed(sets, lists, "spot", "partition").select(
+            "spot",
+            "partition",
+            F.pmod(F.xxhash64("class_id"), "n").alias(f"{side}_slice"),
+            F.explode(F.expr("sequence(0, n - 1)")).alias(f"{opposite}_slice"),
+            F.struct("size", "class_id", "rest").alias(side),
+        )
+
+    needed = overlap_per_size * F.expr("small.size + large.size")
+    ids = "small.class_id", "large.class_id"
+    return (
+        seated(listed, "small", "large")
+        .join(seated(probes, "large", "small"), ["spot", "partition", "small_slice", "large_slice"])
+        .where((F.col("small") < F.col("large")) & (F.least("small.rest", "large.rest") >= needed))
+        .select(F.least(*ids).alias("class_id"), F.greatest(*ids).alias("other_id"))
+        .distinct()
     )

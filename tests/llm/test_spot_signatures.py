@@ -63,7 +63,7 @@ def test_pruned_matching_finds_every_pair(spark):
     firsts = [doc_id for doc_id, own in sets.items() if own and classes[doc_id] == doc_id]
     scores = {(a, b): jaccard(sets[a], sets[b]) for a, b in combinations(firsts, 2)}
 
-    members, pairs = match_documents(documents(spark, rows))
+    members, pairs = match_documents(documents(spark, rows), slice_sets=4)
     assert dict(members.collect()) == classes
     found = {key: row["likeness"] for key, row in by_key(pairs, "class_id", "other_id").items()}
     assert found == pytest.approx({pair: score for pair, score in scores.items() if score >= 0.8})
