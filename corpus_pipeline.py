@@ -4,10 +4,15 @@ Each stage is a function of ``(spark, docs, sf_dir)``: ``docs`` is what the stag
 and ``sf_dir`` the folder with the tables ``documents``, ``labels`` and ``benchmark``. All stages
 but the last return the columns that they were given. What a stage makes of null, empty or repeated
 rows is stated with its operator; no rows give no rows.
+
+As a job, ``spark-submit corpus_pipeline.py --data DATA --output OUT`` keeps what every stage gave,
+and continues after a stop.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,8 @@ from straphanger.llm import decontamination, lines, minhash, mixing, quality
 from straphanger.llm.corpus import read_corpus_table
 from straphanger.llm.queries import balanced_mixture, quality_model
 from straphanger.llm.workspace import Workspace, store
+from straphanger.session import build_session
+from straphanger.sources.storage import Storage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +66,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = workspace.store(stage(spark, docs, sf_dir))
         return store(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Write each stage's result to ``output/<stage name>``, and return its rows by name.
+
+    A folder gets its name once it is complete, and a stage that has its folder is not run again.
+    It is an error if ``output`` was begun from another ``sf_dir``.
+    """
+    storage, n_rows = Storage(spark), {}
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    storage.pin(output, sf_dir)
+    for name, stage in STAGES:
+        folder = f"{output}/{name}"
+        if not storage.exists(folder):
+            with storage.publishing(folder) as draft:
+                store(stage(spark, docs, sf_dir), draft)
+        docs = spark.read.parquet(folder)
+        n_rows[name] = docs.count()
+    return n_rows
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--data", required=True, help="has documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="gets one table per stage")
+    options = parser.parse_args(arguments)
+    for name, n_rows in write_stages(build_session(), options.data, options.output).items():
+        print(f"{name}: {n_rows} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -66,6 +66,26 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, planted):
     assert set(mixed.doc_id) < left and 0.36 < mixed.source.isna().mean() < 0.47
 
 
+def test_the_job_continues_after_a_stop(spark, tmp_path, monkeypatch, capsys):
+    data_dir = write_corpus(tmp_path, [{"doc_id": n} for n in range(5)])
+    options = ["--data", data_dir, "--output", str(tmp_path / "output")]
+
+    def run_filters(**conditions):
+        stages = [(name, lambda _, docs, __, c=c: docs.where(c)) for name, c in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.main(options)
+
+    failing = "assert_true(doc_id < 0, 'stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        run_filters(first="doc_id > 0", second=failing)
+    run_filters(first=failing, second="doc_id < 4")
+    assert capsys.readouterr().out == "first: 4 rows\nsecond: 3 rows\n"
+
+    options[1] = f"file://{data_dir}"
+    with pytest.raises(ValueError, match="other settings"):
+        run_filters(first="true")
+
+
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert mixed.count() == 0
