@@ -53,7 +53,8 @@ class LeakSettings:
     """A document leaks an item if windows of ``window`` tokens cover ``min_tokens`` of the item.
 
     A shorter item must be covered whole, and one under ``shortest_item`` tokens is too common a
-    phrase to look for. A template window needs ``min_words`` tokens that are not slots.
+    phrase to look for. A match with changed values needs ``min_words`` tokens that are not slots,
+    in all its windows together.
     Consistency is the share of the distinct substitutions that a one-to-one mapping could explain.
 
     The items' windows are broadcast as a Bloom filter of at most ``filter_blocks`` 64-bit numbers.
@@ -153,18 +154,18 @@ def _starts() -> Column:
 def _item_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = _canonical(items.withColumn("item", F.xxhash64("text")), "item", "item_id")
+    n_words = F.size(F.filter("template", lambda token: ~token.startswith("<")))
     windows = (
-        items.withColumn("item_tokens", F.size("tokens"))
+        items.withColumns({"item_tokens": F.size("tokens"), "item_words": n_words})
         .where(F.col("item_tokens") >= settings.shortest_item)
         .withColumn("width", F.least("item_tokens", F.lit(settings.window)))
         .withColumn("item_start", _starts())
         .withColumn("tokens", F.slice("tokens", "item_start", "width"))
         .withColumn("template", F.slice("template", "item_start", "width"))
     )
-    n_words = F.size(F.filter("template", lambda token: ~token.startswith("<")))
-    template_key = F.when(n_words >= settings.min_words, F.xxhash64("template"))
+    template_key = F.when(F.col("item_words") >= settings.min_words, F.xxhash64("template"))
     keys = F.array_distinct(F.array_compact(F.array(F.xxhash64("tokens"), template_key)))
-    return windows.withColumn("key", F.explode(keys))
+    return windows.withColumn("key", F.explode(keys)).drop("item_words")
 
 
 def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
@@ -219,16 +220,29 @@ def _mark_stock_phrases(
     """The windows that have hits, of the items that they cover far enough for a leak.
 
     An item's windows are taken by the pairs that their keys would make, most first. ``is_stock``
-    marks them for as long as together they cover too few tokens, so a leak needs one of the others.
+    marks them for as long as together they could not be a leak, so a leak needs one of the others.
+    That takes enough tokens, either verbatim or with enough plain words among them; so a row of
+    numbers in an item does not pair it with every table in the corpus.
     """
+
+    def nth_largest(values: Column | str, n: Column | int) -> Column:
+        return F.zeroifnull(F.get(F.sort_array(F.collect_list(values), asc=False), n - 1))
+
     counts = hits.groupBy("key").agg(F.count("*").cast("double").alias("n_hits")).join(keys, "key")
     index = join_skewed(index, counts.selectExpr("key", "n_hits * n_windows AS n_pairs"), "key")
+    needed = _tokens_needed("item_tokens", settings)
+    as_variant = nth_largest("pairs", needed)
+    if settings.min_words > 0:
+        of_words = F.when(~F.col("token").startswith("<"), F.col("pairs"))
+        as_variant = F.least(as_variant, nth_largest(of_words, settings.min_words))
+    verbatim_pairs = F.when(F.col("key") == F.xxhash64("tokens"), F.col("n_pairs"))
     bars = (
-        index.withColumn("place", F.explode(F.expr("sequence(item_start, item_start + width - 1)")))
-        .groupBy("item", "item_tokens", "place")
-        .agg(F.max("n_pairs").alias("bar"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy(F.desc("bar"))))
-        .where(F.col("rank") == _tokens_needed("item_tokens", settings))
+        index.select("*", F.posexplode("template").alias("offset", "token"))
+        .groupBy("item", "item_tokens", F.expr("item_start + offset").alias("place"), "token")
+        .agg(F.max("n_pairs").alias("pairs"), F.max(verbatim_pairs).alias("verbatim_pairs"))
+        .groupBy("item", "item_tokens")
+        .agg(F.greatest(as_variant, nth_largest("verbatim_pairs", needed)).alias("bar"))
+        .where("bar > 0")
         .select("item", "bar")
     )
     marked = index.join(bars, "item").withColumn("is_stock", F.col("n_pairs") > F.col("bar"))
@@ -247,8 +261,8 @@ def _judge(matches: DataFrame, settings: LeakSettings) -> DataFrame:
     """Turn matching windows into leaks.
 
     Windows at the same shift between document and item form one alignment, which is checked on its
-    own, as a document may hold several variants of a question. Of an inconsistent alignment only
-    the windows without any change count.
+    own, as a document may hold several variants of a question. Of an alignment that is inconsistent
+    or has too few plain words, only the windows without any change count.
     """
     offset = F.col("offset")
     tokens = matches.select("*", F.posexplode("tokens").alias("offset", "was")).select(
@@ -267,13 +281,15 @@ def _judge(matches: DataFrame, settings: LeakSettings) -> DataFrame:
 
     alignments = tokens.groupBy("case_id", "item", "shift").agg(
         places(F.lit(True)).alias("covered"),
+        places(~F.col("is_slot")).alias("words"),
         places(F.col("is_verbatim")).alias("verbatim"),
         places(F.col("was") == F.col("now")).alias("unchanged"),
         F.collect_set(F.when(F.col("is_slot"), F.struct("was", "now"))).alias("swaps"),
     )
     one_to_one = F.least(*(F.size(F.array_distinct(f"swaps.{side}")) for side in ("was", "now")))
     is_consistent = one_to_one >= settings.min_consistency * F.size("swaps")
-    counted = F.when(is_consistent, F.col("covered")).otherwise(F.col("verbatim"))
+    is_variant = is_consistent & (F.size("words") >= settings.min_words)
+    counted = F.when(is_variant, F.col("covered")).otherwise(F.col("verbatim"))
     return (
         alignments.withColumn("place", F.explode(counted))
         .groupBy("case_id", "item", "place")

@@ -104,14 +104,15 @@ def leaks(texts, items, settings):
         width, covered, verbatim = min(len(item), settings.window), set(), set()
         for at in range(max(-shift, 0), len(item) - width + 1):
             was, now = item[at : at + width], words[at + shift : at + shift + width]
-            n_words = sum(map(str.islower, was))
             if was == now:
                 verbatim.update(range(at, at + width))
-            if was == now or template(was) == template(now) and n_words >= settings.min_words:
+            if template(was) == template(now):
                 covered.update(range(at, at + width))
         swaps = {(item[at], words[at + shift]) for at in covered if not item[at].islower()}
         one_to_one = min(len({swap[side] for swap in swaps}) for side in (0, 1))
-        return covered if one_to_one >= settings.min_consistency * len(swaps) else verbatim
+        is_consistent = one_to_one >= settings.min_consistency * len(swaps)
+        n_words = sum(item[at].islower() for at in covered)
+        return covered if is_consistent and n_words >= settings.min_words else verbatim
 
     result = {}
     for doc_id, item_id in product(texts, items):

@@ -69,6 +69,41 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, benchm
     assert set(by_key(kept, "doc_id")) == set(texts) - set(expected)
 
 
+def leaks_of(spark, texts, items):
+    """The matched and the changed tokens, by the numbers of the text and the item."""
+    benchmark = spark.createDataFrame([(*item, None) for item in enumerate(items)], BENCHMARK)
+    leaks = by_key(find_leaks(documents(spark, enumerate(texts)), benchmark), "doc_id", "item_id")
+    return {key: (row["matched_tokens"], row["changed_slots"]) for key, row in leaks.items()}
+
+
+def test_variants_dense_in_slots_are_found_whole(spark):
+    race = (
+        "{0} runs {1} km in {2} minutes. {3} runs {4} km in {5} minutes. "
+        "How many minutes faster is {0} per km?"
+    )
+    market = "{0} kauft {1} Äpfel und {2} Birnen für {3} Euro. Wie viele Früchte hat {0} im Korb?"
+    items = [race.format("Tom", 5, 30, "Mia", 8, 45), market.format("Anna", 3, 4, 7)]
+    variants = [race.format("Raj", 6, 42, "Eva", 9, 72), market.format("Jonas", 5, 8, 12)]
+    inconsistent = race.format("Raj", 6, 6, "Raj", 6, 6)
+    assert leaks_of(spark, [*variants, inconsistent], items) == {(0, 0): (22, 7), (1, 1): (17, 5)}
+
+
+def test_rows_of_numbers_make_no_pairs_but_count_in_a_leak(spark):
+    rng = random.Random(17)
+
+    def numbers():
+        return " ".join(map(str, rng.sample(range(10**6), 14)))
+
+    items = [f"find the median of {numbers()}" for _ in range(200)]
+    texts = [f"find the median of {numbers()}", items[5].removeprefix("find the median of")]
+    texts += [f"sales by month {numbers()}" for _ in range(300)]
+    found = {}
+    n_shuffled = shuffled_rows(spark, lambda: found.update(leaks_of(spark, texts, items)))
+    assert found == {(0, n): (18, 14) for n in range(200)} | {(1, 5): (14, 0)}
+    n_shifts = 13
+    assert n_shuffled < len(items) * len(texts) * n_shifts / 10
+
+
 def with_other_values(rng, words):
     names = ["Ann", "Bob", "Cem", "Dee"]
     return [
