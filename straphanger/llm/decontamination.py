@@ -4,7 +4,8 @@ A text becomes a *template* when those are replaced by typed placeholders, its *
 the templates of documents and benchmark items are joined by hash. A match counts only if it fills
 the slots consistently: where the item has the same name twice, so must the document, and different
 values must stay different. Windows of the plain lower-cased tokens are joined as well, so that a
-copy is found whatever its case and however many slots it has.
+copy is found whatever its case and however many slots it has. A token is a word, a number or a
+sign; in scripts written without spaces, it is a single letter.
 
 A phrase may stand in many items and in a large part of the corpus. Two exact steps keep that from
 pairing them all: documents with the same hits are judged once, and an item's stock phrases, too
@@ -39,7 +40,15 @@ UNITS = """
 """.split()
 
 _SIGNS = "[%$€£¥°]"
-_TOKEN = rf"[\p{{L}}\p{{M}}]++|\p{{N}}++(?:[.,]\p{{N}}++)*+|{_SIGNS}"
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer and the Tai scripts, Balinese and
+# Javanese; then kana, Bopomofo, Han and Yi. Each of their letters, with its marks, is a token.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u1950-\u1AAF\u1B00-\u1B7F\uA980-\uAADF"
+    r"\u3005-\u312F\u31A0-\uA4CF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+)
+# The first alternative spares the commonest letters the test against all those ranges.
+_SPACED_WORD = rf"(?:[a-zA-Z]++|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]])++"
+_TOKEN = rf"{_SPACED_WORD}|\p{{L}}\p{{M}}*+|\p{{N}}++(?:[.,]\p{{N}}++)*+|{_SIGNS}"
 _PLACEHOLDERS = (
     (rf" (?:\p{{N}}\S*+|(?i:{'|'.join(NUMBER_WORDS)})(?= ))", " <number>"),
     (rf"(<number>) (?i:(?:{'|'.join(UNITS)})s?)(?= )| {_SIGNS}", "$1 <unit>"),

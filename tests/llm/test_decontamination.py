@@ -104,6 +104,21 @@ def test_rows_of_numbers_make_no_pairs_but_count_in_a_leak(spark):
     assert n_shuffled < len(items) * len(texts) * n_shifts / 10
 
 
+def test_questions_in_scripts_without_spaces_are_found(spark):
+    apples = "小明有{}个苹果，他给了妹妹{}个，现在还剩下多少个苹果？"
+    items = [
+        "世界上最长的河流是哪一条，它流经哪些国家？",
+        "日本でいちばん高い山はどこにありますか？",
+        "แม่น้ำที่ยาวที่สุดในโลกชื่ออะไร",
+        apples.format(8, 3),
+        "对不对？",
+    ]
+    texts = [f"今天的quiz题目{items[0]}请回答", f"では{items[1]}", f"คำถามคือ{items[2]}ครับ"]
+    texts += [apples.format(12, 5), "世界上最长的桥在这里，对不对？", "aé" * 200_000]
+    changed = {key: n for key, (_, n) in leaks_of(spark, texts, items).items()}
+    assert changed == {(0, 0): 0, (1, 1): 0, (2, 2): 0, (3, 3): 2}
+
+
 def with_other_values(rng, words):
     names = ["Ann", "Bob", "Cem", "Dee"]
     return [
