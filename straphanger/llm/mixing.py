@@ -2,14 +2,15 @@
 
 A naive Bayes classifier, learnt from a labelled table, gives each document a probability for each
 domain, and its tokens count towards all domains in those proportions. So no single rate per domain
-can meet the targets. Projected gradient descent instead finds a rate for every document, between 0
-and a maximum, that minimises the squared misses of the expected token totals.
+can meet the targets. Projected gradient descent instead finds a nonnegative rate for every
+document that minimises the squared misses of the expected token totals.
 
 Everything that runs on the corpus is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,6 +23,8 @@ from straphanger.llm.corpus import attach, one_per_id, quoted, texts_of, unused_
 from straphanger.llm.workspace import Workspace, store
 from straphanger.session import small_table
 
+log = logging.getLogger(__name__)
+
 MOST_DOMAINS = 64
 MOST_SOURCES = 10_000
 UNLABELLED = "unlabelled"
@@ -54,23 +57,28 @@ class DomainModel(NamedTuple):
 class MixSettings:
     """``size`` is the wanted number of tokens as a multiple of those at hand.
 
-    The descent ends when no total is off by more than ``tolerance`` of all tokens, when it no
-    longer gains because the targets cannot be met, or after ``max_steps``.
+    Rates have no upper bound unless ``max_rate`` sets one, which may put targets out of reach.
+
+    A target is met if its total is off by at most ``tolerance`` of all tokens and, so that small
+    ones count too, ``own_tolerance`` of itself. The descent ends when all are met, when it no
+    longer gains because they cannot be, or after ``max_steps``.
     """
 
     domain_weights: Weights = tempered(0.5)
     source_weights: Weights = tempered(0.5)
     size: float = 1.0
-    max_rate: float = 4.0
+    max_rate: float | None = None
     tolerance: float = 4e-4
     max_steps: int = 200
     seed: int = 0
+    own_tolerance: float = 5e-3
 
 
 class Mixture(NamedTuple):
     """``rates`` has per document ``doc_id``, ``source``, ``n_tokens``, ``posteriors`` by domain,
     ``rate``, and ``copies``: the rate rounded up or down at random. ``totals`` has the ``supply``,
-    ``target`` and ``expected`` tokens of each ``name`` of the ``facet`` domain or source."""
+    ``target`` and ``expected`` tokens of each ``name`` of the ``facet`` domain or source, and
+    whether the target ``is_met``."""
 
     rates: DataFrame
     totals: DataFrame
@@ -108,8 +116,8 @@ def fit_mixture(
     """Find the sampling rates for documents that also have a ``source``, which may be null.
 
     Tokens are words. A null or wordless text has the prior as its posteriors, and the rate 0.
-    Targets that cannot be met are approached as far as possible, which ``totals`` shows. Ids
-    follow the rules in :mod:`straphanger.llm.corpus`; no rows give no rows.
+    Targets that cannot be met are approached as far as possible, marked in ``totals`` and logged as
+    a warning. Ids follow the rules in :mod:`straphanger.llm.corpus`; no rows give no rows.
     """
     spark = documents.sparkSession
     with Workspace(spark) as workspace:
@@ -118,9 +126,10 @@ def fit_mixture(
         sources = [row.source for row in found]
         numbers = [{"name": name, "source_no": number} for number, name in enumerate(sources)]
         numbers = F.broadcast(small_table(spark, numbers, "name string, source_no int"))
-        start = (F.col("n_tokens") > 0).cast("double") * min(settings.size, settings.max_rate)
+        start = (F.col("n_tokens") > 0).cast("double") * _first_rate(settings)
         members = members.join(numbers, F.equal_null("source", "name")).withColumn("rate", start)
         members, totals = _descend(members, model.domains, sources, settings, workspace)
+        _warn_of_unmet(totals)
 
         chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(settings.seed)), 11) / 2.0**53
         rates = members.select(
@@ -131,7 +140,8 @@ def fit_mixture(
             "rate",
             F.floor(F.col("rate") + chance).cast("int").alias("copies"),
         )
-        schema = "facet string, name string, supply double, target double, expected double"
+        figures = "supply double, target double, expected double"
+        schema = f"facet string, name string, {figures}, is_met boolean"
         return Mixture(store(rates), small_table(spark, totals, schema))
 
 
@@ -194,12 +204,27 @@ def _targets(weights: Weights, names: list, supply: np.ndarray, size: float) ->
     return shares / (shares.sum() or 1) * size * supply.sum()
 
 
+def _warn_of_unmet(totals: list[dict]) -> None:
+    if unmet := [total for total in totals if not total["is_met"]]:
+        worst = max(unmet, key=lambda total: abs(total["expected"] - total["target"]))
+        example = "{facet} {name} gets {expected:.0f} tokens for {target:.0f}".format(**worst)
+        log.warning("%d of %d mixing targets are not met; %s", len(unmet), len(totals), example)
+
+
+def _highest_rate(settings: MixSettings) -> float:
+    return np.inf if settings.max_rate is None else settings.max_rate
+
+
+def _first_rate(settings: MixSettings) -> float:
+    return min(settings.size, _highest_rate(settings))
+
+
 def _moved(moves: np.ndarray, n_domains: int, settings: MixSettings) -> Column:
     """``rate`` less the moves of the document's domains and source, held within its bounds."""
     move = F.lit(moves)
     by_domain = sum(F.col("posteriors")[k] * move[k] for k in range(n_domains))
     rate = F.col("rate") - by_domain - move[F.col("source_no") + n_domains]
-    highest = F.when(F.col("n_tokens") > 0, settings.max_rate).otherwise(0.0)
+    highest = F.when(F.col("n_tokens") > 0, _highest_rate(settings)).otherwise(0.0)
     return F.least(F.greatest(rate, F.lit(0.0)), highest)
 
 
@@ -211,7 +236,8 @@ def _descend(
     Each squared miss is divided by the supply of its domain or source, and a document's move is
     weighed by its tokens. The curvature is then at most 1 for each of the two facets, so a step of
     1/2 is always safe. Once rates lie on their bounds that is slow, so a step that gains sizes the
-    next by the curvature it met (Barzilai and Borwein).
+    next by the curvature it met (Barzilai and Borwein). A step that loses is not taken, or the
+    descent would circle around targets that are out of reach.
     """
 
     def totals(rows: DataFrame) -> np.ndarray:
@@ -229,18 +255,25 @@ def _descend(
         _targets(settings.source_weights, sources, supply[len(domains) :], settings.size),
     )
     scale = np.where(supply > 0, supply, 1)
-    expected, stride = supply * min(settings.size, settings.max_rate), _SAFE_STRIDE
+    allowed = np.minimum(
+        settings.tolerance * targets[: len(domains)].sum(),
+        np.where(targets > 0, settings.own_tolerance * targets, np.inf),
+    )
+    expected, stride = supply * _first_rate(settings), _SAFE_STRIDE
     for step in range(1, settings.max_steps + 1):
         misses = expected - targets
-        if abs(misses).max() <= settings.tolerance * targets[: len(domains)].sum():
+        if (abs(misses) <= allowed).all():
             break
         slopes = misses / scale
-        members = members.withColumn("rate", _moved(stride * slopes, len(domains), settings))
+        moved = members.withColumn("rate", _moved(stride * slopes, len(domains), settings))
+        before, after = expected, totals(moved)
+        share_left = (after - targets) ** 2 @ (1 / scale) / (misses @ slopes)
+        if share_left < 1:
+            members, expected = moved, after
         if step % _STEPS_BETWEEN_STORES == 0:
             members = workspace.store(members)
-        before, expected = expected, totals(members)
 
-        if (expected - targets) ** 2 @ (1 / scale) < 0.999 * (misses @ slopes):
+        if share_left < 0.999:
             curvature = (before - expected) @ slopes / (stride * misses @ slopes)
             stride = float(np.clip(1 / curvature, _SAFE_STRIDE, _LONGEST_STRIDE))
         elif stride > _SAFE_STRIDE:
@@ -249,6 +282,7 @@ def _descend(
             break
 
     names = [("domain", name) for name in domains] + [("source", name) for name in sources]
-    figures = zip(supply.tolist(), targets.tolist(), expected.tolist())
-    fields = "facet", "name", "supply", "target", "expected"
+    is_met = abs(expected - targets) <= allowed
+    figures = zip(supply.tolist(), targets.tolist(), expected.tolist(), is_met.tolist())
+    fields = "facet", "name", "supply", "target", "expected", "is_met"
     return members, [dict(zip(fields, (*name, *own))) for name, own in zip(names, figures)]

@@ -66,6 +66,41 @@ def test_a_target_out_of_reach_is_approached_and_reported(corpus):
     assert law["target"] > 5 * law["supply"]
 
 
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """One source with a third of the tokens, 19 equal ones, and one with a thousandth."""
+    rng = random.Random(14)
+    sources = ["hot"] * 334 + [f"even{n}" for n in range(19)] * 35 + ["rare"]
+    rows = [(n, about(rng, TOPICS[n % 10], 30), source) for n, source in enumerate(sources)]
+    table = spark.createDataFrame(pd.DataFrame(rows, columns=["doc_id", "text", "source"]))
+    labelled = spark.createDataFrame([(n, TOPICS[n % 10]) for n in range(200)], LABELLED)
+    return table, fit_domain_model(table, labelled)
+
+
+def test_a_rare_source_beside_a_hot_one_meets_its_target(skewed, caplog):
+    totals = by_key(fit_mixture(*skewed).totals, "facet", "name")
+    rare = totals["source", "rare"]
+    assert rare["expected"] / rare["supply"] == pytest.approx(7.6, rel=0.01)
+    for total in totals.values():
+        assert total["is_met"] and total["expected"] == pytest.approx(total["target"], rel=5e-3)
+    assert "not met" not in caplog.text
+
+
+def test_a_tiny_target_is_met_although_all_others_are_from_the_start(spark):
+    rows = [(1, "word " * 20_000, "hot"), (2, "word", "rare")]
+    table = spark.createDataFrame(pd.DataFrame(rows, columns=["doc_id", "text", "source"]))
+    model = fit_domain_model(table, spark.createDataFrame([], LABELLED))
+    mixture = fit_mixture(table, model, MixSettings(source_weights={"hot": 19_995, "rare": 6}))
+    assert by_key(mixture.rates, "doc_id")[2]["rate"] == pytest.approx(6, rel=5e-3)
+
+
+def test_targets_that_a_chosen_cap_rules_out_are_reported(skewed, caplog):
+    mixture = fit_mixture(*skewed, MixSettings(max_rate=4))
+    rare = by_key(mixture.totals, "facet", "name")["source", "rare"]
+    assert rare["expected"] == pytest.approx(4 * rare["supply"]) and not rare["is_met"]
+    assert "not met; source rare gets 120 tokens for 228" in caplog.text
+
+
 def test_weights_that_ask_for_nothing_are_refused(corpus):
     with pytest.raises(ValueError, match="needs a positive one"):
         fit_mixture(corpus[0], corpus[2], MixSettings({"poetry": 1}))
