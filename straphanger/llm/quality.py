@@ -7,8 +7,10 @@ normalised difference of its two compressed sizes into the probability of being
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from straphanger.llm.workspace import Workspace
 THRESHOLD = 0.3
 
 _LEVEL = 3
+_BLOCK_BYTES = 2048
 _SNIPPET_BYTES = 1024
 _FEWEST_SNIPPETS = 16
 _FOLDS = 4
@@ -149,13 +152,23 @@ def _compressors(dictionaries: Iterable[bytes]) -> list[zstandard.ZstdCompressor
     ]
 
 
+def _compressed_size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    """The summed sizes of even blocks that cover the text, each compressed on its own.
+
+    In one frame, a long text soon serves as its own dictionary, and ours would judge only its head.
+    """
+    n_blocks = max(math.ceil(len(text) / _BLOCK_BYTES), 1)
+    bounds = (len(text) * number // n_blocks for number in range(n_blocks + 1))
+    return sum(len(compressor.compress(text[start:end])) for start, end in pairwise(bounds))
+
+
 def _features(texts: Iterable[bytes], compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
     """Per text a constant, the normalised size difference and the log of the compression ratio.
 
     A text that mostly repeats itself needs neither dictionary, so its difference says little. The
     ratio lets the curve allow for that.
     """
-    sizes = [[len(text), *(len(each.compress(text)) for each in compressors)] for text in texts]
+    sizes = [[len(text), *(_compressed_size(text, own) for own in compressors)] for text in texts]
     raw, with_bad, with_good = np.array(sizes, dtype=float).reshape(-1, 3).T
     difference = (with_bad - with_good) / (with_bad + with_good)
     smaller = np.minimum(with_bad, with_good)

@@ -45,6 +45,20 @@ def test_unseen_texts_are_classified_and_odd_ones_get_a_score(spark, corpus):
     assert fit_quality_model(table.repartition(5), labels, sample_rows=200) == model
 
 
+def test_a_long_text_scores_like_its_parts(spark):
+    rng = random.Random(18)
+    # Two made-up vocabularies that compress equally well, so only the dictionaries tell them apart.
+    words = [["".join(rng.choices("etaoinshrd", k=7)) for _ in range(400)] for _ in range(2)]
+    texts = [" ".join(rng.choices(words[n % 2], k=rng.randrange(60, 250))) for n in range(200)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(200)], LABELS)
+    model = fit_quality_model(documents(spark, enumerate(texts)), labels)
+
+    bad, good = (" ".join(rng.choices(own, k=125_000)) for own in words)
+    table = documents(spark, enumerate([bad, good, f"{good[:8000]} {bad}"]))
+    scores = [row.score for row in sorted(score_quality(table, model).collect())]
+    assert scores == pytest.approx([0, 1, 0], abs=0.15)
+
+
 @pytest.mark.parametrize("labelled, score", [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_classes_all_texts_score_alike(spark, labelled, score):
     table = documents(spark, [(1, "some text"), (2, "other text")])
