@@ -5,6 +5,10 @@ Every identifier-like string in the corpus is an *instance*, and the words next
 the rules recognise, the graph of patterns and instances is scored back and forth. A pattern is
 trusted if enough of its instances are known to be personal, and its other instances then are too.
 So "reach me at", learnt from phone numbers, uncovers a chat handle that no rule describes.
+
+A last pass applies the trusted patterns to every token of every text, which finds handles of mere
+letters and short numbers. Such a token may be an ordinary word elsewhere, so it is marked only
+where a pattern announces it, and teaches no further patterns.
 """
 
 from __future__ import annotations
@@ -21,9 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from straphanger.llm.arrays import Words, pieces, ranges, window_hashes
+from straphanger.llm.arrays import Words, offsets_of, pieces, ranges, window_hashes
 from straphanger.llm.corpus import attach, join_skewed, one_per_id, texts_of
 from straphanger.llm.workspace import Workspace, store
+from straphanger.operators.joins import join_lookup
 
 RULE_KINDS = ("email", "ip", "card", "phone")
 DISCOVERED = "identifier"
@@ -39,6 +44,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SIGN = "[0-9@_]"
 _IDENTIFIER = re.compile(rf"(?<![\w@.+/-])(?=[\w.+/-]*?{_SIGN})[\w@.+/-]+(?:(?<=\d) \d[\d-]*)*+")
 _SHORTEST_IDENTIFIER = 5
+_ANY_TOKEN = re.compile(r"[\w@]++(?:[.+/-]++[\w@]++)*+")
 
 _CONTEXT_CHARS = 100
 _PLAIN_WORDS = bytes.maketrans(
@@ -46,6 +52,7 @@ _PLAIN_WORDS = bytes.maketrans(
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
 _FILTER_SLOTS = 1 << 22
+_SPAN = ("doc_id", "kind", "start", "end")
 _MENTIONS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -60,7 +67,7 @@ _MENTIONS = pa.schema(
 
 @dataclass(frozen=True)
 class BootstrapSettings:
-    """When a pattern is trusted, and for how many ``rounds`` the graph is scored at most.
+    """When a pattern is trusted.
 
     It needs ``min_support`` known instances. Their confidence must add up to ``min_confidence`` of
     all its instances. And its words must announce an identifier in ``min_specificity`` of all their
@@ -70,7 +77,6 @@ class BootstrapSettings:
     min_support: int = 3
     min_confidence: float = 0.3
     min_specificity: float = 0.2
-    rounds: int = 4
 
 
 class Findings(NamedTuple):
@@ -109,10 +115,12 @@ def find_personal_data(
         in_order = F.sort_array(F.collect_list(F.struct(order, "kind", "start", "end")))
         found = (
             join_skewed(mentions.drop("patterns"), is_known, "instance")
+            .select(*_SPAN)
+            .union(_announced_tokens(texts, patterns))
             .groupBy("doc_id")
             .agg(F.transform(in_order, lambda span: span.dropFields("order")).alias("spans"))
         )
-        found, patterns = store(found), store(patterns)
+        found, patterns = store(found), store(patterns.drop("context"))
     spans = attach(texts.select("doc_id"), found)
     return Findings(spans.withColumn("spans", F.coalesce("spans", F.array())), patterns)
 
@@ -189,18 +197,86 @@ def _context_hashes(contexts: list[str]) -> list[int]:
     return both.view(np.int64).tolist()
 
 
+def _as_mentions(spans: Iterator[tuple[int, str, str, int, int]]) -> Iterator[pa.RecordBatch]:
+    found = [
+        (doc_id, kind, start, end, text[start:end].lower(), _patterns_around(text, start, end))
+        for doc_id, text, kind, start, end in spans
+    ]
+    if found:
+        *columns, around = zip(*found)
+        hashes = iter(_context_hashes([words for own in around for words in own.values()]))
+        patterns = [[(pattern, next(hashes)) for pattern in own] for own in around]
+        yield pa.record_batch([*columns, patterns], schema=_MENTIONS)
+
+
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
-        found = [
-            (doc_id, kind, start, end, text[start:end].lower(), _patterns_around(text, start, end))
-            for doc_id, text in zip(piece["doc_id"].to_pylist(), piece["text"].to_pylist())
-            for kind, start, end in _spans_in(text)
-        ]
-        if found:
-            *columns, around = zip(*found)
-            hashes = iter(_context_hashes([words for own in around for words in own.values()]))
-            patterns = [[(pattern, next(hashes)) for pattern in own] for own in around]
-            yield pa.record_batch([*columns, patterns], schema=_MENTIONS)
+        rows = zip(piece["doc_id"].to_pylist(), piece["text"].to_pylist())
+        spans = ((doc_id, text, *span) for doc_id, text in rows for span in _spans_in(text))
+        yield from _as_mentions(spans)
+
+
+def _context_filter(wanted: DataFrame) -> np.ndarray:
+    """Packed bits of fixed size that let each wanted ``context`` pass, and a few others."""
+    slots = wanted.select(F.pmod("context", _FILTER_SLOTS).alias("slot")).distinct().toArrow()
+    is_wanted = np.zeros(_FILTER_SLOTS, bool)
+    is_wanted[slots["slot"].to_numpy()] = True
+    return np.packbits(is_wanted)
+
+
+def _plain_words(piece: pa.RecordBatch) -> Words:
+    raw = piece["text"].cast(pa.binary()).to_pylist()
+    return Words(pa.array([text.translate(_PLAIN_WORDS) for text in raw]))
+
+
+def _tokens_at_contexts(
+    piece: pa.RecordBatch, passes: np.ndarray
+) -> Iterator[tuple[int, str, str, int, int]]:
+    """The tokens on both sides of each word or pair that ``passes``, unless a rule has them."""
+    words = _plain_words(piece)
+    hashes = words.hashes()
+    singles, pairs = (
+        np.flatnonzero(passes[own.view(np.int64) & (_FILTER_SLOTS - 1)])
+        for own in (hashes, window_hashes(hashes, 2)[:-1])
+    )
+    firsts = words.starts[np.union1d(singles, pairs)]
+    lasts = words.ends[np.union1d(singles, pairs + 1)]
+    first_at, last_at = (np.searchsorted(own, words.text_starts) for own in (firsts, lasts))
+    code_points = offsets_of(words.data & 0xC0 != 0x80)
+    for row in np.flatnonzero(np.diff(first_at + last_at)):
+        doc_id, text = piece["doc_id"][row].as_py(), piece["text"][row].as_py()
+        origin = code_points[words.text_starts[row]]
+        opens = code_points[firsts[first_at[row] : first_at[row + 1]]] - origin
+        closes = code_points[lasts[last_at[row] : last_at[row + 1]]] - origin
+        tokens = np.array(_tokens_outside_rules(text), int).reshape(-1, 2)
+        before = np.searchsorted(tokens[:, 1], opens, "right") - 1
+        beside = np.union1d(before, np.searchsorted(tokens[:, 0], closes))
+        for start, end in tokens[beside[(beside >= 0) & (beside < len(tokens))]].tolist():
+            yield doc_id, text, DISCOVERED, start, end
+
+
+def _tokens_outside_rules(text: str) -> list[tuple[int, int]]:
+    """In order, the identifier-like strings and all other tokens that no rule matches."""
+    tokens, done = [], 0
+    for kind, start, end in sorted(_spans_in(text), key=lambda span: span[1]):
+        tokens += [match.span() for match in _ANY_TOKEN.finditer(text, done, start)]
+        tokens += [(start, end)] * (kind == DISCOVERED)
+        done = max(done, end)
+    return tokens + [match.span() for match in _ANY_TOKEN.finditer(text, done)]
+
+
+def _announced_tokens(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The spans of the tokens of any shape that stand in a ``trusted`` pattern."""
+    bits = _context_filter(trusted)
+
+    def nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = np.unpackbits(bits).view(bool)
+        for piece in pieces(batches):
+            yield from _as_mentions(_tokens_at_contexts(piece, passes))
+
+    tokens = texts.where(F.lit(bool(bits.any()))).mapInArrow(nearby, from_arrow_schema(_MENTIONS))
+    edges = tokens.select(*_SPAN, F.explode("patterns.pattern").alias("pattern"))
+    return join_lookup(edges, trusted, ["pattern"], "inner").select(*_SPAN).distinct()
 
 
 def _count_contexts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -208,23 +284,19 @@ def _count_contexts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Tasks get a filter of fixed size, so they need not report every word pair of the corpus.
     """
-    slots = wanted.select(F.pmod("context", _FILTER_SLOTS).alias("slot")).distinct().toArrow()
-    is_wanted = np.zeros(_FILTER_SLOTS, bool)
-    is_wanted[slots["slot"].to_numpy()] = True
-    bits = np.packbits(is_wanted)
+    bits = _context_filter(wanted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes = np.unpackbits(bits).view(bool)
         for piece in pieces(batches):
-            raw = piece["text"].cast(pa.binary()).to_pylist()
-            words = Words(pa.array([text.translate(_PLAIN_WORDS) for text in raw]))
+            words = _plain_words(piece)
             singles = words.hashes()
             starts = ranges(words.offsets[:-1], np.maximum(words.counts - 1, 0))
             hashes = np.append(singles, window_hashes(singles, 2)[starts]).view(np.int64)
             counted = np.unique(hashes[passes[hashes & (_FILTER_SLOTS - 1)]], return_counts=True)
             yield pa.record_batch(list(counted), ["context", "n"])
 
-    counts = texts.where(F.lit(len(slots) > 0)).mapInArrow(count, "context bigint, n bigint")
+    counts = texts.where(F.lit(bool(bits.any()))).mapInArrow(count, "context bigint, n bigint")
     return counts.groupBy("context").agg(F.sum("n").alias("occurrences"))
 
 
@@ -246,13 +318,13 @@ def _specific_graph(
         F.col("n_mentions") >= settings.min_specificity * F.col("occurrences")
     )
     edges = edges.select("pattern", "instance")
-    return join_skewed(edges, specific.select("pattern", "n_instances"), "pattern")
+    return join_skewed(edges, specific.select("pattern", "context", "n_instances"), "pattern")
 
 
 def _bootstrap(
     graph: DataFrame, seeds: DataFrame, settings: BootstrapSettings, workspace: Workspace
 ) -> tuple[DataFrame, DataFrame]:
-    """The known instances and the trusted patterns, once a round finds no new instance.
+    """The known instances and the trusted patterns, once scoring finds no more of either.
 
     Seeds are certain. Another instance is doubted only as far as all its trusted patterns are.
     """
@@ -261,21 +333,23 @@ def _bootstrap(
         confidence = F.sum("confidence") / (F.max("n_instances") + 1)
         return (
             join_skewed(graph, known, "instance")
-            .groupBy("pattern")
+            .groupBy("pattern", "context")
             .agg(F.count("*").alias("support"), confidence.alias("confidence"))
             .where(F.col("support") >= settings.min_support)
             .where(F.col("confidence") >= settings.min_confidence)
         )
 
     known = seeds = workspace.store(seeds.distinct().withColumn("confidence", F.lit(1.0)))
-    for _ in range(settings.rounds):
+    trusted = workspace.store(trusted_patterns(known))
+    while True:
         reached = (
-            join_skewed(graph, trusted_patterns(known), "pattern")
+            join_skewed(graph, trusted.drop("context"), "pattern")
             .groupBy("instance")
             .agg((-F.expm1(F.sum(F.log1p(-F.col("confidence"))))).alias("confidence"))
         )
         best = seeds.union(reached).groupBy("instance").agg(F.max("confidence").alias("confidence"))
-        before, known = known, workspace.store(best)
-        if known.count() == before.count():
-            break
-    return known, trusted_patterns(known)
+        n_before = known.count() + trusted.count()
+        known = workspace.store(best)
+        trusted = workspace.store(trusted_patterns(known))
+        if known.count() + trusted.count() <= n_before:
+            return known, trusted

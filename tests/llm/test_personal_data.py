@@ -77,6 +77,27 @@ def test_contexts_of_seeds_lead_on_to_new_kinds_of_identifiers(spark):
     assert {"reach me _", "my alias _"} <= set(by_key(findings.patterns, "pattern"))
 
 
+def test_trusted_patterns_find_tokens_of_any_shape_in_all_texts(spark):
+    texts = [f"my alias user{n}@example.org" for n in range(6)]
+    texts += [f"10.0.0.{n} opens it" for n in range(6)]
+    texts += ["é😀 My alias: nightowl.", "né 4821 opens it", "my alias", "nothing here", ""]
+    findings = find_personal_data(documents(spark, enumerate(texts)))
+    assert discovered(findings, texts) == {"nightowl", "4821"}
+
+
+def test_a_long_chain_of_contexts_is_followed_to_its_end(spark):
+    groups = [[f"owl_{link}{n}" for n in range(6)] for link in range(7)]
+    texts = [
+        f"{cue}{way} {handle}"
+        for link, cue in enumerate("abcdef")
+        for handle in groups[link] + groups[link + 1]
+        for way in "vwxyz"
+    ]
+    seeds = spark.createDataFrame([(handle,) for handle in groups[0]], "instance string")
+    findings = find_personal_data(documents(spark, enumerate(texts)), seeds)
+    assert discovered(findings, texts) == {handle for group in groups for handle in group}
+
+
 def test_given_seeds_teach_patterns_too_and_spans_can_be_redacted(spark):
     texts = [f"staff no AB-{n}000 😀 or +1 555 010.0.0.1" for n in range(5)]
     table = documents(spark, [*enumerate(texts), (9, None)]).select("doc_id", "text")
