@@ -4,6 +4,9 @@ Running prose is full of articles and other common words; menus, lists and adver
 common word is an anchor, and it forms a signature with the chain of content words that follows. The
 start of a line is an anchor too, which gives every text with a word a fingerprint.
 
+Common words are listed for a few languages only. Where a line or a long stretch of it has none,
+its own words are the anchors: of every few in a row, the one with the lowest hash (winnowing).
+
 Everything here is built from Spark's own functions.
 """
 
@@ -28,6 +31,8 @@ COMMON_WORDS = {
 
 _ANCHORS = sorted({"\n", *" ".join(COMMON_WORDS.values()).split()})
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|\n"
+# Prose in a listed language seldom has more content words in a row than this.
+_USUAL_STRETCH = 12
 
 
 def signatures(text: Column | str, chain: int = 2, distance: int = 1) -> Column:
@@ -40,21 +45,47 @@ def signatures(text: Column | str, chain: int = 2, distance: int = 1) -> Column:
     def of_tokens(tokens: Column) -> Column:
         places = F.transform(tokens, lambda token, place: F.when(token.isin(_ANCHORS), place))
 
-        def of_content(content: Column) -> Column:
-            def spot(place: Column, anchors_before: Column) -> Column:
-                passed = place - anchors_before - 1
-                links = [F.get(content, passed + distance * n) for n in range(1, chain + 1)]
-                return F.when(links[0].isNotNull(), F.xxhash64(tokens[place], *links))
+        def of_parts(content: Column, listed: Column) -> Column:
+            def of_stretch(start: Column, anchors_before: Column) -> Column:
+                def spot(place: Column) -> Column:
+                    passed = place - anchors_before - 1
+                    links = [F.get(content, passed + distance * n) for n in range(1, chain + 1)]
+                    has_content = (place > start) | links[0].isNotNull()
+                    return F.when(has_content, F.xxhash64(tokens[place], *links))
+
+                end = F.get(listed, anchors_before + 1)
+                return F.transform(_stretch_anchors(tokens, start, end, chain + 1), spot)
 
-            return F.array_compact(F.transform(F.array_compact(places), spot))
+            return F.array_compact(F.flatten(F.transform(listed, of_stretch)))
+
+        def of_content(content: Column) -> Column:
+            return bind(F.array_compact(places), lambda listed: of_parts(content, listed))
 
         return bind(F.filter(tokens, lambda token: ~token.isin(_ANCHORS)), of_content)
 
-    lines = F.concat(F.lit("\n"), F.lower(F.coalesce(text, F.lit(""))))
+    lines = F.concat(F.lit("\n"), F.lower(F.coalesce(text, F.lit(""))), F.lit("\n"))
     spots = bind(F.regexp_extract_all(lines, F.lit(_TOKEN), 0), of_tokens)
     return F.sort_array(F.array_distinct(spots))
 
 
+def _stretch_anchors(tokens: Column, start: Column, end: Column, width: int) -> Column:
+    """The places of the anchors from the listed one at ``start`` up to the next, at ``end``.
+
+    A whole line or a long stretch gets one in every ``width`` words, so its chains leave no gap.
+    """
+
+    def lowest(first: Column) -> Column:
+        places = [first + n for n in range(width)]
+        ranked = (F.struct(F.crc32(tokens[at]).alias("hash"), at.alias("place")) for at in places)
+        return F.array_min(F.array(*ranked))["place"]
+
+    n_words = end - start - 1
+    is_line = (tokens[start] == "\n") & (tokens[end] == "\n")
+    is_bare = (n_words >= width) & (is_line | (n_words > _USUAL_STRETCH))
+    chosen = F.array_distinct(F.transform(F.sequence(start + 1, end - width), lowest))
+    return F.when(is_bare, F.concat(F.array(start), chosen)).otherwise(F.array(start))
+
+
 def fingerprint(spots: Column | str) -> Column:
     """A set of signatures as text: its hashes in hexadecimal, divided by commas."""
     return F.array_join(F.transform(spots, lambda spot: F.hex(spot)), ",")

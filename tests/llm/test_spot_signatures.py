@@ -1,6 +1,7 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
+from zlib import crc32
 
 import pytest
 
@@ -19,10 +20,17 @@ ANCHORS = {"\n", *" ".join(COMMON_WORDS.values()).split()}
 
 
 def plain_signatures(text, chain=2, distance=1):
-    tokens, found = re.findall(r"[^\W_]+|\n", "\n" + text.lower()), set()
+    tokens, found = re.findall(r"[^\W_]+|\n", f"\n{text.lower()}\n"), set()
+    chosen = {
+        min(range(first, first + chain + 1), key=lambda place: crc32(tokens[place].encode()))
+        for start, end in pairwise(at for at, token in enumerate(tokens) if token in ANCHORS)
+        if tokens[start] == tokens[end] == "\n" or end - start - 1 > 12
+        for first in range(start + 1, end - chain)
+    }
     for place, token in enumerate(tokens):
         after = [word for word in tokens[place + 1 : place + 60] if word not in ANCHORS]
-        if token in ANCHORS and (links := after[distance - 1 :: distance][:chain]):
+        links = after[distance - 1 :: distance][:chain]
+        if place in chosen or (token in ANCHORS and links):
             found.add((token, *links))
     return found
 
@@ -49,6 +57,17 @@ def test_likeness_is_the_jaccard_similarity_of_plain_signatures(spark, chain, di
         assert (score, same) == (pytest.approx(jaccard(left, right)), left == right)
 
 
+@pytest.mark.parametrize("opening", ["", "the "], ids=["no_common_word", "a_stray_one"])
+def test_every_word_counts_in_a_language_without_listed_words(spark, opening):
+    rng = random.Random(19)
+    # Made-up words in Cyrillic letters.
+    words = ["".join(rng.choices("абвгдежзиклмно", k=6)) for _ in range(80)]
+    versions = [words, *([*words[:at], "иное", *words[at + 1 :]] for at in range(len(words)))]
+    table = documents(spark, enumerate(opening + " ".join(own) for own in versions))
+    source, *edits = (set(row.signatures) for row in sorted(fingerprint_documents(table).collect()))
+    assert all(0.75 < jaccard(source, edit) < 1 for edit in edits)
+
+
 def test_pruned_matching_finds_every_pair(spark):
     rng = random.Random(11)
     sources = [story(rng, size) for size in (6, 15, 40, 120, 300)]
