@@ -45,6 +45,7 @@ def test_riders_are_counted_in_the_small_task_that_has_their_trip(spark, many_tr
     "name",
     [
         "onboard_counts",
+        "open_ride_sensitivity",
         "stop_load_profile",
     ],
 )
