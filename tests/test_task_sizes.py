@@ -46,6 +46,7 @@ def test_riders_are_counted_in_the_small_task_that_has_their_trip(spark, many_tr
     [
         "onboard_counts",
         "open_ride_sensitivity",
+        "vulnerable_standing_exposure",
         "stop_load_profile",
     ],
 )
