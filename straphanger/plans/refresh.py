@@ -4,22 +4,33 @@ One late ride changes the support count of its segment on every day of the year,
 touches nearly all days. Each update therefore publishes the whole roster anew, in a folder
 ``version=N`` that is divided by boarding date and appears only when it is complete. A stop harms no
 earlier version. Old versions are left for their readers; removing them is up to the owner.
+
+Only new rides go through all the joins. Stored ones get their corrections from tables that list
+just what changed, and days without such changes are copied with new support counts, unshuffled.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from straphanger.operators.joins import join_lookup
+from straphanger.operators.joins import is_broadcast, join_lookup
 from straphanger.operators.seating import label_standing
 from straphanger.operators.taps import once_per_tap, rejected_records, ride_records
-from straphanger.operators.trips import TRIP
-from straphanger.plans.intake import with_circumstances, with_service_figures
-from straphanger.session import small_table
+from straphanger.operators.trips import CALL, TRIP
+from straphanger.plans.intake import (
+    RIDE_DETAILS,
+    ServiceFigures,
+    with_circumstances,
+    with_service_figures,
+    with_support,
+)
+from straphanger.session import concurrently, small_table
 from straphanger.sources import schemas
-from straphanger.sources.keyed_table import Ledger
+from straphanger.sources.keyed_table import Ledger, days_of
 from straphanger.sources.storage import Storage
 from straphanger.sources.tables import read_declared, read_table, stored
 
@@ -30,7 +41,10 @@ FIRST_VALUES = {
     "first_sample_count": "sample_count_route_segment_hour",
 }
 _HISTORY = ", ".join(f"{name} bigint" for name in FIRST_VALUES)
-_STORED = f"{schemas.BUILT_ROSTER}, delivery_no int, {_HISTORY}, alight_datetime timestamp_ntz"
+_STORED = f"""
+    {schemas.BUILT_ROSTER}, delivery_no int, {_HISTORY}, alight_datetime timestamp_ntz,
+    board_date date
+"""
 
 
 class StoredRoster:
@@ -56,7 +70,7 @@ class StoredRoster:
         return f"{self._path}/version={self.version}"
 
     def read(self) -> DataFrame:
-        return self._read().drop("alight_datetime")
+        return self._read().drop("alight_datetime", "board_date")
 
     def add(self, card_taps: DataFrame, lookup_dir: str, delivery_no: int | None = None) -> int:
         """Take in one delivery and return how many rides were new. With none, nothing changes.
@@ -69,20 +83,19 @@ class StoredRoster:
         before, columns = self._read(), StructType.fromDDL(schemas.BUS_RIDES).names
         delivered = stored(once_per_tap(ride_records(card_taps, bus_types), *columns))
         known = join_lookup(before.select("tap_id"), delivered.select("tap_id"), ["tap_id"], "semi")
-        new = stored(with_circumstances(delivered.join(known, "tap_id", "anti"), lookup_dir))
+        new = stored(join_lookup(delivered, stored(known), ["tap_id"], "anti"))
         if not (n_new := new.count()):
             return 0
 
-        new = new.withColumn("delivery_no", F.lit(version if delivery_no is None else delivery_no))
-        rides = before.unionByName(new.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
-        roster = with_service_figures(_relabelled(rides, new), rides).withColumns(
-            {
-                first: F.when(F.col("_is_new"), F.col(current)).otherwise(F.col(first))
-                for first, current in FIRST_VALUES.items()
-            }
+        rides = before.unionByName(new, allowMissingColumns=True)
+        jobs = partial(_labelled_with_fellows, new, before), partial(ServiceFigures.of, rides)
+        labelled, figures = concurrently(self._spark, jobs)
+        added = with_service_figures(labelled.where("_is_new"), figures)
+        added = with_circumstances(added, lookup_dir).withColumns(
+            {"delivery_no": F.lit(version if delivery_no is None else delivery_no)}
+            | {first: F.col(current) for first, current in FIRST_VALUES.items()}
         )
-        day = F.to_date("board_datetime").alias("board_date")
-        roster = roster.select(*before.columns, day).hint("rebalance", "board_date")
+        roster = _updated(before, added.select(*before.columns), labelled, figures)
         with self._storage.publishing(f"{self._path}/version={version}") as draft:
             roster.write.partitionBy("board_date").parquet(draft)
         return n_new
@@ -93,11 +106,50 @@ class StoredRoster:
         return read_declared(self._spark, self.path, _STORED)
 
 
-def _relabelled(rides: DataFrame, new: DataFrame) -> DataFrame:
-    """``rides`` with fresh labels for the trips that have a ``new`` ride."""
-    fellows = join_lookup(rides, new.select(TRIP).distinct(), [TRIP], "semi")
-    names = "is_standing", "standing_seconds"
-    labels = label_standing(fellows).select("tap_id", F.struct(*names).alias("_labels"))
-    return join_lookup(rides, stored(labels), ["tap_id"]).withColumns(
-        {name: F.coalesce(f"_labels.{name}", name) for name in names}
+def _labelled_with_fellows(new: DataFrame, before: DataFrame) -> DataFrame:
+    """The ``new`` rides, marked in ``_is_new``, and the stored ones of their trips, with labels."""
+    trips, new_trips = (rides.select(TRIP).distinct() for rides in (before, new))
+    continued = stored(join_lookup(trips, new_trips, [TRIP], "semi"))
+    fellows = join_lookup(before.select(*new.columns), continued, [TRIP], "semi")
+    rides = new.withColumn("_is_new", F.lit(True)).unionByName(
+        fellows.withColumn("_is_new", F.lit(False))
+    )
+    labelled = label_standing(rides, keep=[*RIDE_DETAILS, "alight_datetime", "_is_new"])
+    return stored(labelled).withColumn("board_date", F.to_date("board_datetime"))
+
+
+def _updated(
+    before: DataFrame, added: DataFrame, labelled: DataFrame, figures: ServiceFigures
+) -> DataFrame:
+    """The stored rides, corrected, and the ``added`` ones, with each day in few tasks."""
+    labels = labelled.where(~F.col("_is_new")).select("tap_id", "is_standing", "standing_seconds")
+    jobs = [partial(stored, table) for table in (labels, _changed_headways(before, figures.gaps))]
+    labels, gaps = concurrently(before.sparkSession, jobs)
+
+    days = days_of(labelled.select("board_date").union(gaps.select("board_date")), "board_date")
+    is_changed = F.coalesce(F.col("board_date").isin(days), F.lit(True))
+    changed = _corrected(before.where(is_changed), labels, ["tap_id"])
+    changed = _corrected(changed, gaps, [*CALL, "board_date"])
+    changed, others = (
+        with_support(rides, figures.counts).select(*before.columns)
+        for rides in (changed, before.where(~is_changed))
     )
+    if not is_broadcast(figures.counts):
+        others = others.hint("rebalance", "board_date")
+    return changed.unionByName(added).hint("rebalance", "board_date").unionByName(others)
+
+
+def _changed_headways(before: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The ``gaps`` that differ from the stored headway, once for each day on which they do."""
+    calls = before.select(*CALL, "board_date", F.col("headway_sec").alias("_stored")).distinct()
+    return join_lookup(calls, gaps, CALL).where("NOT headway_sec <=> _stored").drop("_stored")
+
+
+def _corrected(rides: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """``rides`` with the values, null included, that ``changes`` has for their ``key``."""
+    names = [name for name in changes.columns if name not in key]
+    change = F.col("_change")
+    rides = join_lookup(rides, changes.select(*key, F.struct(*names).alias("_change")), key)
+    return rides.withColumns(
+        {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in names}
+    ).drop("_change")

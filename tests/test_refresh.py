@@ -7,7 +7,7 @@ from straphanger.plans.refresh import FIRST_VALUES, StoredRoster
 from straphanger.queries.taps import BUILD_ROSTER_SQL
 from straphanger.sources.tables import read_merged
 from tests.builders import DEPARTURE, crowded_taps, frame, lookup_tables, tap, write_tables
-from tests.support import assert_matches_sql, by_key, file_states
+from tests.support import assert_matches_sql, by_key, file_states, shuffled_rows
 
 
 def test_deliveries_add_up_to_the_built_roster_across_a_stop(spark, tmp_path, monkeypatch):
@@ -40,3 +40,16 @@ def test_deliveries_add_up_to_the_built_roster_across_a_stop(spark, tmp_path, mo
     assert file_states(tmp_path / "stored" / "roster") == before
     assert list(by_key(roster.rejected.read(), "tap_id")) == [-999]
     assert read_merged(spark, roster.path, ["row_id", "file_date"]).count() == 200
+
+
+def test_a_late_bus_corrects_the_next_day_and_other_days_are_not_shuffled(spark, tmp_path):
+    stored = [tap(n, n % 9, 30, DEPARTURE + timedelta(days=2 * (n % 20))) for n in range(1000)]
+    late = [tap(-1, 0, 30, DEPARTURE + timedelta(days=1), vehicle_id="V2")]
+    data_dir = write_tables(tmp_path, {**lookup_tables(), "card_taps": stored + late})
+    roster = StoredRoster(spark, str(tmp_path / "stored"))
+    roster.add(frame(spark, "card_taps", stored), data_dir)
+
+    moved = shuffled_rows(spark, lambda: roster.add(frame(spark, "card_taps", late), data_dir))
+    assert moved < len(stored) / 2
+    assert_matches_sql(roster.read().drop("delivery_no", *FIRST_VALUES), BUILD_ROSTER_SQL, data_dir)
+    assert roster.read().where("headway_sec <> first_headway").count() == 50
