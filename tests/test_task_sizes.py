@@ -59,3 +59,15 @@ def test_trips_are_dealt_to_small_tasks_with_the_same_result(spark, many_trips,
     assert_matches_sql(result, getattr(queries, f"{name.upper()}_SQL"), many_trips)
     (rides,) = dealt
     assert largest_task(rides) <= 2 * TASK_ROWS
+
+
+def test_a_ride_is_shuffled_once_for_both_treatments_of_open_rides(spark, many_trips, monkeypatch):
+    sent, distinct = [], OrderedGroups.distinct
+    monkeypatch.setattr(
+        OrderedGroups, "distinct", lambda trips, rows: sent.append(rows) or distinct(trips, rows)
+    )
+    routes = queries.open_ride_sensitivity(spark, many_trips)
+    plan = routes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(trip_round_id") == 1
+    rides = sum(route.open_rides + route.closed_rides for route in routes.collect())
+    assert sum(rows.count() for rows in sent) == rides == 1200
