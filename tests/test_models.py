@@ -89,6 +89,13 @@ def test_cells_teach_the_same_as_single_rides(spark, rows):
     assert_same_rows(records(a.predict(standers)), records(b.predict(standers)))
 
 
+def test_a_pass_over_the_cells_builds_no_vectors(examples):
+    for data in examples.values():
+        for cells in (data.fit_on, data.train.table, data.valid.table):
+            plan = cells._jdf.queryExecution().optimizedPlan().toString()
+            assert encoding.VECTOR in plan and encoding.ENCODED not in plan
+
+
 def test_categories_are_unordered(rows):
     stops = prepare(rows, ["board_stop_id"], [MODEL_A])[MODEL_A]
     stump = StandingClassifier.grow(stops, TreeSettings(rounds=1, leaves=2))
