@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from straphanger.llm.queries import suffix_array_dedup
 from straphanger.llm.repeated_bytes import remove_repeated_bytes
 from straphanger.llm.suffix_array import suffix_ranks
 from straphanger.llm.workspace import Workspace
@@ -51,5 +52,15 @@ def test_equals_brute_force(spark, length):
         assert row["n_bytes"] == len(texts[doc_id].encode()) == row["n_removed"] + len(row["kept"])
 
 
+def test_a_shared_passage_goes_by_its_bytes_not_by_its_words(spark, tmp_path):
+    # Made-up texts: passages of 80 words, twice with 399 bytes, twice with 400 and once alone.
+    short, long, alone = ("".join(f"{letter}{n:03} " for n in range(80)) for letter in "abc")
+    texts = [f"({short[:-1]})", f"[{short[:-1]}]", f"({long})", f"[{long}]", f"({alone})"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = suffix_array_dedup(spark, str(tmp_path)).orderBy("doc_id")
+    sizes = found.select("n_bytes", "n_removed", "n_spans").collect()
+    assert sizes == [(401, 0, 0), (401, 0, 0), (402, 400, 1), (402, 400, 1), (402, 0, 0)]
+
+
 def test_no_documents(spark):
     assert remove_repeated_bytes(documents(spark, [])).count() == 0
